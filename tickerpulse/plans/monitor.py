@@ -43,15 +43,16 @@ def resolve_as_of(posts: DataFrame, as_of) -> Column:
     return last_landing_run(posts) if as_of is None else times.clock(as_of)
 
 
-def staged_rows(selected: DataFrame, saved_micros: Column) -> DataFrame:
+def staged_rows(selected: DataFrame, saved_micros: Column, extra: tuple[str, ...] = ()) -> DataFrame:
     """Staging rows from selected ``posts`` rows that carry a ``stock`` column.
 
     Flattened and typed as in :func:`tickerpulse.operators.posts.conform`, with
     ``saved_dt_utc`` the run clock, ``title_cleaned`` the title without any exact-case
     occurrence of the row's own ticker, and ``text_cleaned`` the body with each run of
-    line feeds made one space.
+    line feeds made one space. ``extra`` columns are carried in front.
     """
     projected = selected.select(
+        *extra,
         F.col("id").alias("post_id"), "created_utc", "title", F.col("selftext").alias("text"),
         F.col("ups").alias("upvote"), F.col("downs").alias("downvote"),
         F.col("num_comments").alias("comments"), F.col("subreddit.display_name").alias("subreddit"),
@@ -59,7 +60,7 @@ def staged_rows(selected: DataFrame, saved_micros: Column) -> DataFrame:
         times.micros_to_ntz(saved_micros).alias("saved_dt_utc"))
     typed = P.conform(projected)
     return typed.select(
-        *names(CONFORMED), "stock", "saved_dt_utc",
+        *extra, *names(CONFORMED), "stock", "saved_dt_utc",
         tx.strip_ticker(F.col("title"), F.col("stock")).alias("title_cleaned"),
         tx.collapse_newlines(F.col("text")).alias("text_cleaned"))
 
@@ -99,15 +100,16 @@ def staged_posts(posts: DataFrame, watchlist: DataFrame, as_of=None, limit: int
     return staged_rows(selected, as_of_c)
 
 
-def score_staged(staged: DataFrame, lexicon: DataFrame, lemmas: DataFrame, word_lists: DataFrame) -> DataFrame:
+def score_staged(staged: DataFrame, lexicon: DataFrame, lemmas: DataFrame, word_lists: DataFrame,
+                 extra: tuple[str, ...] = ()) -> DataFrame:
     """Normalise ``title_cleaned`` and ``text_cleaned`` and score the raw title.
 
-    One output row per staged row, in the 18-column history layout.
+    One output row per staged row, in the 18-column history layout (after ``extra``).
     """
     normalized = normalize_columns(staged, {"title_cleaned": "title_cleaned", "text_cleaned": "text_cleaned"},
                                    word_lists, lemmas)
     scored = add_scores(normalized, lexicon_build(lexicon), word_lists, "title")
-    return scored.select(*names(SCORED))
+    return scored.select(*extra, *names(SCORED))
 
 
 def watchlist_monitor(posts: DataFrame, watchlist: DataFrame, lexicon: DataFrame, lemmas: DataFrame,
