@@ -13,12 +13,22 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 2_000_000
 
 
-def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` with a broadcast hint when it has at most ``max_rows`` rows."""
-    n = df.count()
+def small_side(df: DataFrame, bound: int | None = None, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` with a broadcast hint when it has at most ``max_rows`` rows.
+
+    ``bound`` is an upper bound on the row count known from the inputs (for example the
+    row counts of the raw tables a lookup is derived from); without it the rows are
+    counted. Above the limit the join falls back to a shuffle join.
+    """
+    n = df.count() if bound is None else bound
     return F.broadcast(df) if n <= max_rows else df
 
 
+def row_bound(*dfs: DataFrame) -> int:
+    """Sum of row counts of source tables (cheap for Parquet scans: footers only)."""
+    return sum(d.count() for d in dfs)
+
+
 def watchlist_tickers(watchlist: DataFrame) -> DataFrame:
     """Distinct non-null watchlist tickers, as column ``stock``."""
     return watchlist.select(F.col("ticker").alias("stock")).where(F.col("stock").isNotNull()).distinct()

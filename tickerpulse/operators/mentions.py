@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerpulse.functions import text as tx
-from tickerpulse.operators.dims import small_side, watchlist_tickers
+from tickerpulse.operators.dims import row_bound, small_side, watchlist_tickers
 
 MENTION_COLUMNS = ["stock", "title_mentions", "body_mentions"]
 
@@ -40,7 +40,7 @@ def ticker_mentions(df: DataFrame, watchlist: DataFrame, keys: list[str] | None
     tickers = watchlist_tickers(watchlist)
     tickers = tickers.select("stock", (F.col("stock") if case_sensitive else F.upper("stock")).alias("tok"))
     toks = _tagged_tokens(df, keys, title, body, case_sensitive)
-    matched = toks.join(small_side(tickers), "tok")
+    matched = toks.join(small_side(tickers, row_bound(watchlist)), "tok")
     return (matched.groupBy(*keys, "stock")
             .agg(F.sum("in_title").cast("bigint").alias("title_mentions"),
                  F.sum(F.lit(1) - F.col("in_title")).cast("bigint").alias("body_mentions")))

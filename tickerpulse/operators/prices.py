@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerpulse.operators.dims import small_side, watchlist_tickers
+from tickerpulse.operators.dims import row_bound, small_side, watchlist_tickers
 from tickerpulse.schemas import PRICES, names
 
 PARSED_COLUMNS = ["payload_id", "fetched_utc", *names(PRICES)]
@@ -51,7 +51,7 @@ def parse_bars(bars: DataFrame) -> DataFrame:
 
 def watchlist_bars(parsed: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Parsed bars of watchlist tickers only (exact symbol match), every payload kept."""
-    tickers = small_side(watchlist_tickers(watchlist).withColumnRenamed("stock", "ticker"))
+    tickers = small_side(watchlist_tickers(watchlist).withColumnRenamed("stock", "ticker"), row_bound(watchlist))
     return parsed.join(tickers, "ticker", "left_semi").select(*PARSED_COLUMNS)
 
 
@@ -78,7 +78,7 @@ def refresh_prices(bars: DataFrame, watchlist: DataFrame) -> DataFrame:
 
     Tickers without any payload get no rows; bars are kept as landed.
     """
-    tickers = small_side(watchlist_tickers(watchlist).withColumnRenamed("stock", "symbol"))
+    tickers = small_side(watchlist_tickers(watchlist).withColumnRenamed("stock", "symbol"), row_bound(watchlist))
     listed = bars.join(tickers, "symbol", "left_semi")
     chosen = latest_payloads(listed)
     # one row per ticker, bounded by the watchlist size

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from tickerpulse.functions import text as tx
 from tickerpulse.functions.numeric import round_half_away
-from tickerpulse.operators.dims import booster_weights, small_side, word_list
+from tickerpulse.operators.dims import booster_weights, row_bound, small_side, word_list
 
 # Scoring constants of the method (Hutto and Gilbert, 2014).
 CAPS_BOOST = 0.733
@@ -102,59 +102,69 @@ def _valence(arr: Column, cap_diff: Column, but_pos: Column) -> Column:
     return F.transform(arr, one)
 
 
-def _scores(title: Column, arr: Column) -> Column:
-    """Struct of the four scores from the raw title and its ordered token array."""
-    n = F.size(arr)
-    cap_diff = F.exists(arr, lambda x: x["caps"]) & F.exists(arr, lambda x: ~x["caps"])
-    but_pos = F.array_position(F.transform(arr, lambda x: x["is_but"]), True)
-    vals = _valence(arr, cap_diff, but_pos)
-    n_excl = tx.count_char(title, "!")
-    n_q = tx.count_char(title, "?")
-    e = (F.lit(EXCLAMATION_STEP) * F.least(n_excl, F.lit(EXCLAMATION_MAX)).cast("double")
+ATTR_TYPE = "struct<pos:int,valence:double,boost:double,negator:boolean,caps:boolean,is_but:boolean>"
+
+
+def _score_frame(grouped: DataFrame, col: str) -> DataFrame:
+    """Scores from ``(col, arr)`` rows; each intermediate is its own projection so no
+    array expression is evaluated twice."""
+    arr = F.col("arr")
+    step1 = grouped.select(
+        col, "arr", F.size(arr).alias("n"),
+        (F.exists(arr, lambda x: x["caps"]) & F.exists(arr, lambda x: ~x["caps"])).alias("cap_diff"),
+        F.array_position(F.transform(arr, lambda x: x["is_but"]), True).alias("but_pos"),
+        tx.count_char(F.col(col), "!").alias("n_excl"),
+        tx.count_char(F.col(col), "?").alias("n_q"))
+    n_q = F.col("n_q")
+    e = (F.lit(EXCLAMATION_STEP) * F.least(F.col("n_excl"), F.lit(EXCLAMATION_MAX)).cast("double")
          + F.when((n_q >= 2) & (n_q <= 3), F.lit(QUESTION_STEP) * n_q.cast("double"))
          .when(n_q > 3, F.lit(QUESTION_MAX)).otherwise(F.lit(0.0)))
-    total_v = F.aggregate(vals, F.lit(0.0), lambda a, x: a + x)
-    s = F.when(total_v > 0, total_v + e).when(total_v < 0, total_v - e).otherwise(total_v)
-    compound = s / F.sqrt(s * s + F.lit(ALPHA))
-    p = F.aggregate(vals, F.lit(0.0), lambda a, x: a + F.when(x > 0, x + F.lit(1.0)).otherwise(F.lit(0.0)))
-    q = F.aggregate(vals, F.lit(0.0), lambda a, x: a + F.when(x < 0, F.lit(1.0) - x).otherwise(F.lit(0.0)))
-    z = F.size(F.filter(vals, lambda x: x == 0)).cast("double")
-    p2 = p + F.when(p > q, e).otherwise(F.lit(0.0))
-    q2 = q + F.when(q > p, e).otherwise(F.lit(0.0))
-    total = p2 + q2 + z
-    zero = F.lit(0.0)
-    return F.when(n == 0, F.struct(zero.alias("neg"), zero.alias("neut"), zero.alias("pos"), zero.alias("compound"))) \
-        .otherwise(F.struct(round_half_away(q2 / total, 3).alias("neg"),
-                            round_half_away(z / total, 3).alias("neut"),
-                            round_half_away(p2 / total, 3).alias("pos"),
-                            round_half_away(compound, 4).alias("compound")))
+    step2 = step1.select(col, "n", _valence(arr, F.col("cap_diff"), F.col("but_pos")).alias("vals"), e.alias("e"))
+    vals = F.col("vals")
+    step3 = step2.select(
+        col, "n", "e",
+        F.aggregate(vals, F.lit(0.0), lambda a, x: a + x).alias("total_v"),
+        F.aggregate(vals, F.lit(0.0), lambda a, x: a + F.when(x > 0, x + F.lit(1.0)).otherwise(F.lit(0.0))).alias("p"),
+        F.aggregate(vals, F.lit(0.0), lambda a, x: a + F.when(x < 0, F.lit(1.0) - x).otherwise(F.lit(0.0))).alias("q"),
+        F.size(F.filter(vals, lambda x: x == 0)).cast("double").alias("z"))
+    tv, e_c, p, q = F.col("total_v"), F.col("e"), F.col("p"), F.col("q")
+    step4 = step3.select(
+        col, "n", "z",
+        F.when(tv > 0, tv + e_c).when(tv < 0, tv - e_c).otherwise(tv).alias("s"),
+        (p + F.when(p > q, e_c).otherwise(F.lit(0.0))).alias("p2"),
+        (q + F.when(q > p, e_c).otherwise(F.lit(0.0))).alias("q2"))
+    s_c = F.col("s")
+    step5 = step4.select(col, "n", "z", "p2", "q2", (s_c / F.sqrt(s_c * s_c + F.lit(ALPHA))).alias("c"),
+                         (F.col("p2") + F.col("q2") + F.col("z")).alias("total"))
+    empty = F.col("n") == 0
+
+    def share(x: Column, places: int) -> Column:
+        return F.when(empty, F.lit(0.0)).otherwise(round_half_away(x, places))
+
+    return step5.select(col, share(F.col("q2") / F.col("total"), 3).alias("neg"),
+                        share(F.col("z") / F.col("total"), 3).alias("neut"),
+                        share(F.col("p2") / F.col("total"), 3).alias("pos"),
+                        share(F.col("c"), 4).alias("compound"))
 
 
 def score_texts(texts: DataFrame, lexicon_table: DataFrame, word_lists: DataFrame,
                 col: str = "title") -> DataFrame:
     """Scores of each distinct non-null value of ``col``: ``col, neg, neut, pos, compound``.
 
-    ``lexicon_table`` is the output of :func:`lexicon_build`.
+    ``lexicon_table`` is the output of :func:`lexicon_build`. The distinct values are
+    shuffled once; tokens are exploded, looked up in the broadcast word attributes and
+    regrouped within the same partitioning, so there is no second exchange.
     """
     distinct = texts.select(col).where(F.col(col).isNotNull()).distinct()
-    attrs = small_side(word_attributes(lexicon_table, word_lists))
-    toks = distinct.select(col, F.posexplode(title_tokens(F.col(col))).alias("pos", "token"))
-    looked = (toks.withColumn("word", F.lower("token")).join(attrs, "word", "left")
-              .select(col, "pos",
-                      F.struct(F.col("pos"),
-                               F.col("valence"),
-                               F.col("boost"),
-                               F.coalesce(F.col("negator"), F.lit(False)) | F.col("word").contains("n't"),
-                               tx.is_all_caps(F.col("token")),
-                               (F.col("word") == F.lit("but"))).alias("a")))
-    looked = looked.select(col, F.col("a").cast(
-        "struct<pos:int,valence:double,boost:double,negator:boolean,caps:boolean,is_but:boolean>").alias("a"))
+    attrs = small_side(word_attributes(lexicon_table, word_lists), row_bound(lexicon_table, word_lists))
+    toks = distinct.select(col, F.posexplode_outer(title_tokens(F.col(col))).alias("pos", "token"))
+    looked = toks.withColumn("word", F.lower("token")).join(attrs, "word", "left")
+    attr = F.struct(F.col("pos").cast("int"), F.col("valence"), F.col("boost"),
+                    F.coalesce(F.col("negator"), F.lit(False)) | F.col("word").contains("n't"),
+                    tx.is_all_caps(F.col("token")), F.col("word") == F.lit("but")).cast(ATTR_TYPE)
+    looked = looked.select(col, F.when(F.col("pos").isNotNull(), attr).alias("a"))
     grouped = looked.groupBy(col).agg(F.array_sort(F.collect_list("a")).alias("arr"))
-    with_empty = distinct.join(grouped, col, "left")
-    arr = F.coalesce(F.col("arr"), F.array().cast(
-        "array<struct<pos:int,valence:double,boost:double,negator:boolean,caps:boolean,is_but:boolean>>"))
-    scored = with_empty.select(col, _scores(F.col(col), arr).alias("s"))
-    return scored.select(col, *[F.col("s")[c].alias(c) for c in SCORE_COLUMNS])
+    return _score_frame(grouped, col)
 
 
 def score_titles(posts: DataFrame, lexicon: DataFrame, word_lists: DataFrame) -> DataFrame:

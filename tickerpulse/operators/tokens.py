@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerpulse.functions import text as tx
-from tickerpulse.operators.dims import lemma_table, small_side, word_list
+from tickerpulse.operators.dims import lemma_table, row_bound, small_side, word_list
 
 
 def tokenize(df: DataFrame, keys: list[str], fields: dict[str, str]) -> DataFrame:
@@ -31,7 +31,7 @@ def tokenize(df: DataFrame, keys: list[str], fields: dict[str, str]) -> DataFram
 
 def filter_tokens(tokens: DataFrame, word_lists: DataFrame) -> DataFrame:
     """Drop stop words (compared in lower case) and tokens that are not letters only."""
-    stop = small_side(word_list(word_lists, "stop").withColumnRenamed("word", "_lw"))
+    stop = small_side(word_list(word_lists, "stop").withColumnRenamed("word", "_lw"), row_bound(word_lists))
     alpha = tokens.where(F.col("token").rlike(tx.ALPHA_ONLY))
     return (alpha.withColumn("_lw", F.lower("token"))
             .join(stop, "_lw", "left_anti").drop("_lw"))
@@ -40,7 +40,7 @@ def filter_tokens(tokens: DataFrame, word_lists: DataFrame) -> DataFrame:
 def lemmatize(kept: DataFrame, lemmas: DataFrame) -> DataFrame:
     """Add ``term``: the lemma when it differs from the token as written and is not
     ``-PRON-``, else the lower-cased token. The lemma keeps the table's case."""
-    lt = small_side(lemma_table(lemmas).withColumnRenamed("token", "_lw"))
+    lt = small_side(lemma_table(lemmas).withColumnRenamed("token", "_lw"), row_bound(lemmas))
     joined = kept.withColumn("_lw", F.lower("token")).join(lt, "_lw", "left")
     use_lemma = F.col("lemma").isNotNull() & (F.col("lemma") != F.col("token")) & (F.col("lemma") != F.lit("-PRON-"))
     return joined.withColumn("term", F.when(use_lemma, F.col("lemma")).otherwise(F.col("_lw"))) \
@@ -55,17 +55,25 @@ def terms(df: DataFrame, keys: list[str], fields: dict[str, str], word_lists: Da
 
 def normalize_texts(texts: DataFrame, word_lists: DataFrame, lemmas: DataFrame,
                     key: str = "key", text: str = "text") -> DataFrame:
-    """``(key, cleaned)`` per distinct key: the terms in order joined by single spaces.
+    """``(key, cleaned)`` per distinct non-null text: its terms in order, space-joined.
 
-    A text with no term left gives ''; a null text gives null.
+    A text with no term left gives ''. Texts are shuffled once by key; tokens are
+    exploded (keeping a placeholder row for texts without tokens), filtered and
+    lemmatised against broadcast tables, and regrouped in the same partitioning.
     """
-    t = terms(texts, [key], {"t": text}, word_lists, lemmas)
-    joined = (t.groupBy(key)
-              .agg(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("pos", "term"))),
-                                            lambda x: x["term"]), " ").alias("_c")))
-    return (texts.join(joined, key, "left")
-            .select(key, F.when(F.col(text).isNull(), F.lit(None).cast("string"))
-                    .otherwise(F.coalesce(F.col("_c"), F.lit(""))).alias("cleaned")))
+    distinct = texts.where(F.col(text).isNotNull()).dropDuplicates([key])
+    toks = distinct.select(key, F.posexplode_outer(tx.extract_all(F.col(text), tx.WORD_TOKEN)).alias("pos0", "token"))
+    stop = small_side(word_list(word_lists, "stop").withColumnRenamed("word", "_lw"), row_bound(word_lists))
+    lt = small_side(lemma_table(lemmas).withColumnRenamed("token", "_lw"), row_bound(lemmas))
+    kept = (toks.where(F.col("token").isNull() | F.col("token").rlike(tx.ALPHA_ONLY))
+            .withColumn("_lw", F.lower("token"))
+            .join(stop, "_lw", "left_anti")
+            .join(lt, "_lw", "left"))
+    use_lemma = F.col("lemma").isNotNull() & (F.col("lemma") != F.col("token")) & (F.col("lemma") != F.lit("-PRON-"))
+    term = F.when(use_lemma, F.col("lemma")).otherwise(F.col("_lw"))
+    item = F.when(F.col("token").isNotNull(), F.struct(F.col("pos0").alias("pos"), term.alias("term")))
+    grouped = kept.groupBy(key).agg(F.array_sort(F.collect_list(item)).alias("_items"))
+    return grouped.select(key, F.array_join(F.transform("_items", lambda x: x["term"]), " ").alias("cleaned"))
 
 
 def normalize_columns(df: DataFrame, columns: dict[str, str], word_lists: DataFrame,
@@ -85,7 +93,7 @@ def normalize_columns(df: DataFrame, columns: dict[str, str], word_lists: DataFr
     for out, (k, src) in key_cols.items():
         part = keyed.select(F.col(k).alias("key"), F.col(src).alias("text")).where(F.col("text").isNotNull())
         texts = part if texts is None else texts.unionByName(part)
-    cleaned = normalize_texts(texts.dropDuplicates(["key"]), word_lists, lemmas)
+    cleaned = normalize_texts(texts, word_lists, lemmas)
     out_df = keyed
     for out, (k, src) in key_cols.items():
         c = cleaned.select(F.col("key").alias(k), F.col("cleaned").alias(f"_c_{out}"))
