@@ -46,6 +46,24 @@ def ticker_mentions(df: DataFrame, watchlist: DataFrame, keys: list[str] | None
                  F.sum(F.lit(1) - F.col("in_title")).cast("bigint").alias("body_mentions")))
 
 
+def mentioned_tickers(df: DataFrame, watchlist: DataFrame, keys: list[str] | None = None,
+                      title: str = "title", body: str = "selftext", case_sensitive: bool = False) -> DataFrame:
+    """``keys + [stock]`` for every distinct watchlist ticker a row's title or body names.
+
+    Each row's distinct tokens are exploded and matched against the broadcast
+    watchlist in the same stage: no counting, so no shuffle. Matching is as in
+    :func:`ticker_mentions`.
+    """
+    keys = keys or ["id"]
+    tickers = watchlist_tickers(watchlist)
+    tickers = tickers.select("stock", (F.col("stock") if case_sensitive else F.upper("stock")).alias("tok"))
+    empty = F.array().cast("array<string>")
+    toks = F.array_distinct(F.concat(F.coalesce(tx.mention_tokens(F.col(title), case_sensitive), empty),
+                                     F.coalesce(tx.mention_tokens(F.col(body), case_sensitive), empty)))
+    exploded = df.select(*keys, F.explode(toks).alias("tok"))
+    return exploded.join(small_side(tickers, row_bound(watchlist)), "tok").select(*keys, "stock")
+
+
 def mentions_of(df: DataFrame, ticker: str, keys: list[str] | None = None, title: str = "title",
                 body: str = "selftext", case_sensitive: bool = False) -> DataFrame:
     """Rows of ``df`` that name one ticker, with ``title_mentions`` and ``body_mentions``.

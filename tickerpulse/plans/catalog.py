@@ -18,7 +18,7 @@ from tickerpulse.operators import prices as PR
 from tickerpulse.operators import quality as Q
 from tickerpulse.operators import rollup as R
 from tickerpulse.operators import sketches as SK
-from tickerpulse.operators.mentions import ticker_mentions
+from tickerpulse.operators.mentions import mentioned_tickers, ticker_mentions
 from tickerpulse.operators.requests import run_id_times, validate_requests, VALIDATION_COLUMNS
 from tickerpulse.operators.search import sort_key, top_n, top_n_per_group
 from tickerpulse.operators.sentiment import lexicon_build, score_texts
@@ -107,7 +107,7 @@ def q_ticker_mentions_case_sensitive(spark, root):
 def _strip(spark, root, whole_word: bool):
     t = Tables(spark, root)
     latest = P.latest_post_versions(t.posts)
-    m = ticker_mentions(latest, t.watchlist, keys=["id"]).select("id", "stock")
+    m = mentioned_tickers(latest, t.watchlist, keys=["id"])
     rows = latest.select("id", "title").join(m, "id")
     fn = tx.strip_ticker_whole_word if whole_word else tx.strip_ticker
     return rows.select(F.col("id").alias("post_id"), "stock", fn(F.col("title"), F.col("stock")).alias("title_cleaned"))
@@ -141,7 +141,7 @@ def q_top_posts_per_ticker(spark, root, limit: int = DEFAULT_LIMIT, as_of=None):
     """Newest self posts per watchlist ticker, pinned included."""
     t = Tables(spark, root)
     cands = P.self_posts(P.latest_post_versions(t.posts, as_of))
-    m = ticker_mentions(cands, t.watchlist, keys=["id"]).select("id", "stock")
+    m = mentioned_tickers(cands, t.watchlist, keys=["id"])
     ranked = top_n_per_group(cands.select("id", "created_utc").join(m, "id"), ["stock"], F.col("created_utc"), limit)
     return ranked.select("stock", F.col("id").alias("post_id"),
                          times.epoch_to_timestamp(F.col("created_utc")).alias("created_utc"), "rank")
@@ -222,7 +222,7 @@ def q_score_posts(spark, root, as_of=None):
 
 def _about_ticker_terms(t: Tables) -> DataFrame:
     latest = P.self_posts(P.latest_post_versions(t.posts))
-    m = ticker_mentions(latest, t.watchlist, keys=["id"]).select("id", "stock")
+    m = mentioned_tickers(latest, t.watchlist, keys=["id"])
     terms = lemmatize(filter_tokens(tokenize(latest.select("id", "title", "selftext"), ["id"],
                                              {"title": "title", "text": "selftext"}), t.word_lists), t.lemmas)
     return terms.select("id", "term").join(m, "id")
@@ -293,7 +293,7 @@ def q_sentiment_by_forum(spark, root):
 def all_pull_history(t: Tables) -> DataFrame:
     """Every distinct self, unpinned pulled row once per watchlist ticker it names, scored."""
     rows = P.drop_stickied(P.self_posts(P.distinct_pulls(t.posts)))
-    m = ticker_mentions(rows, t.watchlist, keys=["id", "retrieved_utc"]).select("id", "retrieved_utc", "stock")
+    m = mentioned_tickers(rows, t.watchlist, keys=["id", "retrieved_utc"])
     scores = score_texts(rows, lexicon_build(t.lexicon), t.word_lists, "title")
     narrow = rows.select("id", "retrieved_utc", "created_utc", "title", "ups", "downs", "num_comments")
     return (narrow.join(m, ["id", "retrieved_utc"]).join(scores, "title", "left")

@@ -19,10 +19,11 @@ from tickerpulse.functions import text as tx
 from tickerpulse.functions import times
 from tickerpulse.operators import posts as P
 from tickerpulse.operators.dims import watchlist_tickers
-from tickerpulse.operators.mentions import ticker_mentions
+from tickerpulse.operators.mentions import mentioned_tickers
 from tickerpulse.operators.search import check_limit
 from tickerpulse.operators.sentiment import add_scores, lexicon_build
 from tickerpulse.operators.tokens import normalize_columns
+from tickerpulse.sources.store import materialize
 from tickerpulse.schemas import CONFORMED, SCORED, STAGED, names
 
 DAY = times.MICROS_PER_DAY
@@ -80,7 +81,7 @@ def select_newest(posts: DataFrame, watchlist: DataFrame, as_of, limit: int = 10
     check_limit(limit)
     as_of_c = resolve_as_of(posts, as_of)
     cands = P.self_posts(P.latest_post_versions(posts, as_of_c))
-    mentions = ticker_mentions(cands, watchlist, keys=["id"]).select("id", "stock")
+    mentions = mentioned_tickers(cands, watchlist, keys=["id"])
     narrow = cands.select("id", "created_utc").join(mentions, "id")
     w = Window.partitionBy("stock").orderBy(F.col("created_utc").desc(), F.col("id").asc())
     ranked = narrow.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= F.lit(limit))
@@ -138,7 +139,7 @@ def _versions(rows: DataFrame) -> DataFrame:
 
 
 def backfill_selection(posts: DataFrame, watchlist: DataFrame, limit: int = 100,
-                       window_target: int = 2) -> DataFrame:
+                       window_target: float = 1.0) -> DataFrame:
     """Winners of every replayed run: ``(day, stock, id, r_us, rank)``.
 
     ``day`` is a landing day number; the run's clock is the end of that day.
@@ -166,10 +167,11 @@ def backfill_selection(posts: DataFrame, watchlist: DataFrame, limit: int = 100,
             .distinct())
     runs_b = F.broadcast(runs)  # one row per landing day: bounded by the calendar span
 
-    mentions = ticker_mentions(rows.select("id", "retrieved_utc", "title", "selftext"), watchlist,
-                               keys=["id", "retrieved_utc"]).select("id", "retrieved_utc", "stock")
-    cand = (versions.where(F.col("is_self")).join(mentions, ["id", "retrieved_utc"])
-            .select("stock", "id", "created_utc", "r_us", "start", "end"))
+    mentions = mentioned_tickers(rows, watchlist, keys=["id", "retrieved_utc"])
+    cand = materialize(versions.where(F.col("is_self")).join(mentions, ["id", "retrieved_utc"])
+                       .select("stock", "id", "created_utc", "r_us", "start", "end"))
+    versions = materialize(versions.select("id", "start"))
+    runs = materialize(runs)
 
     # 1. stable candidates: as many candidate versions as the post has versions
     n_versions = versions.groupBy("id").agg(F.count(F.lit(1)).alias("n_v"))
@@ -228,16 +230,44 @@ def backfill_selection(posts: DataFrame, watchlist: DataFrame, limit: int = 100,
             .select("day", "stock", "id", "r_us", "rank"))
 
 
+def score_versions(rows: DataFrame, used: DataFrame, lexicon: DataFrame, lemmas: DataFrame,
+                   word_lists: DataFrame) -> DataFrame:
+    """Staged and scored columns of each used ``(stock, id, r_us)`` post version, once.
+
+    ``rows`` are distinct pulls with ``r_us``; pinned versions are dropped. The result
+    has ``r_us`` and the history columns with a placeholder ``saved_dt_utc``, which
+    :func:`attach_runs` fills per run.
+    """
+    versions = P.drop_stickied(rows.join(used, ["id", "r_us"]))
+    staged = staged_rows(versions, F.lit(0).cast("bigint"), extra=("r_us",))
+    return score_staged(staged, lexicon, lemmas, word_lists, extra=("r_us",))
+
+
+def attach_runs(winners: DataFrame, scored: DataFrame, saved_micros: Column,
+                extra: tuple[str, ...] = ()) -> DataFrame:
+    """Join narrow per-run winners to their scored versions and stamp each run's clock.
+
+    The wide scored versions are shuffled once each; the many run rows that reuse a
+    version only move their narrow keys.
+    """
+    keyed = winners.select(*extra, F.col("id").alias("post_id"), "r_us", "stock",
+                           saved_micros.alias("_saved"))
+    joined = keyed.join(scored.drop("saved_dt_utc"), ["post_id", "r_us", "stock"])
+    cols = [times.micros_to_ntz(F.col("_saved")).alias("saved_dt_utc") if c == "saved_dt_utc" else F.col(c)
+            for c in names(SCORED)]
+    return joined.select(*extra, *cols)
+
+
 def monitor_backfill(posts: DataFrame, watchlist: DataFrame, lexicon: DataFrame, lemmas: DataFrame,
                      word_lists: DataFrame, limit: int = 100) -> DataFrame:
     """The scored history as if the monitor had run at the end of every landing day.
 
     One row per (run, ticker, post), with that run's pull of the post; ``saved_dt_utc``
-    is the run clock (the next midnight UTC).
+    is the run clock (the next midnight UTC). Text work runs once per distinct post
+    version and ticker, however many runs select it.
     """
-    winners = backfill_selection(posts, watchlist, limit)
+    winners = materialize(backfill_selection(posts, watchlist, limit))
     rows = P.distinct_pulls(posts).withColumn("r_us", times.instant_micros(F.col("retrieved_utc")))
-    selected = P.drop_stickied(rows.join(winners, ["id", "r_us"]))
-    saved = (F.col("day") + 1) * F.lit(DAY)
-    staged = staged_rows(selected, saved)
-    return score_staged(staged, lexicon, lemmas, word_lists)
+    used = winners.select("stock", "id", "r_us").distinct()
+    scored = score_versions(rows, used, lexicon, lemmas, word_lists)
+    return attach_runs(winners, scored, (F.col("day") + 1) * F.lit(DAY))
