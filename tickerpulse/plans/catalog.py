@@ -23,8 +23,10 @@ from tickerpulse.operators.requests import run_id_times, validate_requests, VALI
 from tickerpulse.operators.search import sort_key, top_n, top_n_per_group
 from tickerpulse.operators.sentiment import lexicon_build, score_texts
 from tickerpulse.operators.tokens import filter_tokens, lemmatize, normalize_columns, tokenize
+from tickerpulse.plans import jobs as J
 from tickerpulse.plans import monitor as M
 from tickerpulse.plans import ondemand as OD
+from tickerpulse.sources.store import workspace
 from tickerpulse.sources.tables import read_table
 
 DEFAULT_TICKER = "ZAPP"
@@ -254,40 +256,50 @@ def q_approx_top_terms(spark, root):
 # ---- monitor, history and rollups -----------------------------------------------------
 
 def q_watchlist_monitor(spark, root, as_of=None):
-    """Scored rows of the latest daily monitor run."""
+    """The latest daily monitor run, written to staging and history; its history rows."""
     t = Tables(spark, root)
-    return M.watchlist_monitor(t.posts, t.watchlist, t.lexicon, t.lemmas, t.word_lists, as_of)
+    wh = J.Warehouse(spark, workspace(spark, "watchlist_monitor"))
+    return J.run_watchlist_monitor(wh, t.posts, t.watchlist, t.lexicon, t.lemmas, t.word_lists, as_of)
 
 
 def q_monitor_backfill(spark, root):
-    """The scored history of a monitor run at the end of every landing day."""
+    """The monitor replayed at the end of every landing day, written as the history."""
     t = Tables(spark, root)
-    return M.monitor_backfill(t.posts, t.watchlist, t.lexicon, t.lemmas, t.word_lists)
+    wh = J.Warehouse(spark, workspace(spark, "monitor_backfill"))
+    return J.run_backfill(wh, t.posts, t.watchlist, t.lexicon, t.lemmas, t.word_lists)
+
+
+def rollup_history(spark, root) -> DataFrame:
+    """The replayed history with the columns rollups read (text left unnormalised)."""
+    t = Tables(spark, root)
+    return M.monitor_backfill(t.posts, t.watchlist, t.lexicon, t.lemmas, t.word_lists, normalize=False)
 
 
 def q_daily_sentiment_rebuild(spark, root):
-    """Ticker-by-day sentiment from the whole scored history, ordered."""
-    return R.ordered(R.daily_sentiment(q_monitor_backfill(spark, root)))
+    """The daily sentiment table rebuilt from the replayed history and swapped in whole."""
+    wh = J.Warehouse(spark, workspace(spark, "daily_sentiment_rebuild"))
+    return J.refresh_daily_sentiment(wh, rollup_history(spark, root))
 
 
 def q_daily_sentiment_dedupe(spark, root):
-    """Ticker-by-day sentiment counting each post's latest load only."""
-    return R.ordered(R.daily_sentiment(q_monitor_backfill(spark, root), dedupe=True))
+    """The daily sentiment table counting each post's latest load only."""
+    wh = J.Warehouse(spark, workspace(spark, "daily_sentiment_dedupe"))
+    return J.refresh_daily_sentiment(wh, rollup_history(spark, root), dedupe=True)
 
 
 def q_weekly_sentiment(spark, root):
-    """Ticker-by-week sentiment from the scored history."""
-    return R.weekly_sentiment(q_monitor_backfill(spark, root))
+    """Ticker-by-week sentiment from the replayed history."""
+    return R.weekly_sentiment(rollup_history(spark, root))
 
 
 def q_sentiment_rolling_7d(spark, root):
     """Seven-day trailing sentiment per ticker and day."""
-    return R.rolling_7d(q_monitor_backfill(spark, root))
+    return R.rolling_7d(rollup_history(spark, root))
 
 
 def q_sentiment_by_forum(spark, root):
     """Sentiment per forum and ticker."""
-    return R.sentiment_by_forum(q_monitor_backfill(spark, root))
+    return R.sentiment_by_forum(rollup_history(spark, root))
 
 
 def all_pull_history(t: Tables) -> DataFrame:
@@ -337,10 +349,11 @@ def q_approx_distinct_posts_daily(spark, root):
 
 def q_ticker_sentiment_run(spark, root, ticker: str = DEFAULT_TICKER, limit: int = DEFAULT_LIMIT,
                            sort_method: str = "new", time_range: str = "all", as_of=None):
-    """One on-demand run for a ticker, scored."""
+    """One on-demand run for a ticker, written to staging and history; its history rows."""
     t = Tables(spark, root)
-    return OD.ticker_sentiment_run(spark, t.posts, t.lexicon, t.lemmas, t.word_lists, ticker, limit,
-                                   sort_method, time_range, as_of)
+    wh = J.Warehouse(spark, workspace(spark, "ticker_sentiment_run"))
+    return J.run_ticker_sentiment(wh, t.posts, t.lexicon, t.lemmas, t.word_lists, ticker, limit,
+                                  sort_method, time_range, as_of)
 
 
 def q_per_ticker_search_union(spark, root, limit: int = DEFAULT_LIMIT, sort_method: str = "new",
@@ -352,14 +365,16 @@ def q_per_ticker_search_union(spark, root, limit: int = DEFAULT_LIMIT, sort_meth
 
 
 def q_request_validation(spark, root):
-    """Each trigger's validity, reason and effective options."""
-    return validate_requests(Tables(spark, root).run_requests).select(*VALIDATION_COLUMNS)
+    """Each trigger's validity, reason and effective options; invalid ones quarantined."""
+    wh = J.Warehouse(spark, workspace(spark, "request_validation"))
+    return J.validate_and_quarantine_requests(wh, Tables(spark, root).run_requests).select(*VALIDATION_COLUMNS)
 
 
 def q_request_batch_sentiment(spark, root):
-    """Every valid trigger answered as of its request time."""
+    """Every valid trigger answered as of its request time and appended to history."""
     t = Tables(spark, root)
-    return OD.request_batch_sentiment(t.posts, validate_requests(t.run_requests), t.lexicon, t.lemmas, t.word_lists)
+    wh = J.Warehouse(spark, workspace(spark, "request_batch_sentiment"))
+    return J.run_request_batch(wh, t.posts, t.run_requests, t.lexicon, t.lemmas, t.word_lists)
 
 
 def q_run_id_times(spark, root):
@@ -380,8 +395,10 @@ def q_late_landing_report(spark, root, min_days: float = 30):
 
 
 def q_posts_landing_validation(spark, root):
-    """Landed rows the staging step cannot take, with the first failing rule."""
-    return Q.split_posts(Tables(spark, root).posts)[1]
+    """Landed rows the staging step cannot take, quarantined with the first failing rule."""
+    wh = J.Warehouse(spark, workspace(spark, "posts_landing_validation"))
+    J.validate_landed_posts(wh, Tables(spark, root).posts)
+    return wh.read_quarantine("posts")
 
 
 # ---- prices ---------------------------------------------------------------------------
@@ -404,29 +421,33 @@ def q_tickers_without_prices(spark, root):
 
 
 def q_price_refresh(spark, root):
-    """Each watchlist ticker's history from its latest payload."""
+    """Each watchlist ticker's history from its latest payload, swapped in as the prices table."""
     t = Tables(spark, root)
-    return PR.refresh_prices(t.price_bars, t.watchlist)
+    wh = J.Warehouse(spark, workspace(spark, "price_refresh"))
+    return J.refresh_prices(wh, t.price_bars, t.watchlist)
 
 
 def q_price_coverage(spark, root):
     """Rows and date range per ticker after the refresh."""
-    return PR.price_coverage(q_price_refresh(spark, root))
+    t = Tables(spark, root)
+    return PR.price_coverage(PR.refresh_prices(t.price_bars, t.watchlist))
 
 
 def q_price_daily_returns(spark, root):
     """Daily adjusted returns from the refreshed prices."""
-    return PR.daily_returns(q_price_refresh(spark, root))
+    t = Tables(spark, root)
+    return PR.daily_returns(PR.refresh_prices(t.price_bars, t.watchlist))
 
 
 def q_prices_upsert(spark, root):
-    """All payloads merged, the latest fetch winning per day."""
-    return PR.upsert_prices(PR.parse_bars(Tables(spark, root).price_bars))
+    """All payloads merged into the merged price table, the latest fetch winning per day."""
+    wh = J.Warehouse(spark, workspace(spark, "prices_upsert"))
+    return J.merge_prices(wh, Tables(spark, root).price_bars)
 
 
 def q_corporate_actions(spark, root):
     """Splits and dividends from the merged history."""
-    return PR.corporate_actions(q_prices_upsert(spark, root))
+    return PR.corporate_actions(PR.upsert_prices(PR.parse_bars(Tables(spark, root).price_bars)))
 
 
 def q_stale_price_tickers(spark, root, as_of_date=None, max_age: int = 7):
@@ -439,13 +460,16 @@ def q_stale_price_tickers(spark, root, as_of_date=None, max_age: int = 7):
 
 
 def q_price_bar_quality(spark, root):
-    """Landed bars failing a validation rule."""
-    return Q.price_bar_quality(Tables(spark, root).price_bars)
+    """Landed bars failing a validation rule, written to the price quarantine."""
+    wh = J.Warehouse(spark, workspace(spark, "price_bar_quality"))
+    return J.quarantine_price_bars(wh, Tables(spark, root).price_bars)
 
 
 def q_sentiment_price_daily(spark, root):
     """Daily sentiment beside the adjusted close and the next day's return."""
-    return PR.sentiment_with_prices(R.daily_sentiment(q_monitor_backfill(spark, root)), q_price_refresh(spark, root))
+    t = Tables(spark, root)
+    return PR.sentiment_with_prices(R.daily_sentiment(rollup_history(spark, root)),
+                                    PR.refresh_prices(t.price_bars, t.watchlist))
 
 
 def q_watchlist_coverage_report(spark, root):

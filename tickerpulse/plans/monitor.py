@@ -102,13 +102,15 @@ def staged_posts(posts: DataFrame, watchlist: DataFrame, as_of=None, limit: int
 
 
 def score_staged(staged: DataFrame, lexicon: DataFrame, lemmas: DataFrame, word_lists: DataFrame,
-                 extra: tuple[str, ...] = ()) -> DataFrame:
+                 extra: tuple[str, ...] = (), normalize: bool = True) -> DataFrame:
     """Normalise ``title_cleaned`` and ``text_cleaned`` and score the raw title.
 
     One output row per staged row, in the 18-column history layout (after ``extra``).
+    ``normalize=False`` keeps the lightly cleaned staging text, for consumers that
+    only read counts and scores.
     """
-    normalized = normalize_columns(staged, {"title_cleaned": "title_cleaned", "text_cleaned": "text_cleaned"},
-                                   word_lists, lemmas)
+    normalized = staged if not normalize else normalize_columns(
+        staged, {"title_cleaned": "title_cleaned", "text_cleaned": "text_cleaned"}, word_lists, lemmas)
     scored = add_scores(normalized, lexicon_build(lexicon), word_lists, "title")
     return scored.select(*extra, *names(SCORED))
 
@@ -231,7 +233,7 @@ def backfill_selection(posts: DataFrame, watchlist: DataFrame, limit: int = 100,
 
 
 def score_versions(rows: DataFrame, used: DataFrame, lexicon: DataFrame, lemmas: DataFrame,
-                   word_lists: DataFrame) -> DataFrame:
+                   word_lists: DataFrame, normalize: bool = True) -> DataFrame:
     """Staged and scored columns of each used ``(stock, id, r_us)`` post version, once.
 
     ``rows`` are distinct pulls with ``r_us``; pinned versions are dropped. The result
@@ -240,7 +242,7 @@ def score_versions(rows: DataFrame, used: DataFrame, lexicon: DataFrame, lemmas:
     """
     versions = P.drop_stickied(rows.join(used, ["id", "r_us"]))
     staged = staged_rows(versions, F.lit(0).cast("bigint"), extra=("r_us",))
-    return score_staged(staged, lexicon, lemmas, word_lists, extra=("r_us",))
+    return score_staged(staged, lexicon, lemmas, word_lists, extra=("r_us",), normalize=normalize)
 
 
 def attach_runs(winners: DataFrame, scored: DataFrame, saved_micros: Column,
@@ -259,15 +261,16 @@ def attach_runs(winners: DataFrame, scored: DataFrame, saved_micros: Column,
 
 
 def monitor_backfill(posts: DataFrame, watchlist: DataFrame, lexicon: DataFrame, lemmas: DataFrame,
-                     word_lists: DataFrame, limit: int = 100) -> DataFrame:
+                     word_lists: DataFrame, limit: int = 100, normalize: bool = True) -> DataFrame:
     """The scored history as if the monitor had run at the end of every landing day.
 
     One row per (run, ticker, post), with that run's pull of the post; ``saved_dt_utc``
     is the run clock (the next midnight UTC). Text work runs once per distinct post
-    version and ticker, however many runs select it.
+    version and ticker, however many runs select it. ``normalize=False`` skips text
+    normalisation for consumers that only roll up counts and scores.
     """
     winners = materialize(backfill_selection(posts, watchlist, limit))
     rows = P.distinct_pulls(posts).withColumn("r_us", times.instant_micros(F.col("retrieved_utc")))
     used = winners.select("stock", "id", "r_us").distinct()
-    scored = score_versions(rows, used, lexicon, lemmas, word_lists)
+    scored = score_versions(rows, used, lexicon, lemmas, word_lists, normalize)
     return attach_runs(winners, scored, (F.col("day") + 1) * F.lit(DAY))

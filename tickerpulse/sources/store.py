@@ -13,6 +13,7 @@ partial one.
 
 from __future__ import annotations
 
+import hashlib
 import logging
 import tempfile
 import time
@@ -82,23 +83,28 @@ class TableStore:
     """Named Parquet tables under a base folder, replaced by version switch.
 
     ``replace(name, df)`` writes ``base/name/v=<version>`` and then points the catalog
-    table ``name`` at it (``CREATE TABLE`` the first time, ``ALTER TABLE ... SET
-    LOCATION`` after). ``read(name)`` reads the current version.
+    table for ``name`` at it (``CREATE TABLE`` the first time, ``ALTER TABLE ... SET
+    LOCATION`` after). Catalog names carry a short digest of the base folder, so two
+    stores never share a table. ``read(name)`` reads the current version.
     """
 
-    def __init__(self, spark: SparkSession, base: str, database: str | None = None):
+    def __init__(self, spark: SparkSession, base: str):
         self.spark, self.base = spark, base.rstrip("/")
-        self.database = database
+        self._tag = hashlib.sha1(self.base.encode()).hexdigest()[:12]
 
-    def _qualified(self, name: str) -> str:
-        return f"`{self.database}`.`{name}`" if self.database else f"`{name}`"
+    def catalog_name(self, name: str) -> str:
+        """The catalog table that holds table ``name`` of this store."""
+        return f"{name}_{self._tag}"
+
+    def exists(self, name: str) -> bool:
+        return self.spark.catalog.tableExists(self.catalog_name(name))
 
     def replace(self, name: str, df: DataFrame) -> str:
         """Write a new version of table ``name`` and switch readers to it."""
         version = f"{self.base}/{name}/v={time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
         df.write.mode("errorifexists").parquet(version)
-        table = self._qualified(name)
-        if self.spark.catalog.tableExists(name, self.database) if self.database else self.spark.catalog.tableExists(name):
+        table = f"`{self.catalog_name(name)}`"
+        if self.exists(name):
             self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{version}'")
             self.spark.sql(f"REFRESH TABLE {table}")
         else:
@@ -112,4 +118,4 @@ class TableStore:
 
     def read(self, name: str) -> DataFrame:
         """The current version of table ``name``."""
-        return self.spark.table(self._qualified(name))
+        return self.spark.table(f"`{self.catalog_name(name)}`")
