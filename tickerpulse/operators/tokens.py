@@ -63,15 +63,17 @@ def normalize_texts(texts: DataFrame, word_lists: DataFrame, lemmas: DataFrame,
     """
     distinct = texts.where(F.col(text).isNotNull()).dropDuplicates([key])
     toks = distinct.select(key, F.posexplode_outer(tx.extract_all(F.col(text), tx.WORD_TOKEN)).alias("pos0", "token"))
-    stop = small_side(word_list(word_lists, "stop").withColumnRenamed("word", "_lw"), row_bound(word_lists))
+    stop = small_side(word_list(word_lists, "stop").select(F.col("word").alias("_lw"), F.lit(True).alias("_stop")),
+                      row_bound(word_lists))
     lt = small_side(lemma_table(lemmas).withColumnRenamed("token", "_lw"), row_bound(lemmas))
-    kept = (toks.where(F.col("token").isNull() | F.col("token").rlike(tx.ALPHA_ONLY))
-            .withColumn("_lw", F.lower("token"))
-            .join(stop, "_lw", "left_anti")
+    kept = (toks.withColumn("_lw", F.lower("token"))
+            .join(stop, "_lw", "left")
             .join(lt, "_lw", "left"))
+    keep = F.col("token").isNotNull() & F.col("token").rlike(tx.ALPHA_ONLY) & F.col("_stop").isNull()
     use_lemma = F.col("lemma").isNotNull() & (F.col("lemma") != F.col("token")) & (F.col("lemma") != F.lit("-PRON-"))
     term = F.when(use_lemma, F.col("lemma")).otherwise(F.col("_lw"))
-    item = F.when(F.col("token").isNotNull(), F.struct(F.col("pos0").alias("pos"), term.alias("term")))
+    # removed tokens become null items, so every text keeps its row and an empty result is ''
+    item = F.when(keep, F.struct(F.col("pos0").alias("pos"), term.alias("term")))
     grouped = kept.groupBy(key).agg(F.array_sort(F.collect_list(item)).alias("_items"))
     return grouped.select(key, F.array_join(F.transform("_items", lambda x: x["term"]), " ").alias("cleaned"))
 
