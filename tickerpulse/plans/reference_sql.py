@@ -1,9 +1,215 @@
-"""Reference SQL (DuckDB dialect) stating what some queries return.
+"""Reference SQL (DuckDB dialect) for queries whose result SQL states exactly.
 
-Each statement reads the landed tables as views under their own names. Tests compare
-the Spark queries with these statements on small tables.
+Each statement reads the landed tables as views under their own names (``posts``,
+``price_bars``, ``run_requests``, ``watchlist``, ``lexicon``, ``lemmas``,
+``word_lists``). Tests run them on small tables and compare with the Spark queries.
+Run clocks default, as in the Spark queries, to the end of the last landing day.
 """
 
 from __future__ import annotations
 
-ORACLES: dict[str, str] = {}
+# Each post's most recent pull (copies of a pull are identical).
+LATEST_POSTS = """
+SELECT * FROM posts
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY retrieved_utc DESC) = 1
+"""
+
+SELF_POSTS = "SELECT * FROM posts WHERE is_self"
+
+NOT_PINNED_POSTS = "SELECT * FROM posts WHERE NOT coalesce(stickied, false)"
+
+# Posts created within 30 days before the latest daily run (end of the last landing day).
+POSTS_LAST_MONTH = """
+WITH clock AS (
+  SELECT (floor(epoch_us(max(retrieved_utc)) / 86400000000) + 1) * 86400 AS as_of_s FROM posts)
+SELECT p.* FROM posts p, clock
+WHERE p.created_utc > clock.as_of_s - 2592000 AND p.created_utc <= clock.as_of_s
+"""
+
+FLATTENED_POSTS = """
+SELECT id AS post_id, created_utc, title, selftext AS text, ups AS upvote, downs AS downvote,
+       num_comments AS comments, subreddit.display_name AS subreddit, permalink, author.name AS author_name
+FROM posts
+"""
+
+TYPED_POSTS = """
+SELECT id AS post_id, make_timestamp(CAST(trunc(created_utc * 1000000) AS BIGINT)) AS created_utc, title,
+       selftext AS text, CAST(ups AS INTEGER) AS upvote, CAST(downs AS INTEGER) AS downvote,
+       CAST(num_comments AS INTEGER) AS comments, subreddit.display_name AS subreddit, permalink,
+       author.name AS author_name
+FROM posts
+"""
+
+CREATION_TIMES = """
+SELECT DISTINCT id, created_utc, make_timestamp(CAST(trunc(created_utc * 1000000) AS BIGINT)) AS created_ts,
+       CAST(make_timestamp(CAST(trunc(created_utc * 1000000) AS BIGINT)) AS DATE) AS post_date
+FROM posts
+"""
+
+COLLAPSED_BODIES = f"""
+SELECT id AS post_id, regexp_replace(selftext, '\\n+', ' ', 'g') AS text_cleaned FROM ({LATEST_POSTS})
+"""
+
+# Ticker tokens of current posts matched against distinct watchlist tickers.
+MENTIONS = f"""
+WITH latest AS ({LATEST_POSTS}),
+tickers AS (SELECT DISTINCT ticker FROM watchlist WHERE ticker IS NOT NULL),
+toks AS (
+  SELECT id, 1 AS in_title, unnest(regexp_extract_all(upper(title), '[\\p{{L}}\\p{{N}}]+(?:\\.[\\p{{L}}\\p{{N}}]+)*')) AS tok
+  FROM latest
+  UNION ALL
+  SELECT id, 0 AS in_title, unnest(regexp_extract_all(upper(selftext), '[\\p{{L}}\\p{{N}}]+(?:\\.[\\p{{L}}\\p{{N}}]+)*')) AS tok
+  FROM latest WHERE selftext IS NOT NULL)
+SELECT toks.id AS post_id, tickers.ticker AS stock,
+       CAST(sum(in_title) AS BIGINT) AS title_mentions, CAST(sum(1 - in_title) AS BIGINT) AS body_mentions
+FROM toks JOIN tickers ON toks.tok = upper(tickers.ticker)
+GROUP BY 1, 2
+"""
+
+STRIPPED_TITLES = f"""
+SELECT m.post_id, m.stock, replace(l.title, m.stock, '') AS title_cleaned
+FROM ({MENTIONS}) m JOIN ({LATEST_POSTS}) l ON l.id = m.post_id
+"""
+
+DAILY_MENTIONS = f"""
+SELECT m.stock AS ticker,
+       CAST(make_timestamp(CAST(trunc(l.created_utc * 1000000) AS BIGINT)) AS DATE) AS post_date,
+       count(*) AS posts, count(*) FILTER (WHERE m.title_mentions > 0) AS title_posts
+FROM ({MENTIONS}) m JOIN ({LATEST_POSTS}) l ON l.id = m.post_id
+GROUP BY 1, 2
+"""
+
+LEXICON_TABLE = """
+SELECT lower(token) AS token, avg(valence) AS valence, count(*) AS n_rows
+FROM lexicon WHERE token IS NOT NULL GROUP BY 1
+"""
+
+PULL_REPORT = """
+WITH d AS (SELECT DISTINCT * FROM posts),
+per AS (
+  SELECT id, count(*) AS n_rows, count(DISTINCT retrieved_utc) AS n_pulls,
+         min(retrieved_utc) AS first_retrieved, max(retrieved_utc) AS last_retrieved,
+         arg_min(ups, retrieved_utc) AS ups_first, arg_max(ups, retrieved_utc) AS ups_last
+  FROM posts GROUP BY id),
+ver AS (
+  SELECT id, count(*) AS n_distinct,
+         count(DISTINCT row(title, selftext, author, stickied)) > 1 AS changed
+  FROM d GROUP BY id)
+SELECT per.id, per.n_rows, per.n_rows - ver.n_distinct AS n_copies, per.n_pulls, per.first_retrieved,
+       per.last_retrieved, per.ups_first, per.ups_last, ver.changed
+FROM per JOIN ver USING (id)
+"""
+
+LATE_POSTS = """
+WITH per AS (SELECT id, min(retrieved_utc) AS first_retrieved, min(created_utc) AS created FROM posts GROUP BY id)
+SELECT id, make_timestamp(CAST(trunc(created * 1000000) AS BIGINT)) AS created_ts, first_retrieved,
+       (CAST(epoch_us(first_retrieved) AS DOUBLE) / 1000000.0 - created) / 86400.0 AS lag_days
+FROM per
+WHERE CAST(epoch_us(first_retrieved) AS DOUBLE) / 1000000.0 - created >= 30 * 86400.0
+"""
+
+TYPED_BARS = """
+SELECT payload_id, fetched_utc, CAST(bar_date AS DATE) AS trade_date,
+       CAST(trim(open) AS DOUBLE) AS open, CAST(trim(high) AS DOUBLE) AS high, CAST(trim(low) AS DOUBLE) AS low,
+       CAST(trim(close) AS DOUBLE) AS close, CAST(trim(adjusted_close) AS DOUBLE) AS adj_close,
+       CAST(CAST(trim(volume) AS DOUBLE) AS BIGINT) AS volume, CAST(trim(dividend_amount) AS DOUBLE) AS divident_amt,
+       CAST(trim(split_coefficient) AS DOUBLE) AS split_coef, symbol AS ticker
+FROM (SELECT DISTINCT * FROM price_bars)
+"""
+
+WATCHLIST_BARS = f"""
+SELECT * FROM ({TYPED_BARS}) b
+WHERE b.ticker IN (SELECT ticker FROM watchlist WHERE ticker IS NOT NULL)
+"""
+
+TICKERS_WITHOUT_BARS = """
+SELECT DISTINCT ticker FROM watchlist
+WHERE ticker IS NOT NULL AND ticker NOT IN (SELECT symbol FROM price_bars)
+"""
+
+REFRESHED_PRICES = f"""
+WITH latest AS (
+  SELECT symbol, arg_max(payload_id, (fetched_utc, payload_id)) AS payload_id
+  FROM price_bars WHERE symbol IN (SELECT ticker FROM watchlist WHERE ticker IS NOT NULL)
+  GROUP BY symbol)
+SELECT trade_date, open, high, low, close, adj_close, volume, divident_amt, split_coef, ticker
+FROM ({TYPED_BARS}) b JOIN latest l ON b.ticker = l.symbol AND b.payload_id = l.payload_id
+"""
+
+PRICE_COVERAGE = f"""
+SELECT ticker, count(*) AS n_rows, strftime(min(trade_date), '%Y-%m-%d') AS start_date,
+       strftime(max(trade_date), '%Y-%m-%d') AS end_date
+FROM ({REFRESHED_PRICES}) GROUP BY ticker
+"""
+
+DAILY_RETURNS = f"""
+SELECT ticker, trade_date, prev_date,
+       CASE WHEN prev_close = 0 THEN NULL ELSE adj_close / prev_close - 1 END AS ret
+FROM (SELECT ticker, trade_date, adj_close,
+             lag(trade_date) OVER (PARTITION BY ticker ORDER BY trade_date) AS prev_date,
+             lag(adj_close) OVER (PARTITION BY ticker ORDER BY trade_date) AS prev_close
+      FROM ({REFRESHED_PRICES}))
+WHERE prev_date IS NOT NULL
+"""
+
+MERGED_PRICES = f"""
+SELECT trade_date, open, high, low, close, adj_close, volume, divident_amt, split_coef, ticker, fetched_utc, payload_id
+FROM ({TYPED_BARS})
+QUALIFY row_number() OVER (PARTITION BY ticker, trade_date ORDER BY fetched_utc DESC, payload_id DESC) = 1
+"""
+
+CORPORATE_ACTIONS = f"""
+SELECT ticker, trade_date, split_coef, divident_amt FROM ({MERGED_PRICES})
+WHERE split_coef <> 1 OR divident_amt > 0
+"""
+
+STALE_TICKERS = """
+WITH clock AS (SELECT CAST(max(fetched_utc) AT TIME ZONE 'UTC' AS DATE) AS d FROM price_bars),
+last AS (SELECT symbol, max(CAST(bar_date AS DATE)) AS last_date FROM price_bars GROUP BY symbol),
+t AS (SELECT DISTINCT ticker FROM watchlist WHERE ticker IS NOT NULL)
+SELECT t.ticker, last.last_date, CAST(clock.d - last.last_date AS INTEGER) AS age_days
+FROM t LEFT JOIN last ON last.symbol = t.ticker, clock
+WHERE last.last_date IS NULL OR clock.d - last.last_date > 7
+"""
+
+REQUEST_CHECKS = """
+WITH j AS (
+  SELECT run_id, conf,
+         coalesce(json_valid(conf), false)
+           AND json_type(CASE WHEN json_valid(conf) THEN conf END) = 'OBJECT' AS is_obj
+  FROM run_requests),
+f AS (
+  SELECT run_id, conf, is_obj,
+         json_type(obj, '$.ticker') AS t_type, json_extract_string(obj, '$.ticker') AS ticker,
+         json_type(obj, '$.limit') AS l_type, json_extract_string(obj, '$.limit') AS limit_text,
+         json_type(obj, '$.sort_method') AS s_type, json_extract_string(obj, '$.sort_method') AS sort_method,
+         json_type(obj, '$.time_range') AS r_type, json_extract_string(obj, '$.time_range') AS time_range
+  FROM (SELECT *, CASE WHEN is_obj THEN conf END AS obj FROM j)),
+r AS (
+  SELECT *, CASE
+    WHEN conf IS NULL THEN 'no_conf'
+    WHEN NOT is_obj THEN 'bad_json'
+    WHEN t_type IS DISTINCT FROM 'VARCHAR' OR length(trim(ticker)) = 0 THEN 'no_ticker'
+    WHEN l_type NOT IN ('UBIGINT', 'BIGINT') OR l_type IS NULL OR TRY_CAST(limit_text AS BIGINT) < 1 THEN 'bad_limit'
+    WHEN s_type IS NOT NULL AND (s_type <> 'VARCHAR' OR sort_method NOT IN ('new', 'top', 'comments', 'hot', 'relevance'))
+      THEN 'bad_sort_method'
+    WHEN r_type IS NOT NULL AND (r_type <> 'VARCHAR' OR time_range NOT IN ('hour', 'day', 'week', 'month', 'year', 'all'))
+      THEN 'bad_time_range'
+  END AS reason FROM f)
+SELECT run_id, reason IS NULL AS valid, reason,
+       CASE WHEN reason IS NULL THEN ticker END AS ticker,
+       CASE WHEN reason IS NULL THEN CAST(limit_text AS BIGINT) END AS "limit",
+       CASE WHEN reason IS NULL THEN coalesce(sort_method, 'new') END AS sort_method,
+       CASE WHEN reason IS NULL THEN coalesce(time_range, 'all') END AS time_range
+FROM r
+"""
+
+RUN_ID_TIMES = """
+WITH m AS (
+  SELECT run_id, requested_utc,
+         regexp_extract(run_id, '^manual__(\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}\\.\\d{1,6}(?:[+-]\\d{2}:\\d{2}|Z))$', 1) AS t
+  FROM run_requests),
+p AS (SELECT run_id, requested_utc, try_strptime(t, '%Y-%m-%dT%H:%M:%S.%f%z') AS ts FROM m WHERE t <> '')
+SELECT run_id, make_timestamp(epoch_us(ts)) AS run_time, epoch_us(ts) = epoch_us(requested_utc) AS matches_request
+FROM p WHERE ts IS NOT NULL
+"""
