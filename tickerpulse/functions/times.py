@@ -67,6 +67,14 @@ def date_to_day_number(d: Column) -> Column:
     return F.datediff(d, F.lit(dt.date(1970, 1, 1))).cast("bigint")
 
 
+def parse_iso_timestamp(text: Column) -> Column:
+    """ISO 8601 text (``2021-03-04T10:22:01.512345``, optional offset or ``Z``) to UTC wall
+    time as TIMESTAMP_NTZ; text without an offset is read as UTC, bad text gives null."""
+    with_offset = F.try_to_timestamp(text, F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"))
+    naive = F.try_to_timestamp(F.concat(text, F.lit("+00:00")), F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"))
+    return instant_to_utc_ntz(F.coalesce(with_offset, naive))
+
+
 def as_micros(value) -> int:
     """A Python clock value to epoch microseconds.
 

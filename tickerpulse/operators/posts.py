@@ -119,6 +119,16 @@ def conform(df: DataFrame) -> DataFrame:
     return df.select(*[(typed[c]() if c in typed else F.col(c)).alias(c) for c in df.columns])
 
 
+def union_batches(*dfs: DataFrame) -> DataFrame:
+    """Concatenate result batches by column name, keeping duplicates."""
+    if not dfs:
+        raise ValueError("union_batches needs at least one DataFrame")
+    out = dfs[0]
+    for df in dfs[1:]:
+        out = out.unionByName(df)
+    return out
+
+
 def post_columns() -> list[str]:
     """The landed posts columns, in order."""
     return names(POSTS)
