@@ -88,7 +88,7 @@ def run_ticker_sentiment(wh: Warehouse, posts: DataFrame, lexicon: DataFrame, le
                          time_range: str = "all", as_of=None) -> DataFrame:
     """The on-demand job: validate, stage (replacing staging), check, score, append."""
     req = OD.request_frame(wh.spark, ticker, limit, sort_method, time_range, as_of, posts)
-    results = OD.search_requests(posts, req)
+    results = OD.search_requests(posts, req, [ticker])
     staged = M.staged_rows(P.drop_stickied(results), F.col("as_of_us"))
     stage_and_score(wh, staged, lexicon, lemmas, word_lists)
     return wh.read_history()

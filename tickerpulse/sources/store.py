@@ -57,9 +57,15 @@ def workspace(spark: SparkSession, name: str) -> str:
 
 
 def write(df: DataFrame, path: str, if_exists: str = "fail", partition_by: list[str] | None = None) -> str:
-    """Write Parquet with the staging modes ``fail``, ``replace`` or ``append``."""
+    """Write Parquet with the staging modes ``fail``, ``replace`` or ``append``.
+
+    With ``partition_by``, rows are clustered by those columns first (one writer task
+    per output partition, not one small file per task and partition).
+    """
     if if_exists not in WRITE_MODES:
         raise ValueError(f"if_exists must be one of {sorted(WRITE_MODES)}")
+    if partition_by:
+        df = df.repartition(*partition_by)
     writer = df.write.mode(WRITE_MODES[if_exists])
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -68,8 +74,13 @@ def write(df: DataFrame, path: str, if_exists: str = "fail", partition_by: list[
 
 
 def write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> str:
-    """Write ``df`` replacing only the partitions it contains (re-runs are idempotent)."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Write ``df`` replacing only the partitions it contains (re-runs are idempotent).
+
+    Rows are first clustered by the partition columns, so each output partition is
+    written by one task instead of one small file per task. Callers partition by load
+    date, whose rows are bounded by tickers x limit per run.
+    """
+    (df.repartition(*partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
     return path
 
