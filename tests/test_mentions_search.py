@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.helpers import lemmas_df, lexicon_df, post, posts_df, ts, watchlist_df, word_lists_df
 from tickerpulse.operators.mentions import mentioned_tickers, ticker_mentions

@@ -19,7 +19,7 @@ from tickerpulse.operators import quality as Q
 from tickerpulse.operators import rollup as R
 from tickerpulse.operators import sketches as SK
 from tickerpulse.operators.mentions import mentioned_tickers, ticker_mentions
-from tickerpulse.operators.requests import run_id_times, validate_requests, VALIDATION_COLUMNS
+from tickerpulse.operators.requests import VALIDATION_COLUMNS, run_id_times
 from tickerpulse.operators.search import sort_key, top_n, top_n_per_group
 from tickerpulse.operators.sentiment import lexicon_build, score_texts
 from tickerpulse.operators.tokens import filter_tokens, lemmatize, normalize_columns, tokenize

@@ -24,7 +24,7 @@ from tickerpulse.operators.search import check_limit
 from tickerpulse.operators.sentiment import add_scores, lexicon_build
 from tickerpulse.operators.tokens import normalize_columns
 from tickerpulse.sources.store import materialize
-from tickerpulse.schemas import CONFORMED, SCORED, STAGED, names
+from tickerpulse.schemas import CONFORMED, SCORED, names
 
 DAY = times.MICROS_PER_DAY
 BROADCAST_WINNERS_MAX = 1_000_000
