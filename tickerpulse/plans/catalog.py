@@ -110,8 +110,7 @@ def q_ticker_mentions_case_sensitive(spark, root):
 def _strip(spark, root, whole_word: bool):
     t = Tables(spark, root)
     latest = P.latest_post_versions(t.posts)
-    m = mentioned_tickers(latest, t.watchlist, keys=["id"])
-    rows = latest.select("id", "title").join(m, "id")
+    rows = mentioned_tickers(latest, t.watchlist, keys=["id", "title"])
     fn = tx.strip_ticker_whole_word if whole_word else tx.strip_ticker
     return rows.select(F.col("id").alias("post_id"), "stock", fn(F.col("title"), F.col("stock")).alias("title_cleaned"))
 
@@ -144,8 +143,8 @@ def q_top_posts_per_ticker(spark, root, limit: int = DEFAULT_LIMIT, as_of=None):
     """Newest self posts per watchlist ticker, pinned included."""
     t = Tables(spark, root)
     cands = P.self_posts(P.latest_post_versions(t.posts, as_of))
-    m = mentioned_tickers(cands, t.watchlist, keys=["id"])
-    ranked = top_n_per_group(cands.select("id", "created_utc").join(m, "id"), ["stock"], F.col("created_utc"), limit)
+    pairs = mentioned_tickers(cands, t.watchlist, keys=["id", "created_utc"])
+    ranked = top_n_per_group(pairs, ["stock"], F.col("created_utc"), limit)
     return ranked.select("stock", F.col("id").alias("post_id"),
                          times.epoch_to_timestamp(F.col("created_utc")).alias("created_utc"), "rank")
 
@@ -327,10 +326,10 @@ def q_approx_compound_quantiles(spark, root):
 
 
 def _daily_mentions(t: Tables) -> DataFrame:
-    latest = P.latest_post_versions(t.posts)
-    m = ticker_mentions(latest, t.watchlist, keys=["id"])
-    dates = latest.select("id", F.to_date(times.epoch_to_timestamp(F.col("created_utc"))).alias("post_date"))
-    return m.join(dates, "id").select(F.col("stock").alias("ticker"), "post_date", "id", "title_mentions")
+    latest = P.latest_post_versions(t.posts).withColumn(
+        "post_date", F.to_date(times.epoch_to_timestamp(F.col("created_utc"))))
+    m = ticker_mentions(latest, t.watchlist, keys=["id", "post_date"])
+    return m.select(F.col("stock").alias("ticker"), "post_date", "id", "title_mentions")
 
 
 def q_mention_counts_daily(spark, root):

@@ -77,17 +77,21 @@ def select_newest(posts: DataFrame, watchlist: DataFrame, as_of, limit: int = 10
     For each distinct watchlist ticker, the newest ``limit`` self posts that mention it
     (``created_utc`` descending, then id), among each post's latest pull not after
     ``as_of``. A post naming two tickers appears once per ticker.
+
+    The latest pulls are computed once and tokenised once; ranking runs on narrow
+    ``(id, pull, created, stock)`` rows, and the winners, at most ``limit`` per ticker,
+    fetch their full rows through a broadcast join.
     """
     check_limit(limit)
     as_of_c = resolve_as_of(posts, as_of)
     cands = P.self_posts(P.latest_post_versions(posts, as_of_c))
-    mentions = mentioned_tickers(cands, watchlist, keys=["id"])
-    narrow = cands.select("id", "created_utc").join(mentions, "id")
+    narrow = mentioned_tickers(cands, watchlist, keys=["id", "retrieved_utc", "created_utc"])
     w = Window.partitionBy("stock").orderBy(F.col("created_utc").desc(), F.col("id").asc())
     ranked = narrow.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= F.lit(limit))
     n_tickers = watchlist_tickers(watchlist).count()
-    winners = _winner_side(ranked.select("id", "stock", "rank"), n_tickers * limit)
-    return cands.join(winners, "id")
+    winners = _winner_side(ranked.select("id", "retrieved_utc", "stock", "rank"), n_tickers * limit)
+    # rows equal in (id, retrieved_utc) are copies of one pull: keep one
+    return posts.join(winners, ["id", "retrieved_utc"]).dropDuplicates(["id", "retrieved_utc", "stock"])
 
 
 def staged_posts(posts: DataFrame, watchlist: DataFrame, as_of=None, limit: int = 100) -> DataFrame:
