@@ -42,6 +42,15 @@ PAIRS = {
     "stale_price_tickers": (C.q_stale_price_tickers, S.STALE_TICKERS),
     "request_validation": (C.q_request_validation, S.REQUEST_CHECKS),
     "run_id_times": (C.q_run_id_times, S.RUN_ID_TIMES),
+    "top_posts_per_ticker": (C.q_top_posts_per_ticker, S.NEWEST_PER_TICKER),
+    "top_posts": (C.q_top_posts, S.NEWEST_POSTS),
+    "staged_posts": (C.q_staged_posts, S.STAGED_ROWS),
+    "ingest_counts": (C.q_ingest_counts, S.STAGED_COUNTS),
+    "tokenize_text": (C.q_tokenize_text, S.WORD_TOKENS),
+    "filter_tokens": (C.q_filter_tokens, S.KEPT_TOKENS),
+    "lemmatize_tokens": (C.q_lemmatize_tokens, S.TOKEN_TERMS),
+    "normalize_text": (C.q_normalize_text, S.NORMALISED_TEXT),
+    "watchlist_coverage_report": (C.q_watchlist_coverage_report, S.COVERAGE),
 }
 
 

@@ -213,3 +213,111 @@ p AS (SELECT run_id, requested_utc, try_strptime(t, '%Y-%m-%dT%H:%M:%S.%f%z') AS
 SELECT run_id, make_timestamp(epoch_us(ts)) AS run_time, epoch_us(ts) = epoch_us(requested_utc) AS matches_request
 FROM p WHERE ts IS NOT NULL
 """
+
+# The end of the last landing day, as epoch seconds (the default run clock).
+_CLOCK = "(SELECT CAST((floor(epoch_us(max(retrieved_utc)) / 86400000000) + 1) * 86400000000 AS BIGINT) AS us FROM posts)"
+
+_LATEST_AT_CLOCK = f"""
+SELECT p.* FROM posts p, {_CLOCK} c WHERE epoch_us(p.retrieved_utc) <= c.us
+QUALIFY row_number() OVER (PARTITION BY p.id ORDER BY p.retrieved_utc DESC) = 1
+"""
+
+_SELF_MENTIONS_AT_CLOCK = f"""
+WITH latest AS ({_LATEST_AT_CLOCK}),
+tickers AS (SELECT DISTINCT ticker FROM watchlist WHERE ticker IS NOT NULL),
+toks AS (
+  SELECT id, unnest(regexp_extract_all(upper(coalesce(title, '') || ' ' || coalesce(selftext, '')),
+                                       '[\\p{{L}}\\p{{N}}]+(?:\\.[\\p{{L}}\\p{{N}}]+)*')) AS tok
+  FROM latest WHERE is_self)
+SELECT DISTINCT toks.id, tickers.ticker AS stock FROM toks JOIN tickers ON toks.tok = upper(tickers.ticker)
+"""
+
+# Newest 100 self posts per watchlist ticker at the latest daily run, pinned kept.
+NEWEST_PER_TICKER = f"""
+WITH latest AS ({_LATEST_AT_CLOCK}),
+ranked AS (
+  SELECT m.stock, m.id AS post_id, l.created_utc,
+         row_number() OVER (PARTITION BY m.stock ORDER BY l.created_utc DESC, m.id) AS rank
+  FROM ({_SELF_MENTIONS_AT_CLOCK}) m JOIN latest l ON l.id = m.id)
+SELECT stock, post_id, make_timestamp(CAST(trunc(created_utc * 1000000) AS BIGINT)) AS created_utc,
+       CAST(rank AS INTEGER) AS rank
+FROM ranked WHERE rank <= 100
+"""
+
+# The newest 100 current posts of the whole table.
+NEWEST_POSTS = f"""
+SELECT id, created_utc AS sort_key, CAST(row_number() OVER (ORDER BY created_utc DESC, id) AS INTEGER) AS rank
+FROM ({LATEST_POSTS})
+QUALIFY rank <= 100
+"""
+
+# The latest daily run's staged rows.
+STAGED_ROWS = f"""
+WITH latest AS ({_LATEST_AT_CLOCK}),
+ranked AS (
+  SELECT m.stock, l.*,
+         row_number() OVER (PARTITION BY m.stock ORDER BY l.created_utc DESC, m.id) AS rank
+  FROM ({_SELF_MENTIONS_AT_CLOCK}) m JOIN latest l ON l.id = m.id)
+SELECT id AS post_id, make_timestamp(CAST(trunc(created_utc * 1000000) AS BIGINT)) AS created_utc, title,
+       selftext AS text, CAST(ups AS INTEGER) AS upvote, CAST(downs AS INTEGER) AS downvote,
+       CAST(num_comments AS INTEGER) AS comments, subreddit.display_name AS subreddit, permalink,
+       author.name AS author_name, stock, make_timestamp((SELECT us FROM {_CLOCK})) AS saved_dt_utc,
+       replace(title, stock, '') AS title_cleaned, regexp_replace(selftext, '\\n+', ' ', 'g') AS text_cleaned
+FROM ranked WHERE rank <= 100 AND NOT coalesce(stickied, false)
+"""
+
+STAGED_COUNTS = f"""
+WITH staged AS ({STAGED_ROWS}),
+tickers AS (SELECT DISTINCT ticker FROM watchlist WHERE ticker IS NOT NULL)
+SELECT t.ticker, CAST(count(s.post_id) AS BIGINT) AS n_rows FROM tickers t LEFT JOIN staged s ON s.stock = t.ticker
+GROUP BY t.ticker
+UNION ALL
+SELECT NULL AS ticker, CAST(count(*) AS BIGINT) AS n_rows FROM staged
+"""
+
+# Word tokens of current titles and bodies, numbered from 1.
+WORD_TOKENS = f"""
+WITH latest AS ({LATEST_POSTS}),
+f AS (
+  SELECT id AS post_id, 'title' AS field, regexp_extract_all(title, '[\\p{{L}}\\p{{N}}]+') AS toks FROM latest
+  UNION ALL
+  SELECT id AS post_id, 'text' AS field, regexp_extract_all(selftext, '[\\p{{L}}\\p{{N}}]+') AS toks FROM latest)
+SELECT post_id, field, CAST(pos AS INTEGER) AS pos, toks[pos] AS token
+FROM (SELECT post_id, field, toks, unnest(range(1, len(toks) + 1)) AS pos FROM f WHERE len(toks) > 0)
+"""
+
+KEPT_TOKENS = f"""
+SELECT t.* FROM ({WORD_TOKENS}) t
+WHERE regexp_full_match(t.token, '\\p{{L}}+')
+  AND lower(t.token) NOT IN (SELECT lower(word) FROM word_lists WHERE list = 'stop' AND word IS NOT NULL)
+"""
+
+TOKEN_TERMS = f"""
+WITH lem AS (SELECT lower(token) AS token, min(lemma) AS lemma FROM lemmas GROUP BY 1)
+SELECT k.post_id, k.field, k.pos, k.token,
+       CASE WHEN lem.lemma IS NOT NULL AND lem.lemma <> k.token AND lem.lemma <> '-PRON-' THEN lem.lemma
+            ELSE lower(k.token) END AS term
+FROM ({KEPT_TOKENS}) k LEFT JOIN lem ON lem.token = lower(k.token)
+"""
+
+NORMALISED_TEXT = f"""
+WITH latest AS ({LATEST_POSTS}),
+terms AS (SELECT post_id, field, string_agg(term, ' ' ORDER BY pos) AS cleaned
+          FROM ({TOKEN_TERMS}) GROUP BY 1, 2)
+SELECT l.id AS post_id, coalesce(t.cleaned, '') AS title_cleaned,
+       CASE WHEN l.selftext IS NULL THEN NULL ELSE coalesce(b.cleaned, '') END AS text_cleaned
+FROM latest l
+LEFT JOIN terms t ON t.post_id = l.id AND t.field = 'title'
+LEFT JOIN terms b ON b.post_id = l.id AND b.field = 'text'
+"""
+
+COVERAGE = f"""
+WITH tickers AS (SELECT DISTINCT ticker FROM watchlist WHERE ticker IS NOT NULL),
+p AS (SELECT ticker, sum(posts) AS posts, min(post_date) AS first_mention, max(post_date) AS last_mention
+      FROM ({DAILY_MENTIONS}) GROUP BY ticker),
+r AS (SELECT ticker, count(*) AS price_days, max(trade_date) AS last_trade_date
+      FROM ({REFRESHED_PRICES}) GROUP BY ticker)
+SELECT t.ticker, CAST(coalesce(p.posts, 0) AS BIGINT) AS posts, p.first_mention, p.last_mention,
+       CAST(coalesce(r.price_days, 0) AS BIGINT) AS price_days, r.last_trade_date
+FROM tickers t LEFT JOIN p USING (ticker) LEFT JOIN r USING (ticker)
+"""
