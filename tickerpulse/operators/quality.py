@@ -61,20 +61,23 @@ def duplicate_pull_report(posts: DataFrame) -> DataFrame:
     """Per post id: rows, exact copies, distinct pulls, first/last pull, ups then, changes.
 
     Exact copies are rows equal in every column; ``changed`` compares title, body,
-    author and the pinned flag across pulls, with null equal to null.
+    author and the pinned flag across pulls, with null equal to null. Each row is
+    reduced to SHA-256 digests of its content before any shuffle, so only narrow rows
+    move.
     """
-    per_pull = (posts.groupBy(*posts.columns).agg(F.count(F.lit(1)).alias("_n")))
-    fp = F.struct(F.col("title"), F.col("selftext"), F.col("author.name").alias("a"),
-                  F.col("author").isNull().alias("an"), F.col("stickied"))
-    per_id = per_pull.groupBy("id").agg(
-        F.sum("_n").cast("bigint").alias("n_rows"),
-        F.count(F.lit(1)).alias("n_distinct"),
+    row_digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in posts.columns]), {"ignoreNullFields": "false"}), 256)
+    fingerprint = F.sha2(F.to_json(F.struct("title", "selftext", "author", "stickied"),
+                                   {"ignoreNullFields": "false"}), 256)
+    narrow = posts.select("id", "retrieved_utc", "ups", row_digest.alias("_row"), fingerprint.alias("_fp"))
+    per_id = narrow.groupBy("id").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_distinct("_row").alias("n_distinct"),
         F.count_distinct("retrieved_utc").alias("n_pulls"),
         F.min("retrieved_utc").alias("first_retrieved"),
         F.max("retrieved_utc").alias("last_retrieved"),
         F.min_by("ups", "retrieved_utc").alias("ups_first"),
         F.max_by("ups", "retrieved_utc").alias("ups_last"),
-        F.count_distinct(fp).alias("n_versions"))
+        F.count_distinct("_fp").alias("n_versions"))
     return per_id.select("id", "n_rows", (F.col("n_rows") - F.col("n_distinct")).alias("n_copies"), "n_pulls",
                          "first_retrieved", "last_retrieved", "ups_first", "ups_last",
                          (F.col("n_versions") > 1).alias("changed"))
