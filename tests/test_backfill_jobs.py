@@ -78,3 +78,13 @@ def test_backfill_job_rerun_replaces_its_days(spark):
     assert J.run_backfill(wh, *args).count() == 1
     daily = J.refresh_daily_sentiment(wh, wh.read_history()).collect()
     assert [(r["ticker"], r["posts"]) for r in daily] == [("ZAPP", 1)]
+
+
+def test_monitor_job_with_empty_watchlist_logs_and_goes_on(spark):
+    rows = [post("a", 1_600_000_000, "ZAPP good", retrieved=ts(2020, 9, 14, 0, 5))]
+    empty = spark.createDataFrame([], "ticker string, name string")
+    wh = J.Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
+    out = J.run_watchlist_monitor(wh, posts_df(spark, rows), empty, lexicon_df(spark), lemmas_df(spark),
+                                  word_lists_df(spark))
+    assert out.count() == 0 and out.columns[:2] == ["post_id", "created_utc"]
+    assert wh.tables.read("staging").count() == 0

@@ -84,3 +84,13 @@ def test_refresh_takes_latest_payload_and_reports_missing(spark):
     got = [(r["ticker"], r["trade_date"]) for r in PR.refresh_prices(bars, wl).collect()]
     assert got == [("Z", dt.date(2022, 1, 28))]
     assert [r["ticker"] for r in PR.tickers_without_prices(wl, bars).collect()] == ["XNIL"]
+
+
+def test_rollup_ordered_by_ticker_then_date(spark):
+    rows = []
+    for i, (stock, day) in enumerate([("ZAPP", 3), ("ACME", 5), ("ZAPP", 1), ("ACME", 2), ("KLOR", 9)]):
+        rows.append(dict(post_id=f"p{i}", created_utc=dt.datetime(2021, 5, day, 10), upvote=1, downvote=0,
+                         comments=0, stock=stock, saved_dt_utc=dt.datetime(2021, 5, 10), neg=0.0, pos=0.0,
+                         compound=0.0))
+    got = [(r["ticker"], r["post_date"].day) for r in R.ordered(R.daily_sentiment(_hist(spark, rows))).collect()]
+    assert got == [("ACME", 2), ("ACME", 5), ("KLOR", 9), ("ZAPP", 1), ("ZAPP", 3)]

@@ -33,17 +33,20 @@ def check_not_empty(df: DataFrame, name: str = "table", on_failure: str = "log")
     """
     if on_failure not in ("log", "raise"):
         raise ValueError("on_failure must be 'log' or 'raise'")
-    report = shape(df)
-    row = report.first()
-    if row["passed"]:
-        log.info("quality check passed: %s has %d rows and %d columns", name, row["n_rows"], row["n_cols"])
+    n_rows = shape(df).first()["n_rows"]
+    return report_shape(df.sparkSession, n_rows, len(df.columns), name, on_failure)
+
+
+def report_shape(spark, n_rows: int, n_cols: int, name: str, on_failure: str = "log") -> DataFrame:
+    """Log (or raise on) a table shape already known, e.g. observed during its write."""
+    passed = n_rows > 0
+    if passed:
+        log.info("quality check passed: %s has %d rows and %d columns", name, n_rows, n_cols)
     else:
         log.error("quality check failed: %s returned no rows", name)
         if on_failure == "raise":
             raise QualityCheckFailed(f"quality check failed: {name} returned no rows")
-    spark = df.sparkSession
-    return spark.createDataFrame([(row["n_rows"], row["n_cols"], row["passed"])],
-                                 "n_rows BIGINT, n_cols INT, passed BOOLEAN")
+    return spark.createDataFrame([(n_rows, n_cols, passed)], "n_rows BIGINT, n_cols INT, passed BOOLEAN")
 
 
 def ingest_counts(staged: DataFrame, watchlist: DataFrame) -> DataFrame:

@@ -15,8 +15,9 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickerpulse.operators import posts as P
 from tickerpulse.operators import prices as PR
@@ -25,7 +26,7 @@ from tickerpulse.operators import rollup as R
 from tickerpulse.operators.requests import validate_requests, VALIDATION_COLUMNS
 from tickerpulse.plans import monitor as M
 from tickerpulse.plans import ondemand as OD
-from tickerpulse.schemas import DAILY_SENTIMENT, PRICES, SCORED, STAGED, names
+from tickerpulse.schemas import DAILY_SENTIMENT, HISTORY, PRICES, SCORED, STAGED, names
 from tickerpulse.sources import store
 
 log = logging.getLogger(__name__)
@@ -49,7 +50,7 @@ class Warehouse:
 
     def read_history(self) -> DataFrame:
         """The scored history without its partition column."""
-        return self.spark.read.parquet(self.history_path).drop(LOAD_DATE).select(*names(SCORED))
+        return self.spark.read.schema(HISTORY).parquet(self.history_path).drop(LOAD_DATE).select(*names(SCORED))
 
     def read_quarantine(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.quarantine_path(name))
@@ -74,10 +75,14 @@ def append_history(wh: Warehouse, scored: DataFrame, replace_days: bool = False)
 
 def stage_and_score(wh: Warehouse, staged: DataFrame, lexicon: DataFrame, lemmas: DataFrame,
                     word_lists: DataFrame, on_failure: str = "log", replace_days: bool = False) -> DataFrame:
-    """Replace the staging table, check it, score it from storage and append to history."""
-    wh.tables.replace("staging", staged.select(*names(STAGED)))
+    """Replace the staging table, check it, score it from storage and append to history.
+
+    The non-empty check reads the row count observed while staging was written.
+    """
+    seen = Observation("staging")
+    wh.tables.replace("staging", staged.select(*names(STAGED)), seen)
     staging = wh.tables.read("staging")
-    Q.check_not_empty(staging, "staging", on_failure)
+    Q.report_shape(wh.spark, seen.get["n_rows"], len(staging.columns), "staging", on_failure)
     scored = M.score_staged(staging, lexicon, lemmas, word_lists)
     append_history(wh, scored, replace_days)
     return scored
@@ -178,4 +183,5 @@ def run_request_batch(wh: Warehouse, posts: DataFrame, requests: DataFrame, lexi
     scored = OD.request_batch_sentiment(posts, validated, lexicon, lemmas, word_lists)
     path = f"{wh.base}/request_history"
     store.write(_with_load_date(scored), path, "append", [LOAD_DATE])
-    return wh.spark.read.parquet(path).drop(LOAD_DATE)
+    schema = T.StructType([T.StructField("run_id", T.StringType())] + HISTORY.fields)
+    return wh.spark.read.schema(schema).parquet(path).drop(LOAD_DATE)

@@ -117,6 +117,9 @@ SCORE_FIELDS = ["neg", "neut", "pos", "compound"]
 
 SCORED = T.StructType(STAGED.fields + [T.StructField(c, T.DoubleType()) for c in SCORE_FIELDS])
 
+# The scored history as stored: partitioned by the calendar date of saved_dt_utc.
+HISTORY = T.StructType(SCORED.fields + [T.StructField("load_date", T.DateType())])
+
 DAILY_SENTIMENT = T.StructType([
     T.StructField("ticker", T.StringType()),
     T.StructField("post_date", T.DateType()),

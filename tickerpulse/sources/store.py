@@ -110,9 +110,16 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return self.spark.catalog.tableExists(self.catalog_name(name))
 
-    def replace(self, name: str, df: DataFrame) -> str:
-        """Write a new version of table ``name`` and switch readers to it."""
+    def replace(self, name: str, df: DataFrame, observation=None) -> str:
+        """Write a new version of table ``name`` and switch readers to it.
+
+        With an ``observation`` (``pyspark.sql.Observation``) the row count is collected
+        during the write itself, as ``n_rows``, so a check needs no second scan.
+        """
         version = f"{self.base}/{name}/v={time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
+        if observation is not None:
+            from pyspark.sql import functions as F
+            df = df.observe(observation, F.count(F.lit(1)).alias("n_rows"))
         df.write.mode("errorifexists").parquet(version)
         table = f"`{self.catalog_name(name)}`"
         if self.exists(name):

@@ -17,7 +17,7 @@ from tickerpulse.operators import posts as P
 from tickerpulse.operators.mentions import mentioned_tickers
 from tickerpulse.operators.search import check_limit, top_n_per_group
 from tickerpulse.plans import monitor as M
-from tickerpulse.schemas import POSTS, SCORED, names
+from tickerpulse.schemas import HISTORY, POSTS, SCORED, names
 from tickerpulse.sources import store
 from tickerpulse.streaming import common
 
@@ -94,4 +94,4 @@ class MonitorStream:
         return common.start(stream, self.handle, self.checkpoint, available_now, processing_time)
 
     def read_history(self) -> DataFrame:
-        return self.spark.read.parquet(self.history_path).drop(LOAD_DATE).select(*names(SCORED))
+        return self.spark.read.schema(HISTORY).parquet(self.history_path).drop(LOAD_DATE).select(*names(SCORED))
