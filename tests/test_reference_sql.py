@@ -51,6 +51,8 @@ PAIRS = {
     "lemmatize_tokens": (C.q_lemmatize_tokens, S.TOKEN_TERMS),
     "normalize_text": (C.q_normalize_text, S.NORMALISED_TEXT),
     "watchlist_coverage_report": (C.q_watchlist_coverage_report, S.COVERAGE),
+    "score_titles": (C.q_score_titles, S.TITLE_SCORES),
+    "daily_sentiment_all_posts": (C.q_daily_sentiment_all_posts, S.DAILY_ALL_PULLS),
 }
 
 

@@ -321,3 +321,129 @@ SELECT t.ticker, CAST(coalesce(p.posts, 0) AS BIGINT) AS posts, p.first_mention,
        CAST(coalesce(r.price_days, 0) AS BIGINT) AS price_days, r.last_trade_date
 FROM tickers t LEFT JOIN p USING (ticker) LEFT JOIN r USING (ticker)
 """
+
+# Rule-based sentiment of each distinct title, as in operators/sentiment.py: white-space tokens
+# with outer ASCII punctuation stripped, lexicon valences, capitals, three preceding tokens
+# (boosters and negators), contrast after 'but', and '!'/'?' emphasis.
+TITLE_SCORES = """
+WITH lex AS (SELECT lower(token) AS word, avg(valence) AS valence FROM lexicon WHERE token IS NOT NULL GROUP BY 1),
+boost AS (SELECT lower(word) AS word, avg(weight) AS boost FROM word_lists
+          WHERE list = 'booster' AND word IS NOT NULL AND weight IS NOT NULL GROUP BY 1),
+neg AS (SELECT DISTINCT lower(word) AS word FROM word_lists WHERE list = 'negator' AND word IS NOT NULL),
+titles AS (SELECT DISTINCT title FROM posts WHERE title IS NOT NULL),
+split AS (
+  SELECT title, list_filter(list_transform(string_split_regex(title, '[\\s\\x{0B}\\x{85}\\p{Z}]+'),
+           lambda t: CASE WHEN length(regexp_replace(t, '^[[:punct:]]+|[[:punct:]]+$', '', 'g')) >= 2
+                     THEN regexp_replace(t, '^[[:punct:]]+|[[:punct:]]+$', '', 'g') ELSE t END),
+           lambda t: length(t) > 1) AS toks
+  FROM titles),
+tok AS (
+  SELECT title, pos, toks[pos] AS token FROM (
+    SELECT title, toks, unnest(range(1, len(toks) + 1)) AS pos FROM split WHERE len(toks) > 0)),
+attr AS (
+  SELECT tok.title, tok.pos, lex.valence, boost.boost,
+         (neg.word IS NOT NULL OR contains(lower(tok.token), 'n''t')) AS negator,
+         (upper(tok.token) = tok.token AND lower(tok.token) <> tok.token) AS caps,
+         lower(tok.token) = 'but' AS is_but
+  FROM tok LEFT JOIN lex ON lex.word = lower(tok.token) LEFT JOIN boost ON boost.word = lower(tok.token)
+  LEFT JOIN neg ON neg.word = lower(tok.token)),
+per_title AS (
+  SELECT title, bool_or(caps) AND bool_or(NOT caps) AS cap_diff,
+         coalesce(min(pos) FILTER (WHERE is_but), 0) AS but_pos
+  FROM attr GROUP BY title),
+ctx AS (
+  SELECT a.title, a.pos, coalesce(a.valence, 0.0) AS v0, pt.cap_diff, pt.but_pos, a.caps,
+         p1.valence IS NULL AND p1.pos IS NOT NULL AS ok1, p1.boost AS b1, p1.caps AS c1, p1.negator AS n1,
+         p2.valence IS NULL AND p2.pos IS NOT NULL AS ok2, p2.boost AS b2, p2.caps AS c2, p2.negator AS n2,
+         p3.valence IS NULL AND p3.pos IS NOT NULL AS ok3, p3.boost AS b3, p3.caps AS c3, p3.negator AS n3
+  FROM attr a JOIN per_title pt USING (title)
+  LEFT JOIN attr p1 ON p1.title = a.title AND p1.pos = a.pos - 1
+  LEFT JOIN attr p2 ON p2.title = a.title AND p2.pos = a.pos - 2
+  LEFT JOIN attr p3 ON p3.title = a.title AND p3.pos = a.pos - 3),
+s1 AS (
+  SELECT *, v0 + CASE WHEN caps AND cap_diff THEN sign(v0) * 0.733 ELSE 0.0 END AS v1 FROM ctx),
+s2 AS (
+  SELECT *, CASE WHEN ok1 THEN
+      (CASE WHEN n1 THEN (v1 + CASE WHEN b1 IS NOT NULL THEN sign(v1) *
+          (CASE WHEN c1 AND cap_diff THEN abs(b1) + 0.733 ELSE b1 END) * 1.0 ELSE 0.0 END) * -0.74
+       ELSE v1 + CASE WHEN b1 IS NOT NULL THEN sign(v1) *
+          (CASE WHEN c1 AND cap_diff THEN abs(b1) + 0.733 ELSE b1 END) * 1.0 ELSE 0.0 END END)
+    ELSE v1 END AS w1 FROM s1),
+s3 AS (
+  SELECT *, CASE WHEN ok2 THEN
+      (CASE WHEN n2 THEN (w1 + CASE WHEN b2 IS NOT NULL THEN sign(w1) *
+          (CASE WHEN c2 AND cap_diff THEN abs(b2) + 0.733 ELSE b2 END) * 0.95 ELSE 0.0 END) * -0.74
+       ELSE w1 + CASE WHEN b2 IS NOT NULL THEN sign(w1) *
+          (CASE WHEN c2 AND cap_diff THEN abs(b2) + 0.733 ELSE b2 END) * 0.95 ELSE 0.0 END END)
+    ELSE w1 END AS w2 FROM s2),
+s4 AS (
+  SELECT *, CASE WHEN ok3 THEN
+      (CASE WHEN n3 THEN (w2 + CASE WHEN b3 IS NOT NULL THEN sign(w2) *
+          (CASE WHEN c3 AND cap_diff THEN abs(b3) + 0.733 ELSE b3 END) * 0.9 ELSE 0.0 END) * -0.74
+       ELSE w2 + CASE WHEN b3 IS NOT NULL THEN sign(w2) *
+          (CASE WHEN c3 AND cap_diff THEN abs(b3) + 0.733 ELSE b3 END) * 0.9 ELSE 0.0 END END)
+    ELSE w2 END AS w3 FROM s3),
+vals AS (
+  SELECT title, pos, CASE WHEN v0 = 0 THEN 0.0
+                          WHEN but_pos > 0 AND pos < but_pos THEN w3 * 0.5
+                          WHEN but_pos > 0 AND pos > but_pos THEN w3 * 1.5
+                          ELSE w3 END AS v
+  FROM s4),
+agg AS (
+  SELECT title, list(v ORDER BY pos) AS vs FROM vals GROUP BY title),
+sums AS (
+  SELECT title,
+         list_reduce(vs, lambda a, x: a + x) AS tv,
+         list_reduce(list_transform(vs, lambda x: CASE WHEN x > 0 THEN x + 1.0 ELSE 0.0 END), lambda a, x: a + x) AS p,
+         list_reduce(list_transform(vs, lambda x: CASE WHEN x < 0 THEN 1.0 - x ELSE 0.0 END), lambda a, x: a + x) AS q,
+         CAST(len(list_filter(vs, lambda x: x = 0)) AS DOUBLE) AS z
+  FROM agg),
+em AS (
+  SELECT t.title, s.tv, s.p, s.q, s.z,
+         0.292 * CAST(least(length(t.title) - length(replace(t.title, '!', '')), 4) AS DOUBLE)
+         + CASE WHEN length(t.title) - length(replace(t.title, '?', '')) BETWEEN 2 AND 3
+                THEN 0.18 * CAST(length(t.title) - length(replace(t.title, '?', '')) AS DOUBLE)
+                WHEN length(t.title) - length(replace(t.title, '?', '')) > 3 THEN 0.96 ELSE 0.0 END AS e
+  FROM titles t LEFT JOIN sums s USING (title)),
+fin AS (
+  SELECT title, tv IS NULL AS empty, z,
+         CASE WHEN tv > 0 THEN tv + e WHEN tv < 0 THEN tv - e ELSE tv END AS s,
+         p + CASE WHEN p > q THEN e ELSE 0.0 END AS p2,
+         q + CASE WHEN q > p THEN e ELSE 0.0 END AS q2
+  FROM em),
+r AS (
+  SELECT title, empty, z, p2, q2, s / sqrt(s * s + 15.0) AS c, p2 + q2 + z AS total FROM fin)
+SELECT title,
+       CASE WHEN empty THEN 0.0 ELSE sign(q2 / total) * floor(abs(q2 / total) * 1000.0 + 0.5) / 1000.0 + 0.0 END AS neg,
+       CASE WHEN empty THEN 0.0 ELSE sign(z / total) * floor(abs(z / total) * 1000.0 + 0.5) / 1000.0 + 0.0 END AS neut,
+       CASE WHEN empty THEN 0.0 ELSE sign(p2 / total) * floor(abs(p2 / total) * 1000.0 + 0.5) / 1000.0 + 0.0 END AS pos,
+       CASE WHEN empty THEN 0.0 ELSE sign(c) * floor(abs(c) * 10000.0 + 0.5) / 10000.0 + 0.0 END AS compound
+FROM r
+"""
+
+# Ticker-by-day sentiment over every distinct, self, unpinned pulled row, once per watchlist
+# ticker it names; means of four-decimal scores are exact (summed as integers of 1e-4).
+DAILY_ALL_PULLS = f"""
+WITH rows AS (SELECT DISTINCT * FROM posts WHERE is_self AND NOT coalesce(stickied, false)),
+tickers AS (SELECT DISTINCT ticker FROM watchlist WHERE ticker IS NOT NULL),
+toks AS (
+  SELECT id, retrieved_utc,
+         unnest(regexp_extract_all(upper(coalesce(title, '') || ' ' || coalesce(selftext, '')),
+                                   '[\\p{{L}}\\p{{N}}]+(?:\\.[\\p{{L}}\\p{{N}}]+)*')) AS tok
+  FROM rows),
+m AS (SELECT DISTINCT toks.id, toks.retrieved_utc, tickers.ticker
+      FROM toks JOIN tickers ON toks.tok = upper(tickers.ticker)),
+scores AS ({TITLE_SCORES}),
+hist AS (
+  SELECT m.ticker, r.id,
+         CAST(make_timestamp(CAST(trunc(r.created_utc * 1000000) AS BIGINT)) AS DATE) AS post_date,
+         r.ups, r.downs, r.num_comments, s.neg, s.pos, s.compound
+  FROM rows r JOIN m ON m.id = r.id AND m.retrieved_utc = r.retrieved_utc
+  LEFT JOIN scores s ON s.title = r.title)
+SELECT ticker, post_date, count(DISTINCT id) AS posts, CAST(sum(ups) AS BIGINT) AS upvotes,
+       CAST(sum(downs) AS BIGINT) AS downvotes, CAST(sum(num_comments) AS BIGINT) AS comments,
+       CAST(sum(CAST(round(neg * 10000.0) AS BIGINT)) AS DOUBLE) / (10000.0 * count(neg)) AS negative,
+       CAST(sum(CAST(round(pos * 10000.0) AS BIGINT)) AS DOUBLE) / (10000.0 * count(pos)) AS positive,
+       CAST(sum(CAST(round(compound * 10000.0) AS BIGINT)) AS DOUBLE) / (10000.0 * count(compound)) AS compound
+FROM hist GROUP BY 1, 2
+"""
