@@ -53,6 +53,8 @@ PAIRS = {
     "watchlist_coverage_report": (C.q_watchlist_coverage_report, S.COVERAGE),
     "score_titles": (C.q_score_titles, S.TITLE_SCORES),
     "daily_sentiment_all_posts": (C.q_daily_sentiment_all_posts, S.DAILY_ALL_PULLS),
+    "score_posts": (C.q_score_posts, S.SCORED_RUN),
+    "watchlist_monitor": (C.q_watchlist_monitor, S.SCORED_RUN),
 }
 
 

@@ -447,3 +447,33 @@ SELECT ticker, post_date, count(DISTINCT id) AS posts, CAST(sum(ups) AS BIGINT)
        CAST(sum(CAST(round(compound * 10000.0) AS BIGINT)) AS DOUBLE) / (10000.0 * count(compound)) AS compound
 FROM hist GROUP BY 1, 2
 """
+
+# The latest daily run's staged rows with cleaned text normalised and the raw title scored.
+SCORED_RUN = f"""
+WITH staged AS ({STAGED_ROWS}),
+f AS (
+  SELECT post_id, stock, 'title' AS field, regexp_extract_all(title_cleaned, '[\\p{{L}}\\p{{N}}]+') AS toks FROM staged
+  UNION ALL
+  SELECT post_id, stock, 'text' AS field, regexp_extract_all(text_cleaned, '[\\p{{L}}\\p{{N}}]+') AS toks FROM staged),
+t AS (SELECT post_id, stock, field, pos, toks[pos] AS token
+      FROM (SELECT *, unnest(range(1, len(toks) + 1)) AS pos FROM f WHERE len(toks) > 0)),
+lem AS (SELECT lower(token) AS token, min(lemma) AS lemma FROM lemmas GROUP BY 1),
+terms AS (
+  SELECT t.post_id, t.stock, t.field, t.pos,
+         CASE WHEN lem.lemma IS NOT NULL AND lem.lemma <> t.token AND lem.lemma <> '-PRON-' THEN lem.lemma
+              ELSE lower(t.token) END AS term
+  FROM t LEFT JOIN lem ON lem.token = lower(t.token)
+  WHERE regexp_full_match(t.token, '\\p{{L}}+')
+    AND lower(t.token) NOT IN (SELECT lower(word) FROM word_lists WHERE list = 'stop' AND word IS NOT NULL)),
+joined AS (SELECT post_id, stock, field, string_agg(term, ' ' ORDER BY pos) AS cleaned FROM terms GROUP BY 1, 2, 3),
+scores AS ({TITLE_SCORES})
+SELECT s.post_id, s.created_utc, s.title, s.text, s.upvote, s.downvote, s.comments, s.subreddit, s.permalink,
+       s.author_name, s.stock, s.saved_dt_utc,
+       CASE WHEN s.title_cleaned IS NULL THEN NULL ELSE coalesce(jt.cleaned, '') END AS title_cleaned,
+       CASE WHEN s.text_cleaned IS NULL THEN NULL ELSE coalesce(jb.cleaned, '') END AS text_cleaned,
+       sc.neg, sc.neut, sc.pos, sc.compound
+FROM staged s
+LEFT JOIN joined jt ON jt.post_id = s.post_id AND jt.stock = s.stock AND jt.field = 'title'
+LEFT JOIN joined jb ON jb.post_id = s.post_id AND jb.stock = s.stock AND jb.field = 'text'
+LEFT JOIN scores sc ON sc.title = s.title
+"""
