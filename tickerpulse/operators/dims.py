@@ -7,6 +7,8 @@ and falls back to a shuffle join above ``max_rows``.
 
 from __future__ import annotations
 
+import weakref
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,9 +26,25 @@ def small_side(df: DataFrame, bound: int | None = None, max_rows: int = BROADCAS
     return F.broadcast(df) if n <= max_rows else df
 
 
+_COUNTS: "weakref.WeakKeyDictionary[DataFrame, int]" = weakref.WeakKeyDictionary()
+
+
+def _count(df: DataFrame) -> int:
+    """Row count of a DataFrame, remembered for that DataFrame object.
+
+    Used only for broadcast decisions on fixed-size tables, so a count taken earlier in
+    the same job is good enough.
+    """
+    n = _COUNTS.get(df)
+    if n is None:
+        n = df.count()
+        _COUNTS[df] = n
+    return n
+
+
 def row_bound(*dfs: DataFrame) -> int:
     """Sum of row counts of source tables (cheap for Parquet scans: footers only)."""
-    return sum(d.count() for d in dfs)
+    return sum(_count(d) for d in dfs)
 
 
 def watchlist_tickers(watchlist: DataFrame) -> DataFrame:

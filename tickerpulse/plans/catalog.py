@@ -39,9 +39,14 @@ class Tables:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root
+        self._read: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.root, name)
+        if name.startswith("_"):
+            raise AttributeError(name)
+        if name not in self._read:
+            self._read[name] = read_table(self.spark, self.root, name)
+        return self._read[name]
 
 
 # ---- posts: selection and staging --------------------------------------------------
