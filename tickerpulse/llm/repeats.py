@@ -150,7 +150,8 @@ def _compare(what: Windows):
             np.minimum.at(least, kind, ids)
             hit = least[kind] < ids
         else:
-            hit = np.bincount(kind, weights=f["n"].to_numpy()[owner])[kind] > 1
+            n = f["n"].to_numpy()[owner]
+            hit = (np.bincount(kind, weights=n)[kind] > 1) & (n == 1)
         who, a, b = _as_runs(owner[hit], offset[hit])
         runs = pd.Series([{"a": int(x), "b": int(y)} for x, y in zip(a, b)], dtype=object).groupby(who).agg(list)
         out = f.loc[runs.index, ["anchor", "content"]]
@@ -194,8 +195,9 @@ def repeated_spans(docs: DataFrame, what: Windows) -> DataFrame:
            .mapInPandas(_compare(what), RUNS))
     windows = contexts.where(F.col("kinds") > GROUP).mapInArrow(_list_windows(what), WINDOW)
     counts = windows.groupBy("anchor", "window").agg(F.sum("n").alias("places"), F.min("doc_id").alias("least"))
-    repeated = F.col("least") < F.col("doc_id") if what.earlier else F.col("places") > 1
-    many = (windows.join(counts.where("places > 1"), ["anchor", "window"]).where(repeated)
+    # Phrases that occur several times are repeats as a whole, unless only earlier documents count.
+    repeated, open_ = (F.expr("least < doc_id"), F.lit(True)) if what.earlier else (F.lit(True), F.col("n") == 1)
+    many = (windows.where(open_).join(counts.where("places > 1"), ["anchor", "window"]).where(repeated)
             .groupBy("anchor", "content")
             .agg(F.collect_list(F.struct(F.col("at").alias("a"), (F.col("at") + 1).alias("b"))).alias("runs")))
 
