@@ -132,7 +132,7 @@ def _as_runs(owner: np.ndarray, offset: np.ndarray) -> tuple[np.ndarray, np.ndar
     new = np.ones(len(owner), dtype=bool)
     new[1:] = (owner[1:] != owner[:-1]) | (offset[1:] != offset[:-1] + 1)
     first = np.flatnonzero(new)
-    last = np.append(first[1:], len(owner)) - 1
+    last = np.append(first[1:], len(owner))[:len(first)] - 1
     return owner[first], offset[first], offset[last] + 1
 
 
@@ -152,6 +152,8 @@ def _compare(what: Windows):
         else:
             n = f["n"].to_numpy()[owner]
             hit = (np.bincount(kind, weights=n)[kind] > 1) & (n == 1)
+        if not hit.any():
+            return pd.DataFrame({"anchor": [], "content": [], "runs": []})
         who, a, b = _as_runs(owner[hit], offset[hit])
         runs = pd.Series([{"a": int(x), "b": int(y)} for x, y in zip(a, b)], dtype=object).groupby(who).agg(list)
         out = f.loc[runs.index, ["anchor", "content"]]
