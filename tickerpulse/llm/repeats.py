@@ -139,9 +139,11 @@ def _as_runs(owner: np.ndarray, offset: np.ndarray) -> tuple[np.ndarray, np.ndar
 def _compare(what: Windows):
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in whole_keys(frames, "anchor", 10_000):
-            yield solve(frame)
+            found = solve(frame)
+            if found is not None:
+                yield found
 
-    def solve(f: pd.DataFrame) -> pd.DataFrame:
+    def solve(f: pd.DataFrame) -> pd.DataFrame | None:
         hashes, owner, offset = what.expand(f["symbols"].tolist())
         _, kind = np.unique(hashes, return_inverse=True)
         if what.earlier:
@@ -153,7 +155,7 @@ def _compare(what: Windows):
             n = f["n"].to_numpy()[owner]
             hit = (np.bincount(kind, weights=n)[kind] > 1) & (n == 1)
         if not hit.any():
-            return pd.DataFrame({"anchor": [], "content": [], "runs": []})
+            return None
         who, a, b = _as_runs(owner[hit], offset[hit])
         runs = pd.Series([{"a": int(x), "b": int(y)} for x, y in zip(a, b)], dtype=object).groupby(who).agg(list)
         out = f.loc[runs.index, ["anchor", "content"]]
