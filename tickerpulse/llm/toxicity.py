@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerpulse.llm import sequences
-from tickerpulse.llm.tables import row_key
+from tickerpulse.llm.tables import row_key, slices
 from tickerpulse.operators.dims import small_side
 from tickerpulse.sources.tables import read_table
 
@@ -95,7 +95,7 @@ def train(texts: DataFrame) -> tuple[np.ndarray, float]:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((2, (1 << BITS) + 1), dtype=np.int64)
-        for batch in batches:
+        for batch in slices(batches):
             index, sizes = features(batch.column("text").to_pylist())
             labels = batch.column("toxic").to_numpy()
             for kind in (0, 1):
@@ -118,7 +118,7 @@ def train(texts: DataFrame) -> tuple[np.ndarray, float]:
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         told = np.unpackbits(telling).astype(bool)
-        for batch in batches:
+        for batch in slices(batches):
             index, sizes = features(batch.column("text").to_pylist())
             ends = np.cumsum(sizes)
             own = [part[told[part]] for part in (index[a:b] for a, b in zip(ends - sizes, ends))]
@@ -147,7 +147,7 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.zeros(1 << BITS)
         table[some] = values
-        for batch in batches:
+        for batch in slices(batches):
             index, sizes = features(batch.column("text").to_pylist())
             odds = np.bincount(np.repeat(np.arange(len(sizes)), sizes), table[index], len(sizes)) + bias
             scores = 1 / (1 + np.exp(-np.clip(odds, -500, 500)))
