@@ -17,12 +17,16 @@ PARSED_COLUMNS = ["payload_id", "fetched_utc", *names(PRICES)]
 UPSERT_COLUMNS = [*names(PRICES), "fetched_utc", "payload_id"]
 
 
+#: Decimal text, with an exponent or without; not the other spellings that casts accept, such as ``NaN``.
+NUMBER_TEXT = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
+
+
 def parse_number(text: Column) -> Column:
     """Decimal text to a double; text that is not a number fails the job.
 
     The failure is explicit, so it holds even where ANSI casts are disabled.
     """
-    value = F.trim(text).try_cast("double")
+    value = F.when(text.rlike(NUMBER_TEXT), F.trim(text).try_cast("double"))
     return (F.when(text.isNull() | value.isNotNull(), value)
             .otherwise(F.raise_error(F.concat(F.lit("not a number: "), text))).cast("double"))
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tickerpulse.functions import times
 from tickerpulse.operators.dims import watchlist_tickers
+from tickerpulse.operators.prices import NUMBER_TEXT
 
 log = logging.getLogger(__name__)
 
@@ -68,7 +69,8 @@ def duplicate_pull_report(posts: DataFrame) -> DataFrame:
     reduced to SHA-256 digests of its content before any shuffle, so only narrow rows
     move.
     """
-    row_digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in posts.columns]), {"ignoreNullFields": "false"}), 256)
+    row_digest = F.sha2(F.to_json(F.struct(*[
+        F.unix_micros(c).alias(c) if c == "retrieved_utc" else F.col(c) for c in posts.columns]), {"ignoreNullFields": "false"}), 256)
     fingerprint = F.sha2(F.to_json(F.struct("title", "selftext", "author", "stickied"),
                                    {"ignoreNullFields": "false"}), 256)
     narrow = posts.select("id", "retrieved_utc", "ups", row_digest.alias("_row"), fingerprint.alias("_fp"))
@@ -127,10 +129,9 @@ def bar_failure_reason() -> Column:
     weekend = F.dayofweek(d).isin(1, 7)
     num = {c: F.trim(F.col(c)).try_cast("double") for c in
            ("open", "high", "low", "close", "adjusted_close", "volume", "dividend_amount", "split_coefficient")}
-    numeric_text = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
     bad_number = F.lit(False)
     for c in num:
-        bad_number = bad_number | ~F.col(c).rlike(numeric_text) | num[c].isNull()
+        bad_number = bad_number | ~F.col(c).rlike(NUMBER_TEXT) | num[c].isNull()
     non_pos = F.lit(False)
     for c in ("open", "high", "low", "close", "adjusted_close"):
         non_pos = non_pos | (num[c] <= 0)

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def approx_distinct_daily(mentions_by_post: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """HyperLogLog++ estimate of distinct posts per (ticker, post_date).
+def approx_distinct_daily(mentions_by_post: DataFrame, log_size: int = 12) -> DataFrame:
+    """HyperLogLog estimate of distinct posts per (ticker, post_date).
 
-    ``rsd`` is the relative standard deviation of the sketch; 0.02 keeps each estimate
-    within 10% with overwhelming probability while the sketch stays a few KB.
+    The sketch has ``2 ** log_size`` registers: few posts are counted exactly, and many
+    within 10% with overwhelming probability, in a few KB.
     """
     return (mentions_by_post.groupBy("ticker", "post_date")
-            .agg(F.approx_count_distinct("id", rsd).cast("double").alias("est_posts")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("id", log_size)).cast("double").alias("est_posts")))
 
 
 def compound_quantiles(history: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -118,11 +118,11 @@ def run_backfill(wh: Warehouse, posts: DataFrame, watchlist: DataFrame, lexicon:
 def refresh_daily_sentiment(wh: Warehouse, history: DataFrame, dedupe: bool = False) -> DataFrame:
     """Rebuild the daily sentiment table from the history and swap it in whole.
 
-    Columns are written in table order and rows sorted by ticker, then date.
+    Columns are in table order; the returned rows are sorted by ticker, then date.
     """
     daily = R.daily_sentiment(history, dedupe).select(*names(DAILY_SENTIMENT))
     wh.tables.replace("daily_sentiment", R.ordered(daily))
-    return wh.tables.read("daily_sentiment")
+    return R.ordered(wh.tables.read("daily_sentiment"))
 
 
 def refresh_prices(wh: Warehouse, bars: DataFrame, watchlist: DataFrame, on_failure: str = "log") -> DataFrame:

@@ -6,14 +6,12 @@ temporary folder; a cluster session without it is an error, since a machine-loca
 folder would not survive the loss of an executor.
 
 Replacing a table never rewrites the folder readers are using: each version is
-written to a new folder and the catalog table is then pointed at it with one
-metadata operation, so readers see the old table or the new one, never an empty or
-partial one.
+written to a new folder, and counts from the moment its write completes, so readers
+see the old table or the new one, never an empty or partial one.
 """
 
 from __future__ import annotations
 
-import hashlib
 import logging
 import tempfile
 import time
@@ -93,40 +91,36 @@ def empty_like(df: DataFrame) -> DataFrame:
 class TableStore:
     """Named Parquet tables under a base folder, replaced by version switch.
 
-    ``replace(name, df)`` writes ``base/name/v=<version>`` and then points the catalog
-    table for ``name`` at it (``CREATE TABLE`` the first time, ``ALTER TABLE ... SET
-    LOCATION`` after). Catalog names carry a short digest of the base folder, so two
-    stores never share a table. ``read(name)`` reads the current version.
+    ``replace(name, df)`` writes a new folder ``base/name/v=<number>-<suffix>``. The current version is
+    the highest number whose write has completed, which the folder itself shows (``_SUCCESS``), so a later
+    session or another process finds the same tables. ``read(name)`` reads the current version.
     """
 
     def __init__(self, spark: SparkSession, base: str):
         self.spark, self.base = spark, base.rstrip("/")
-        self._tag = hashlib.sha1(self.base.encode()).hexdigest()[:12]
 
-    def catalog_name(self, name: str) -> str:
-        """The catalog table that holds table ``name`` of this store."""
-        return f"{name}_{self._tag}"
+    def _current(self, name: str) -> str | None:
+        """The folder of the current version, or None."""
+        done = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.base}/{name}/v=*/_SUCCESS")
+        found = done.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()).globStatus(done)
+        return max((f.getPath().getParent().toString() for f in found or ()), default=None)
 
     def exists(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(self.catalog_name(name))
+        return self._current(name) is not None
 
     def replace(self, name: str, df: DataFrame, observation=None) -> str:
-        """Write a new version of table ``name`` and switch readers to it.
+        """Write a new version of table ``name``, which readers see once it is complete.
 
         With an ``observation`` (``pyspark.sql.Observation``) the row count is collected
         during the write itself, as ``n_rows``, so a check needs no second scan.
         """
-        version = f"{self.base}/{name}/v={time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
+        current = self._current(name)
+        number = 1 + int(current.rpartition("v=")[2].partition("-")[0]) if current else 0
+        version = f"{self.base}/{name}/v={number:010d}-{uuid.uuid4().hex[:8]}"
         if observation is not None:
             from pyspark.sql import functions as F
             df = df.observe(observation, F.count(F.lit(1)).alias("n_rows"))
         df.write.mode("errorifexists").parquet(version)
-        table = f"`{self.catalog_name(name)}`"
-        if self.exists(name):
-            self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{version}'")
-            self.spark.sql(f"REFRESH TABLE {table}")
-        else:
-            self.spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{version}'")
         log.info("table %s now reads %s", name, version)
         return version
 
@@ -136,4 +130,7 @@ class TableStore:
 
     def read(self, name: str) -> DataFrame:
         """The current version of table ``name``."""
-        return self.spark.table(f"`{self.catalog_name(name)}`")
+        current = self._current(name)
+        if current is None:
+            raise LookupError(f"no table {name} under {self.base}")
+        return self.spark.read.parquet(current)
