@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from itertools import chain
 
 import numpy as np
 from pyspark import Broadcast
@@ -28,6 +27,32 @@ def tokenizer_json(path: str | None = None) -> str:
         return f.read()
 
 
+class Words(dict):
+    """The ids of words, each with one space before it; a new word is encoded when it is first asked for."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.split, self.model = tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.model
+        self.units: dict[str, bytes] = {}
+
+    def __missing__(self, word: str) -> bytes:
+        body = word[:-1] if word[-1] in ",." else word
+        if body.isalpha():
+            ids = self._merge((" " + body).encode().decode("latin-1").translate(BYTE_SIGNS))
+            if body is not word:
+                ids += self._merge(word[-1])
+        else:
+            ids = b"".join([self._merge(unit) for unit, _ in self.split(" " + word)])
+        self[word] = ids
+        return ids
+
+    def _merge(self, unit: str) -> bytes:
+        """The ids of what the tokenizer never splits before merging, in its signs for bytes."""
+        found = self.units.get(unit)
+        if found is None:
+            found = self.units[unit] = array("I", [t.id for t in self.model.tokenize(unit)]).tobytes()
+        return found
+
+
 class Encoder:
     """Encodes whole texts, each different word once.
 
@@ -39,58 +64,22 @@ class Encoder:
     def __init__(self, json: str):
         self.tokenizer = Tokenizer.from_str(json)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.words: dict[str, bytes] = {}
-        self.units: dict[str, bytes] = {}
-
-    def _learn(self, words: list[str]) -> None:
-        """Remember the ids of words, each with one space before it."""
-        if len(self.words) + len(words) > REMEMBERED:
-            self.words.clear()
-            self.units.clear()
-        odd = []
-        for word in words:
-            body = word[:-1] if word[-1] in ",." else word
-            if body.isalpha():
-                ids = self._unit(" " + body)
-                self.words[word] = ids if body is word else ids + self._unit(word[-1])
-            else:
-                odd.append(word)
-        if odd:
-            split, end = iter(self.tokenizer.pre_tokenizer.pre_tokenize_str(" " + " ".join(odd))), 0
-            for word in odd:
-                end += len(word) + 1
-                at, ids = 0, b""
-                while at < end:
-                    unit, (_, at) = next(split)
-                    ids += self._merge(unit)
-                self.words[word] = ids
-
-    def _unit(self, text: str) -> bytes:
-        return self._merge(text.encode().decode("latin-1").translate(BYTE_SIGNS))
-
-    def _merge(self, unit: str) -> bytes:
-        """The ids of what the tokenizer never splits before merging, in its signs for bytes."""
-        found = self.units.get(unit)
-        if found is None:
-            found = self.units[unit] = array("I", [t.id for t in self.tokenizer.model.tokenize(unit)]).tobytes()
-        return found
+        self.words = Words(self.tokenizer)
 
     def _plain(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """The ids of each text as unsigned 32-bit integers; null is an empty text."""
-        split = [None if _LOOSE_SPACE.search(t) or any(s in t for s in self.special) else t.split(" ")
-                 for t in (t or "" for t in texts)]
-        heads = [s and s.pop(0) for s in split]
-        words = set(chain.from_iterable(s for s in split if s))
-        if new := [w for w in words if w not in self.words]:
-            self._learn(new)
-            if len(self.words) < len(words):
-                self._learn([w for w in words if w not in self.words])
-        return [np.frombuffer(self._plain(t or "") if s is None else
-                              self._plain(h) + b"".join(map(self.words.__getitem__, s)), dtype=np.uint32)
-                for t, h, s in zip(texts, heads, split)]
+        return [np.frombuffer(self._encode(t or ""), dtype=np.uint32) for t in texts]
+
+    def _encode(self, text: str) -> bytes:
+        if _LOOSE_SPACE.search(text) or any(s in text for s in self.special):
+            return self._plain(text)
+        if len(self.words) > REMEMBERED:
+            self.words = Words(self.tokenizer)
+        head, *words = text.split(" ")
+        return self._plain(head) + b"".join(map(self.words.__getitem__, words))
 
 
 def shared_encoder(spark: SparkSession, json: str) -> Broadcast:
