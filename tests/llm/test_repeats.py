@@ -33,9 +33,10 @@ def frame(spark, rows):
     return spark.createDataFrame([(d, t, "kept", "replaced") for d, t in rows], SCHEMA)
 
 
-@pytest.mark.parametrize("group", [1, 100])
-def test_copied_passages_equal_a_plain_search(spark, monkeypatch, group):
+@pytest.mark.parametrize(("group", "shares"), [(1, 1_000), (100, 1), (100, 150)])
+def test_copied_passages_equal_a_plain_search(spark, monkeypatch, group, shares):
     monkeypatch.setattr(repeats, "GROUP", group)
+    monkeypatch.setattr(repeats, "SHARES", shares)
     rows, length = corpus(1), 12
     words = {d: re.findall(r"[^\x20\x09-\x0D]+", t or "") for d, t in rows}
     first: dict[tuple, int] = {}
@@ -57,9 +58,10 @@ def test_copied_passages_equal_a_plain_search(spark, monkeypatch, group):
             assert got[d]["text"] == t
 
 
-@pytest.mark.parametrize("group", [1, 100])
-def test_long_matches_equal_a_plain_search(spark, monkeypatch, group):
+@pytest.mark.parametrize(("group", "shares"), [(1, 1_000), (100, 1), (100, 150)])
+def test_long_matches_equal_a_plain_search(spark, monkeypatch, group, shares):
     monkeypatch.setattr(repeats, "GROUP", group)
+    monkeypatch.setattr(repeats, "SHARES", shares)
     rows, length = corpus(2), 70
     data = {d: (t or "").encode() for d, t in rows}
     count = Counter(b[i:i + length] for b in data.values() for i in range(len(b) - length + 1))

@@ -31,6 +31,9 @@ from tickerpulse.llm.tables import whole_keys, written
 
 #: Different phrases around one anchor that a single task compares.
 GROUP = 100
+#: A phrase that makes up more than one in ``SHARES`` of all phrases is joined by broadcast. There are fewer than
+#: ``SHARES`` of those, however large the corpus.
+SHARES = 1_000
 
 PHRASE = "key long, doc_id long, start int, size int, anchor long, content long"
 CONTEXT = "anchor long, content long, doc_id long, n long, kinds long, symbols binary"
@@ -205,13 +208,18 @@ def repeated_spans(docs: DataFrame, what: Windows) -> DataFrame:
             .groupBy("anchor", "content")
             .agg(F.collect_list(F.struct(F.col("at").alias("a"), (F.col("at") + 1).alias("b"))).alias("runs")))
 
-    parts = (shared.select("anchor", "content", "n", F.col("doc_id").alias("least"))
-             .join(few.unionByName(many), ["anchor", "content"], "left").where("n > 1 or runs is not null"))
+    parts = written(shared.select("anchor", "content", "n", F.col("doc_id").alias("least"))
+                    .join(few.unionByName(many), ["anchor", "content"], "left").where("n > 1 or runs is not null"),
+                    "repeated-phrases")
+    common = F.col("n") > found.count() / SHARES
+    often, phrase = F.broadcast(parts.where(common)), ["anchor", "content"]
+    places = found.join(often, phrase).unionByName(
+        found.join(often.select(*phrase), phrase, "left_anti").join(parts.where(~common), phrase))
     whole = F.col("doc_id") > F.col("least") if what.earlier else F.col("n") > 1
     start, tail = F.col("start"), what.length - 1
     spans = F.when(whole, F.array(F.struct(start.alias("a"), (start + F.col("size") + tail).alias("b")))).otherwise(
         F.transform("runs", lambda r: F.struct((start + r["a"]).alias("a"), (start + r["b"] + tail).alias("b"))))
-    return (found.join(parts, ["anchor", "content"]).select("key", spans.alias("spans")).where("spans is not null")
+    return (places.select("key", spans.alias("spans")).where("spans is not null")
             .groupBy("key").agg(F.flatten(F.collect_list("spans")).alias("spans")))
 
 
