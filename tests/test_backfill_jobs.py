@@ -88,3 +88,25 @@ def test_monitor_job_with_empty_watchlist_logs_and_goes_on(spark):
                                   word_lists_df(spark))
     assert out.count() == 0 and out.columns[:2] == ["post_id", "created_utc"]
     assert wh.tables.read("staging").count() == 0
+
+
+def test_backfill_empties_a_day_that_has_no_rows_any_more(spark):
+    first = post("a", 1_600_000_000, "ZAPP good", retrieved=ts(2020, 9, 14, 0, 5))
+    pinned = post("a", 1_600_000_000, "ZAPP good", stickied=True, retrieved=ts(2020, 9, 14, 0, 7))
+    rest = (watchlist_df(spark, ["ZAPP"]), lexicon_df(spark), lemmas_df(spark), word_lists_df(spark))
+    wh = J.Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
+    assert J.run_backfill(wh, posts_df(spark, [first]), *rest).count() == 1
+    assert J.run_backfill(wh, posts_df(spark, [first, pinned]), *rest).count() == 0
+
+
+def test_runs_in_one_warehouse_return_their_own_rows(spark):
+    rows = [post("a", 1_600_000_000, "ZAPP good", retrieved=ts(2020, 9, 14, 0, 5)),
+            post("b", 1_600_000_100, "QUIX bad", retrieved=ts(2020, 9, 14, 0, 5)),
+            post("b", 1_600_000_100, "QUIX bad", retrieved=ts(2020, 9, 14, 0, 5))]
+    wh = J.Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
+    for ticker, found in (("ZAPP", "a"), ("QUIX", "b")):
+        out = J.run_ticker_sentiment(wh, posts_df(spark, rows), lexicon_df(spark), lemmas_df(spark),
+                                     word_lists_df(spark), ticker, 5)
+        assert [r["post_id"] for r in out.collect()] == [found]
+    daily = J.refresh_daily_sentiment(wh, wh.read_history()).collect()
+    assert [(r["ticker"], r["posts"]) for r in daily] == [("QUIX", 1), ("ZAPP", 1)]

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
-from tickerpulse.plans import catalog
+from tickerpulse.plans import catalog, ondemand
+from tickerpulse.sources.tables import read_table
 
 
 def _plan(df) -> str:
@@ -31,8 +34,25 @@ def test_per_ticker_limit_runs_before_the_shuffle(spark, sf_small):
 
 def test_scan_prunes_columns_and_pushes_time_filter(spark, sf_small):
     from tickerpulse.operators import posts as P
-    from tickerpulse.sources.tables import read_table
     df = P.within_time_range(read_table(spark, sf_small, "posts"), "week", "2022-06-01T00:00:00").select("id")
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(created_utc), GreaterThan(created_utc" in plan
     assert "ReadSchema: struct<id:string,created_utc:double>" in plan
+
+
+def test_search_ranks_without_shuffling_text(spark, sf_small):
+    posts = read_table(spark, sf_small, "posts")
+    request = ondemand.request_frame(spark, "ZAPP", 50, posts=posts)
+    plan = ondemand.search_winners(posts, request, ["ZAPP"])._jdf.queryExecution().explainString(
+        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+    assert shuffled and not any(re.search(r"\b(title|selftext)#", row) for row in shuffled)
+
+
+def test_monitor_shuffles_text_of_winners_only(spark, sf_small):
+    plan = catalog.q_staged_posts(spark, sf_small)._jdf.queryExecution().explainString(
+        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+    # Dropping copies of the winners, which carry their ticker, moves text as first values.
+    assert len(shuffled) > 2 and not any(re.search(r"\b(title|selftext)#", row) for row in shuffled)
+    assert all("stock#" in row for row in shuffled if "first#" in row)

@@ -8,6 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from tests.helpers import lemmas_df, lexicon_df, post, posts_df, ts, watchlist_df, word_lists_df
 from tickerpulse.functions import times
 from tickerpulse.operators import prices as PR
 from tickerpulse.operators import rollup as R
@@ -18,6 +19,7 @@ from tickerpulse.streaming.common import file_stream, run_to_end
 from tickerpulse.streaming.mentions import MentionCountsStream
 from tickerpulse.streaming.monitor import MonitorStream, landing_date, monitor_days
 from tickerpulse.streaming.prices import PriceMergeStream
+from tickerpulse.streaming.requests import RequestStream
 from tickerpulse.streaming.rollup import DailySentimentStream, history_stream
 
 
@@ -109,3 +111,24 @@ def test_price_stream_is_order_and_replay_invariant(spark, sf_small):
     job = PriceMergeStream(spark, os.path.join(base, "merge"))
     run_to_end(job.start(file_stream(spark, landing, PRICE_BARS, max_files=2)))
     assert _rows(job.read()) == _rows(PR.upsert_prices(PR.parse_bars(bars)))
+
+
+def test_a_post_pinned_in_a_later_batch_of_its_day_goes(spark):
+    job = MonitorStream(spark, tempfile.mkdtemp(prefix="monitor-"), watchlist_df(spark, ["ZAPP"]), lexicon_df(spark),
+                        lemmas_df(spark), word_lists_df(spark))
+    job.handle(posts_df(spark, [post("a", 1_600_000_000, "ZAPP good", retrieved=ts(2020, 9, 14, 0, 5))]), 0)
+    assert job.read_history().count() == 1
+    job.handle(posts_df(spark, [post("a", 1_600_000_000, "ZAPP good", stickied=True,
+                                     retrieved=ts(2020, 9, 14, 0, 7))]), 1)
+    assert job.read_history().count() == 0
+
+
+def test_requests_find_posts_that_landed_after_the_stream_was_made(spark):
+    landed = [post("a", 1_600_000_000, "ZAPP good", retrieved=ts(2020, 9, 14, 0, 5))]
+    job = RequestStream(spark, tempfile.mkdtemp(prefix="requests-"), lambda: posts_df(spark, landed),
+                        lexicon_df(spark), lemmas_df(spark), word_lists_df(spark))
+    landed.append(post("b", 1_600_000_100, "ZAPP bad", retrieved=ts(2020, 9, 14, 0, 5)))
+    # A trigger made up for the test.
+    trigger = ("run1", ts(2020, 9, 15), '{"ticker": "ZAPP", "limit": 5}')
+    job.handle(spark.createDataFrame([trigger], "run_id string, requested_utc timestamp, conf string"), 0)
+    assert sorted(r["post_id"] for r in job.read_history().collect()) == ["a", "b"]

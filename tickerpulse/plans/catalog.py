@@ -260,10 +260,13 @@ def q_approx_top_terms(spark, root):
 
 # ---- monitor, history and rollups -----------------------------------------------------
 
-def q_watchlist_monitor(spark, root, as_of=None):
-    """The latest daily monitor run, written to staging and history; its history rows."""
+def q_watchlist_monitor(spark, root, as_of=None, warehouse: str | None = None):
+    """The latest daily monitor run, written to staging and history; its history rows.
+
+    ``warehouse`` is the folder of the job tables (default: a new one).
+    """
     t = Tables(spark, root)
-    wh = J.Warehouse(spark, workspace(spark, "watchlist_monitor"))
+    wh = J.Warehouse(spark, warehouse or workspace(spark, "watchlist_monitor"))
     return J.run_watchlist_monitor(wh, t.posts, t.watchlist, t.lexicon, t.lemmas, t.word_lists, as_of)
 
 
@@ -353,10 +356,14 @@ def q_approx_distinct_posts_daily(spark, root):
 # ---- on-demand runs -------------------------------------------------------------------
 
 def q_ticker_sentiment_run(spark, root, ticker: str = DEFAULT_TICKER, limit: int = DEFAULT_LIMIT,
-                           sort_method: str = "new", time_range: str = "all", as_of=None):
-    """One on-demand run for a ticker, written to staging and history; its history rows."""
+                           sort_method: str = "new", time_range: str = "all", as_of=None,
+                           warehouse: str | None = None):
+    """One on-demand run for a ticker, written to staging and history; its history rows.
+
+    ``warehouse`` is the folder of the job tables (default: a new one).
+    """
     t = Tables(spark, root)
-    wh = J.Warehouse(spark, workspace(spark, "ticker_sentiment_run"))
+    wh = J.Warehouse(spark, warehouse or workspace(spark, "ticker_sentiment_run"))
     return J.run_ticker_sentiment(wh, t.posts, t.lexicon, t.lemmas, t.word_lists, ticker, limit,
                                   sort_method, time_range, as_of)
 
@@ -548,6 +555,7 @@ def q_request_stream(spark, root):
     from tickerpulse.streaming.common import run_to_end
     from tickerpulse.streaming.requests import RequestStream
     t = Tables(spark, root)
-    job = RequestStream(spark, workspace(spark, "request_stream"), t.posts, t.lexicon, t.lemmas, t.word_lists)
+    job = RequestStream(spark, workspace(spark, "request_stream"), lambda: read_table(spark, root, "posts"),
+                        t.lexicon, t.lemmas, t.word_lists)
     run_to_end(job.start(_table_stream(spark, root, "run_requests", RUN_REQUESTS)))
     return job.read_history()

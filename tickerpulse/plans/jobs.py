@@ -8,7 +8,7 @@ A :class:`Warehouse` names where each table lives under one base folder:
 - ``daily_sentiment`` and ``prices`` (catalog tables, replaced by version switch),
 - ``quarantine/<name>`` (rows a check rejected, with their reason).
 
-Every job returns the DataFrame of what it wrote, read back from storage.
+Every job returns the DataFrame of what it wrote, from storage.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tickerpulse.functions import times
 from tickerpulse.operators import posts as P
 from tickerpulse.operators import prices as PR
 from tickerpulse.operators import quality as Q
@@ -50,7 +51,8 @@ class Warehouse:
 
     def read_history(self) -> DataFrame:
         """The scored history without its partition column."""
-        return self.spark.read.schema(HISTORY).parquet(self.history_path).drop(LOAD_DATE).select(*names(SCORED))
+        return (self.spark.read.schema(HISTORY).parquet(self.history_path).where("saved_dt_utc is not null")
+                .select(*names(SCORED)))
 
     def read_quarantine(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.quarantine_path(name))
@@ -60,15 +62,17 @@ def _with_load_date(scored: DataFrame) -> DataFrame:
     return scored.withColumn(LOAD_DATE, F.to_date("saved_dt_utc"))
 
 
-def append_history(wh: Warehouse, scored: DataFrame, replace_days: bool = False) -> None:
+def append_history(wh: Warehouse, scored: DataFrame, replace_days: bool = False,
+                   days: DataFrame | None = None) -> None:
     """Add scored rows to the history, partitioned by load date.
 
     With ``replace_days`` the load dates present in ``scored`` are replaced instead, so
-    re-running a day does not add its rows twice.
+    re-running a day does not add its rows twice. ``days`` (``load_date``) lists the days
+    ``scored`` covers; those without rows are emptied.
     """
     rows = _with_load_date(scored.select(*names(SCORED)))
     if replace_days:
-        store.write_partitions(rows, wh.history_path, [LOAD_DATE])
+        store.write_partitions(rows, wh.history_path, [LOAD_DATE], days)
     else:
         store.write(rows, wh.history_path, "append", [LOAD_DATE])
 
@@ -77,13 +81,15 @@ def stage_and_score(wh: Warehouse, staged: DataFrame, lexicon: DataFrame, lemmas
                     word_lists: DataFrame, on_failure: str = "log", replace_days: bool = False) -> DataFrame:
     """Replace the staging table, check it, score it from storage and append to history.
 
+    Returns this run's scored rows.
+
     The non-empty check reads the row count observed while staging was written.
     """
     seen = Observation("staging")
     wh.tables.replace("staging", staged.select(*names(STAGED)), seen)
     staging = wh.tables.read("staging")
     Q.report_shape(wh.spark, seen.get["n_rows"], len(staging.columns), "staging", on_failure)
-    scored = M.score_staged(staging, lexicon, lemmas, word_lists)
+    scored = store.materialize(M.score_staged(staging, lexicon, lemmas, word_lists))
     append_history(wh, scored, replace_days)
     return scored
 
@@ -95,8 +101,7 @@ def run_ticker_sentiment(wh: Warehouse, posts: DataFrame, lexicon: DataFrame, le
     req = OD.request_frame(wh.spark, ticker, limit, sort_method, time_range, as_of, posts)
     results = OD.search_requests(posts, req, [ticker])
     staged = M.staged_rows(P.drop_stickied(results), F.col("as_of_us"))
-    stage_and_score(wh, staged, lexicon, lemmas, word_lists)
-    return wh.read_history()
+    return stage_and_score(wh, staged, lexicon, lemmas, word_lists)
 
 
 def run_watchlist_monitor(wh: Warehouse, posts: DataFrame, watchlist: DataFrame, lexicon: DataFrame,
@@ -104,14 +109,15 @@ def run_watchlist_monitor(wh: Warehouse, posts: DataFrame, watchlist: DataFrame,
     """The daily monitor job: empty staging, stage the run, check, score, append."""
     staged = M.staged_posts(posts, watchlist, as_of, limit).select(*names(STAGED))
     wh.tables.truncate("staging", staged)
-    stage_and_score(wh, staged, lexicon, lemmas, word_lists)
-    return wh.read_history()
+    return stage_and_score(wh, staged, lexicon, lemmas, word_lists)
 
 
 def run_backfill(wh: Warehouse, posts: DataFrame, watchlist: DataFrame, lexicon: DataFrame,
                  lemmas: DataFrame, word_lists: DataFrame, limit: int = 100) -> DataFrame:
     """Write the replayed history, replacing the partitions of the days it covers."""
-    append_history(wh, M.monitor_backfill(posts, watchlist, lexicon, lemmas, word_lists, limit), replace_days=True)
+    landed = F.to_date(times.instant_to_utc_ntz(F.col("retrieved_utc")))
+    days = posts.select(F.date_add(landed, 1).alias(LOAD_DATE)).where(F.col(LOAD_DATE).isNotNull())
+    append_history(wh, M.monitor_backfill(posts, watchlist, lexicon, lemmas, word_lists, limit), True, days)
     return wh.read_history()
 
 

@@ -78,14 +78,16 @@ def select_newest(posts: DataFrame, watchlist: DataFrame, as_of, limit: int = 10
     (``created_utc`` descending, then id), among each post's latest pull not after
     ``as_of``. A post naming two tickers appears once per ticker.
 
-    The latest pulls are computed once and tokenised once; ranking runs on narrow
-    ``(id, pull, created, stock)`` rows, and the winners, at most ``limit`` per ticker,
-    fetch their full rows through a broadcast join.
+    Tickers are matched where the posts are read, and each post's latest pull is found from
+    its id and time alone, so ranking runs on narrow ``(id, pull, created, stock)`` rows. The
+    winners, at most ``limit`` per ticker, fetch their full rows through a broadcast join.
     """
     check_limit(limit)
     as_of_c = resolve_as_of(posts, as_of)
-    cands = P.self_posts(P.latest_post_versions(posts, as_of_c))
-    narrow = mentioned_tickers(cands, watchlist, keys=["id", "retrieved_utc", "created_utc"])
+    visible = P.visible_at(posts, as_of_c)
+    latest = visible.groupBy("id").agg(F.max("retrieved_utc").alias("retrieved_utc"))
+    narrow = (mentioned_tickers(P.self_posts(visible), watchlist, keys=["id", "retrieved_utc", "created_utc"])
+              .join(latest, ["id", "retrieved_utc"]).dropDuplicates(["id", "stock"]))
     w = Window.partitionBy("stock").orderBy(F.col("created_utc").desc(), F.col("id").asc())
     ranked = narrow.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= F.lit(limit))
     n_tickers = watchlist_tickers(watchlist).count()
@@ -240,11 +242,11 @@ def score_versions(rows: DataFrame, used: DataFrame, lexicon: DataFrame, lemmas:
                    word_lists: DataFrame, normalize: bool = True) -> DataFrame:
     """Staged and scored columns of each used ``(stock, id, r_us)`` post version, once.
 
-    ``rows`` are distinct pulls with ``r_us``; pinned versions are dropped. The result
+    ``rows`` are landed posts with ``r_us``; copies count once and pinned versions are dropped. The result
     has ``r_us`` and the history columns with a placeholder ``saved_dt_utc``, which
     :func:`attach_runs` fills per run.
     """
-    versions = P.drop_stickied(rows.join(used, ["id", "r_us"]))
+    versions = P.drop_stickied(rows.join(used, ["id", "r_us"]).dropDuplicates(["id", "r_us", "stock"]))
     staged = staged_rows(versions, F.lit(0).cast("bigint"), extra=("r_us",))
     return score_staged(staged, lexicon, lemmas, word_lists, extra=("r_us",), normalize=normalize)
 
@@ -274,7 +276,7 @@ def monitor_backfill(posts: DataFrame, watchlist: DataFrame, lexicon: DataFrame,
     normalisation for consumers that only roll up counts and scores.
     """
     winners = materialize(backfill_selection(posts, watchlist, limit))
-    rows = P.distinct_pulls(posts).withColumn("r_us", times.instant_micros(F.col("retrieved_utc")))
+    rows = posts.withColumn("r_us", times.instant_micros(F.col("retrieved_utc")))
     used = winners.select("stock", "id", "r_us").distinct()
     scored = score_versions(rows, used, lexicon, lemmas, word_lists, normalize)
     return attach_runs(winners, scored, (F.col("day") + 1) * F.lit(DAY))

@@ -18,6 +18,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
 
@@ -57,13 +58,13 @@ def workspace(spark: SparkSession, name: str) -> str:
 def write(df: DataFrame, path: str, if_exists: str = "fail", partition_by: list[str] | None = None) -> str:
     """Write Parquet with the staging modes ``fail``, ``replace`` or ``append``.
 
-    With ``partition_by``, rows are clustered by those columns first (one writer task
-    per output partition, not one small file per task and partition).
+    With ``partition_by``, rows are clustered by those columns first, so that there isn't one
+    small file per task and partition; Spark splits a large partition over several tasks.
     """
     if if_exists not in WRITE_MODES:
         raise ValueError(f"if_exists must be one of {sorted(WRITE_MODES)}")
     if partition_by:
-        df = df.repartition(*partition_by)
+        df = clustered(df, partition_by)
     writer = df.write.mode(WRITE_MODES[if_exists])
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -71,14 +72,21 @@ def write(df: DataFrame, path: str, if_exists: str = "fail", partition_by: list[
     return path
 
 
-def write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> str:
+def clustered(df: DataFrame, by: list[str]) -> DataFrame:
+    """``df`` with the rows of each partition value together, in tasks of about equal size."""
+    return df.hint("rebalance", *[F.col(c) for c in by])
+
+
+def write_partitions(df: DataFrame, path: str, partition_by: list[str], rebuilt: DataFrame | None = None) -> str:
     """Write ``df`` replacing only the partitions it contains (re-runs are idempotent).
 
-    Rows are first clustered by the partition columns, so each output partition is
-    written by one task instead of one small file per task. Callers partition by load
-    date, whose rows are bounded by tickers x limit per run.
+    ``rebuilt`` lists the partitions (their columns only) that ``df`` covers. Each gets one row that is
+    null in all other columns, so that a partition left without rows loses its old ones too. Readers
+    skip those rows.
     """
-    (df.repartition(*partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    if rebuilt is not None:
+        df = df.unionByName(rebuilt.select(*partition_by).distinct(), allowMissingColumns=True)
+    (clustered(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
     return path
 
@@ -118,7 +126,6 @@ class TableStore:
         number = 1 + int(current.rpartition("v=")[2].partition("-")[0]) if current else 0
         version = f"{self.base}/{name}/v={number:010d}-{uuid.uuid4().hex[:8]}"
         if observation is not None:
-            from pyspark.sql import functions as F
             df = df.observe(observation, F.count(F.lit(1)).alias("n_rows"))
         df.write.mode("errorifexists").parquet(version)
         log.info("table %s now reads %s", name, version)

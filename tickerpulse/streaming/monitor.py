@@ -88,10 +88,12 @@ class MonitorStream:
         touched = landed.join(days, LANDING_DATE, "left_semi")
         scored = monitor_days(touched, self.watchlist, self.lexicon, self.lemmas, self.word_lists, self.limit)
         out = scored.withColumn(LOAD_DATE, F.to_date("saved_dt_utc"))
-        store.write_partitions(out, self.history_path, [LOAD_DATE])
+        store.write_partitions(out, self.history_path, [LOAD_DATE],
+                               days.select(F.col(LANDING_DATE).alias(LOAD_DATE)).where(F.col(LOAD_DATE).isNotNull()))
 
     def start(self, stream: DataFrame, available_now: bool = True, processing_time: str | None = None):
         return common.start(stream, self.handle, self.checkpoint, available_now, processing_time)
 
     def read_history(self) -> DataFrame:
-        return self.spark.read.schema(HISTORY).parquet(self.history_path).drop(LOAD_DATE).select(*names(SCORED))
+        return (self.spark.read.schema(HISTORY).parquet(self.history_path).where("saved_dt_utc is not null")
+                .select(*names(SCORED)))

@@ -36,7 +36,7 @@ class DailySentimentStream:
         return f"{self.base}/_checkpoint"
 
     def _history(self) -> DataFrame:
-        return self.spark.read.schema(HISTORY_SCHEMA).parquet(self.history_path)
+        return self.spark.read.schema(HISTORY_SCHEMA).parquet(self.history_path).where("saved_dt_utc is not null")
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         loads = F.broadcast(batch.select(LOAD_DATE).distinct())  # one row per load date in the batch
