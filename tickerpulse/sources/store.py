@@ -80,17 +80,25 @@ def clustered(df: DataFrame, by: list[str]) -> DataFrame:
 def write_partitions(df: DataFrame, path: str, partition_by: list[str], rebuilt: DataFrame | None = None) -> str:
     """Write ``df`` replacing only the partitions it contains (re-runs are idempotent).
 
-    ``rebuilt`` lists the partitions (their columns only) that ``df`` covers. Each gets one row that is
-    null in all other columns, so that a partition left without rows loses its old ones too. Readers
-    skip those rows.
+    ``rebuilt`` lists the partitions (their columns only) that ``df`` covers. Each that ``path`` already
+    holds gets one row that is null in all other columns, so that a partition left without rows loses its
+    old ones too. Readers skip those rows.
     """
-    if rebuilt is not None:
-        df = df.unionByName(rebuilt.select(*partition_by).distinct(), allowMissingColumns=True)
+    spark = df.sparkSession
+    if rebuilt is not None and _exists(spark, path):
+        held = spark.read.schema(df.schema).parquet(path).select(*partition_by)
+        stale = held.join(rebuilt, partition_by, "left_semi").distinct()
+        df = df.unionByName(stale, allowMissingColumns=True)
     (clustered(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
     return path
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(folder)
+
+
 def empty_like(df: DataFrame) -> DataFrame:
     """An empty DataFrame with ``df``'s schema."""
     return df.sparkSession.createDataFrame([], df.schema)
