@@ -17,7 +17,6 @@ import logging
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tickerpulse.functions import times
 from tickerpulse.operators import posts as P
@@ -184,10 +183,11 @@ def validate_and_quarantine_requests(wh: Warehouse, requests: DataFrame) -> Data
 
 def run_request_batch(wh: Warehouse, posts: DataFrame, requests: DataFrame, lexicon: DataFrame,
                       lemmas: DataFrame, word_lists: DataFrame) -> DataFrame:
-    """Answer every valid trigger as of its request time and append to the history."""
+    """Answer every valid trigger as of its request time and append to the history.
+
+    Returns this batch's scored rows, each with the ``run_id`` of its trigger.
+    """
     validated = validate_and_quarantine_requests(wh, requests)
-    scored = OD.request_batch_sentiment(posts, validated, lexicon, lemmas, word_lists)
-    path = f"{wh.base}/request_history"
-    store.write(_with_load_date(scored), path, "append", [LOAD_DATE])
-    schema = T.StructType([T.StructField("run_id", T.StringType())] + HISTORY.fields)
-    return wh.spark.read.schema(schema).parquet(path).drop(LOAD_DATE)
+    scored = store.materialize(OD.request_batch_sentiment(posts, validated, lexicon, lemmas, word_lists))
+    append_history(wh, scored)
+    return scored
