@@ -32,8 +32,8 @@ def heavy_hitters(terms: DataFrame, support: float = 0.005, col: str = "term") -
 
     Counts are combined map-side before the shuffle (partial aggregation), so a hot
     term sends one partial count per map partition; the threshold is a scalar
-    subquery on the total.
+    subquery on the sum of these counts.
     """
     counts = terms.groupBy(col).agg(F.count(F.lit(1)).alias("est_count"))
-    total = terms.agg(F.count(F.lit(1))).scalar()
+    total = counts.agg(F.sum("est_count")).scalar()
     return counts.where(F.col("est_count") >= F.lit(support) * total).select(col, "est_count")

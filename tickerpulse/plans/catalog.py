@@ -230,8 +230,9 @@ def q_score_posts(spark, root, as_of=None):
 def _about_ticker_terms(t: Tables) -> DataFrame:
     latest = P.self_posts(P.latest_post_versions(t.posts))
     m = mentioned_tickers(latest, t.watchlist, keys=["id"])
-    terms = lemmatize(filter_tokens(tokenize(latest.select("id", "title", "selftext"), ["id"],
-                                             {"title": "title", "text": "selftext"}), t.word_lists), t.lemmas)
+    about = latest.select("id", "title", "selftext").join(m, "id", "left_semi")
+    terms = lemmatize(filter_tokens(tokenize(about, ["id"], {"title": "title", "text": "selftext"}), t.word_lists),
+                      t.lemmas)
     return terms.select("id", "term").join(m, "id")
 
 

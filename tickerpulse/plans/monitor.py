@@ -218,11 +218,11 @@ def backfill_selection(posts: DataFrame, watchlist: DataFrame, limit: int = 100,
 
     # 3. kill day of each candidate, then its pruned expansion into runs
     keyed = cand.withColumn("bucket", bucket)
-    matches = (keyed.join(F.broadcast(step_buckets), ["stock", "bucket"])
+    matches = (keyed.join(step_buckets, ["stock", "bucket"])
                .where((F.col("created_utc") >= F.col("lo")) & (F.col("created_utc") < F.col("hi")))
                .select("stock", "id", "r_us", "kill_day"))
     with_step = (keyed.join(matches, ["stock", "id", "r_us"], "left")
-                 .join(F.broadcast(first), "stock", "left"))
+                 .join(first, "stock", "left"))
     kill = (F.when(F.col("first_hi").isNotNull() & (F.col("created_utc") < F.col("first_hi")), F.col("first_kill"))
             .otherwise(F.col("kill_day")))
     last_day = F.when(kill.isNull(), F.col("end")).otherwise(
