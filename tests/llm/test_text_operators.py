@@ -150,7 +150,7 @@ def test_vector_links_equal_all_pairs(spark):
     rows = np.concatenate([centres + 0.15 * rng.standard_normal(centres.shape) for _ in range(6)])
     odd = [None, [0.0] * 16, [float("nan")] * 16, [None] * 16, [1.0]]
     data = [(i, [float(x) for x in r]) for i, r in enumerate(rows)] + [(1000 + i, x) for i, x in enumerate(odd)]
-    got = link_vectors(spark.createDataFrame(data, "vec_id long, embedding array<float>"), window=32).toPandas().set_index("vec_id")
+    got = link_vectors(spark.createDataFrame(data, "vec_id long, embedding array<float>"), window=32).toPandas().set_index("vec_id").sort_index()
     unit = rows.astype(np.float32).astype(float)
     unit /= np.linalg.norm(unit, axis=1)[:, None]
     linked = unit @ unit.T >= 0.9
@@ -161,6 +161,23 @@ def test_vector_links_equal_all_pairs(spark):
     assert (got["n_links"].loc[1000:] == 0).all() and got["kept"].loc[1000:].all()
 
 
+def test_vector_links_are_whole_in_large_tables(spark):
+    rng = np.random.default_rng(12)
+    unit = lambda x: x / np.linalg.norm(x, axis=1)[:, None]
+    common = unit(rng.standard_normal((1, 64)))
+    first = unit(unit(rng.standard_normal((1_000, 64))) + common)
+    aside = rng.standard_normal(first.shape)
+    aside = unit(aside - (aside * first).sum(axis=1)[:, None] * first)
+    rows = np.concatenate((first, 0.905 * first + (1 - 0.905 ** 2) ** 0.5 * aside, np.repeat(first[:1], 50, axis=0)))
+    got = link_vectors(spark.createDataFrame(pd.DataFrame({"vec_id": range(len(rows)), "embedding": rows.tolist()})),
+                       window=16).toPandas().set_index("vec_id").sort_index()
+    linked = unit(rows) @ unit(rows).T >= 0.9
+    labels = np.arange(len(rows))
+    while (new := np.where(linked, labels, len(rows)).min(axis=1)).tolist() != labels.tolist():
+        labels = new
+    assert (got["n_links"] == linked.sum(axis=1) - 1).all() and (got["component_id"] == labels).all()
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     at = lambda hours: dt.datetime(2024, 1, 1) + dt.timedelta(hours=hours)
     tag = lambda x: [("ETag", x), ("Content-Length", "0")]
