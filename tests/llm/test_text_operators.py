@@ -96,6 +96,17 @@ def test_near_copies_share_a_class(spark):
     assert got == {0: 0, 1: 1, 2: 2, 3: 3, 4: 4, None: None, 10: 10, 11: 10, 12: 10, 13: 13, 14: 14, 15: 3, 16: 16}
 
 
+def test_near_copies_on_one_template_share_a_class(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "GROUP", 10)
+    rng = random.Random(13)
+    template, rows = prose(rng, 104), []
+    for i in range(0, 400, 2):
+        both = prose(rng, 12)
+        rows += [(i + k, f"{template} {both} {prose(rng, 11)}") for k in (0, 1)]
+    got = {r["doc_id"]: r["class_id"] for r in near_duplicates.near_duplicate_classes(texts(spark, rows)).collect()}
+    assert got == {i: i - i % 2 for i in range(400)}
+
+
 def test_edit_distance_equals_the_plain_table():
     rng = random.Random(8)
     for _ in range(500):

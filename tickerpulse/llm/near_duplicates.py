@@ -7,7 +7,8 @@ are linked if an alignment matches enough of their shingles in order.
 
 Equal texts count as one throughout. Texts that share several sketches are compared in one place only. A
 sketch that more than ``GROUP`` different texts share is dealt out, anew for each hash function, with the text
-that shares most sketches in every part, so no task gets an unbounded group.
+that shares most sketches in every part, so no task gets an unbounded group. Where that leaves the texts of a
+sketch in several classes, as with pages on one template, each part is then compared with every other.
 """
 
 from __future__ import annotations
@@ -174,10 +175,25 @@ def near_duplicate_classes(docs: DataFrame, least: float = 0.8) -> DataFrame:
     wanted = members.select("key").distinct().join(first, "key").withColumnRenamed("doc_id", "first_id")
     texts = worded.join(wanted.withColumnRenamed("key", "wanted"), (F.col("key") == F.col("wanted"))
                         & F.col("doc_id").eqNullSafe(F.col("first_id"))).select("key", "text")
-    links = (dealt.join(texts, "key").repartition("place").sortWithinPartitions("place")
-             .select("place", "key", "text").mapInPandas(link, "a long, b long"))
 
-    groups = written(components(links), "text-groups")
+    def compared(places: DataFrame) -> DataFrame:
+        return (places.join(texts, "key").repartition("place").sortWithinPartitions("place")
+                .select("place", "key", "text").mapInPandas(link, "a long, b long"))
+
+    groups = written(components(compared(dealt)), "text-groups")
+    component = F.coalesce("component", "key")
+    divided = written(large.join(groups.withColumnRenamed("node", "key"), "key", "left").groupBy("bucket")
+                      .agg(F.min(component).alias("low"), F.max(component).alias("high")).where("low < high")
+                      .select("bucket"), "divided-sketches")
+    if not divided.isEmpty():
+        # Two parts of half a group each meet in one place, so all pairs of texts do.
+        halves = F.ceil(2 * F.col("n") / GROUP).cast("int")
+        pairs = (large.join(divided, "bucket").withColumn("part", F.pmod(F.xxhash64("key"), halves).cast("int"))
+                 .withColumn("other", F.explode(F.sequence(F.lit(0), halves - 1))).where("part != other")
+                 .select("key", "bucket", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"))
+                 .select("key", row_key("bucket", "i", "j").alias("place")))
+        known = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
+        groups = written(components(known.unionByName(compared(pairs))), "text-groups")
     named = first.join(groups.withColumnRenamed("node", "key"), "key", "left").withColumn(
         "component", F.coalesce("component", "key"))
     classes = (named.join(named.groupBy("component").agg(F.min("doc_id").alias("class_id")), "component")
