@@ -129,6 +129,8 @@ def test_test_items_are_found_with_edits(spark):
     got = {(r["doc_id"], r["item_id"], r["edits"]) for r in decontamination.find_items(texts(spark, rows), items).collect()}
     assert got == {(10, 1, 0), (11, 1, 3)}
     assert decontamination.remove_contaminated(texts(spark, rows), items).count() == len(rows) - 2
+    shared = texts(spark, [(None, item), (None, "clean"), (20, item), (20, "clean too")])
+    assert {r["text"] for r in decontamination.remove_contaminated(shared, items).collect()} == {"clean", "clean too"}
 
 
 def test_toxicity_on_texts_it_has_not_seen(spark):

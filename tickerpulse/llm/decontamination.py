@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerpulse.llm.tables import row_key
 from tickerpulse.sources.tables import read_table
 
 #: Characters for each allowed edit, which is also the least length of a piece.
@@ -118,8 +119,13 @@ def find_items(docs: DataFrame, items: DataFrame, per_edit: int = PER_EDIT) -> D
 
 
 def remove_contaminated(docs: DataFrame, items: DataFrame, per_edit: int = PER_EDIT) -> DataFrame:
-    """``docs`` without the documents that contain a test item; a null ``doc_id`` stays."""
-    return docs.join(find_items(docs, items, per_edit).select("doc_id").distinct(), "doc_id", "left_anti")
+    """``docs`` without the documents that contain a test item, told apart by ``doc_id`` and ``text``."""
+    key = "item_key"
+    while key in docs.columns:
+        key += "_"
+    keyed = docs.withColumn(key, row_key("doc_id", "text"))
+    found = find_items(keyed.select(F.col(key).alias("doc_id"), "text"), items, per_edit)
+    return keyed.join(found.select(F.col("doc_id").alias(key)).distinct(), key, "left_anti").select(*docs.columns)
 
 
 def contamination_report(spark: SparkSession, root: str) -> DataFrame:
