@@ -17,6 +17,21 @@ def row_key(*columns: str) -> Column:
     return F.xxhash64(*[F.col(c) for c in columns], *[F.col(c).isNull() for c in columns])
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until ``df`` has no column of that name."""
+    taken = {c.lower() for c in df.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
+def ascii_lower(text: Column) -> Column:
+    """``text`` with A-Z in lower case and all other characters unchanged."""
+    plain = F.octet_length(text) == F.char_length(text)
+    return F.when(plain, F.lower(text)).otherwise(
+        F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"))
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to a new folder under the shared checkpoint folder and read it back.
 
