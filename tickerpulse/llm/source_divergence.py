@@ -57,7 +57,7 @@ def _flat(batch: pa.RecordBatch, *columns: str) -> pa.Table:
 def _count_prefixes(least: int, size: int):
     """How many documents of a batch have each prefix of ``size`` bytes, among terms of ``least`` bytes or more."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, 1_000):
             flat = _flat(batch, "lang")
             flat = flat.filter(pc.greater_equal(pc.binary_length(flat["term"]), least))
             flat = flat.set_column(2, "prefix", pc.binary_slice(flat["term"], 0, size))
@@ -69,7 +69,7 @@ def _count_prefixes(least: int, size: int):
 
 def _count_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How often the documents of a batch have each term, by language and source."""
-    for batch in batches:
+    for batch in slices(batches, 1_000):
         flat = _flat(batch, "lang", "source").append_column("n", batch.column("counts").flatten())
         found = flat.group_by(["lang", "source", "term"], use_threads=False).aggregate([("n", "sum")])
         yield from found.rename_columns(["lang", "source", "term", "n"]).to_batches()
