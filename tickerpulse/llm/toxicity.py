@@ -11,6 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,17 +68,14 @@ def log_count_ratios(toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
 
 def fit(index: np.ndarray, counts: np.ndarray, labels: np.ndarray, ratios: np.ndarray) -> tuple[np.ndarray, float]:
     """Weights (ratios included) and bias of a ridge logistic regression, by Adam over all rows."""
-    row = np.repeat(np.arange(len(counts)), counts)
-    telling = ratios[index] != 0
-    row, index = row[telling], index[telling]
-    scale = ratios / max(1e-9, np.sqrt(np.bincount(row, ratios[index] ** 2, len(counts)).mean()))
-    values = scale[index]
+    row = np.repeat(np.arange(len(counts), dtype=np.int32), counts)
+    scale = ratios / max(1e-9, np.sqrt(np.bincount(row, (ratios ** 2)[index], len(counts)).mean()))
     weights, bias = np.zeros(len(ratios)), float(np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1)))
     mean, square = np.zeros(len(ratios) + 1), np.zeros(len(ratios) + 1)
     for step in range(1, STEPS + 1):
-        odds = np.bincount(row, weights[index] * values, len(counts)) + bias
+        odds = np.bincount(row, (weights * scale)[index], len(counts)) + bias
         error = (1 / (1 + np.exp(-np.clip(odds, -30, 30))) - labels) / len(labels)
-        slope = np.append(np.bincount(index, error[row] * values, len(ratios)) + RIDGE * weights / len(labels), error.sum())
+        slope = np.append(scale * np.bincount(index, error[row], len(ratios)) + RIDGE * weights / len(labels), error.sum())
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope ** 2
         move = 0.3 * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-6)
         weights -= move[:-1]
@@ -126,11 +124,12 @@ def train(texts: DataFrame) -> tuple[np.ndarray, float]:
                                              names=["toxic", "found"])
 
     chosen = texts.where(F.pmod("key", F.lit(int(clean + toxic))) < SAMPLE)
-    sample = chosen.mapInArrow(describe, "toxic int, found array<int>").limit(2 * SAMPLE).toPandas()
-    found = [np.asarray(x, dtype=np.int64) for x in sample["found"]]
-    if not found:
+    sample = chosen.mapInArrow(describe, "toxic int, found array<int>").limit(2 * SAMPLE).toArrow().combine_chunks()
+    if not len(sample):
         return np.zeros(1 << BITS), float(np.log((toxic + 1) / (clean + 1)))
-    return fit(np.concatenate(found), np.array([len(x) for x in found]), sample["toxic"].to_numpy(dtype=float), ratios)
+    found = sample["found"]
+    return fit(pc.list_flatten(found).to_numpy(), pc.list_value_length(found).to_numpy(),
+               sample["toxic"].to_numpy().astype(float), ratios)
 
 
 def score_toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
