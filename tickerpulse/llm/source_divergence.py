@@ -11,78 +11,98 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickerpulse.llm.tables import slices, written
+from tickerpulse.llm.tables import slices, whole_keys, written
+from tickerpulse.operators.dims import small_side
 from tickerpulse.sources.tables import read_table
 
 LEAST = 3
 TOP = 200
 #: Bytes of the first prefixes.
-FIRST = 4
-SCALE = 1_000_000_000
+FIRST = 12
+#: Prefixes up to which the surviving ones are broadcast; more are joined by shuffling.
+BROADCAST_PREFIXES = 500_000
+
+#: Counts that one task holds for its terms at a time, sources without a term included.
+CELLS = 2_000_000
 
 #: Letters and all bytes of non-ASCII characters make up terms; A-Z is lower-cased, and other bytes separate terms.
 LETTERS = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256)).lower()
 
-BAGS = "lang string, source string, terms array<binary>, counts array<long>"
+BAGS = "lang int, source int, terms array<binary>, counts array<long>"
+PARTS = "lang int, source int, part string, item string, value long"
+
+
+class Sources(NamedTuple):
+    """The numbers of a language's sources, how many terms each has, and how many different ones the language has."""
 
+    numbers: np.ndarray
+    total: np.ndarray
+    kinds: int
 
-def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The different terms of each document with how often it has them."""
-    for batch in slices(batches):
-        terms, counts, ends = [], [], [0]
-        for text in batch.column("text").to_pylist():
-            own = Counter(text.translate(LETTERS).split())
-            terms += own
-            counts += own.values()
-            ends.append(len(terms))
-        ends = pa.array(ends, pa.int32())
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("lang"), batch.column("source"), pa.ListArray.from_arrays(ends, pa.array(terms, pa.binary())),
-             pa.ListArray.from_arrays(ends, pa.array(counts, pa.int64()))], names=["lang", "source", "terms", "counts"])
+
+def _count_terms(numbers: dict[tuple[str, str], tuple[int, int]]):
+    """The different terms of each document with how often it has them, and the numbers of its language and source."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            terms, counts, ends = [], [], [0]
+            for text in batch.column("text").to_pylist():
+                own = Counter(text.translate(LETTERS).split())
+                terms += own
+                counts += own.values()
+                ends.append(len(terms))
+            ends = pa.array(ends, pa.int32())
+            place = np.array([numbers[x] for x in zip(batch.column("lang").to_pylist(), batch.column("source").to_pylist())],
+                             dtype=np.int32).reshape(-1, 2)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(place[:, 0]), pa.array(place[:, 1]), pa.ListArray.from_arrays(ends, pa.array(terms, pa.binary())),
+                 pa.ListArray.from_arrays(ends, pa.array(counts, pa.int64()))], names=["lang", "source", "terms", "counts"])
+    return run
 
 
-def _flat(batch: pa.RecordBatch, *columns: str) -> pa.Table:
-    """One row for each term of each document: ``doc`` (its number in the batch), ``columns`` and ``term``."""
-    doc = pc.list_parent_indices(batch.column("terms"))
-    return pa.table({"doc": doc, **{c: batch.column(c).take(doc) for c in columns}, "term": batch.column("terms").flatten()})
+def _count_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often the documents of a batch have each term, by source."""
+    for batch in slices(batches, 5_000):
+        doc = pc.list_parent_indices(batch.column("terms"))
+        flat = pa.table({"lang": batch.column("lang").take(doc), "source": batch.column("source").take(doc),
+                         "term": batch.column("terms").flatten(), "n": batch.column("counts").flatten()})
+        found = flat.group_by(["lang", "source", "term"], use_threads=False).aggregate([("n", "sum")])
+        yield from found.rename_columns(["lang", "source", "term", "n"]).to_batches()
 
 
 def _count_prefixes(least: int, size: int):
     """How many documents of a batch have each prefix of ``size`` bytes, among terms of ``least`` bytes or more."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 1_000):
-            flat = _flat(batch, "lang")
-            flat = flat.filter(pc.greater_equal(pc.binary_length(flat["term"]), least))
-            flat = flat.set_column(2, "prefix", pc.binary_slice(flat["term"], 0, size))
-            each = flat.group_by(["doc", "lang", "prefix"], use_threads=False).aggregate([])
+            doc, term = pc.list_parent_indices(batch.column("terms")), batch.column("terms").flatten()
+            flat = pa.table({"doc": doc, "lang": batch.column("lang").take(doc), "prefix": pc.binary_slice(term, 0, size)})
+            each = flat.filter(pc.greater_equal(pc.binary_length(term), least)).group_by(
+                ["doc", "lang", "prefix"], use_threads=False).aggregate([])
             found = each.group_by(["lang", "prefix"], use_threads=False).aggregate([([], "count_all")])
             yield from found.rename_columns(["lang", "prefix", "docs"]).to_batches()
     return run
 
 
-def _count_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often the documents of a batch have each term, by language and source."""
-    for batch in slices(batches, 1_000):
-        flat = _flat(batch, "lang", "source").append_column("n", batch.column("counts").flatten())
-        found = flat.group_by(["lang", "source", "term"], use_threads=False).aggregate([("n", "sum")])
-        yield from found.rename_columns(["lang", "source", "term", "n"]).to_batches()
-
-
 def frequent_terms(bags: DataFrame, least: int = LEAST) -> DataFrame:
-    """``lang`` and ``term`` of the terms that ``least`` documents of a language or more have."""
+    """``lang`` and ``term`` of the terms that ``least`` documents of a language or more have.
+
+    ``bags`` has the language and the different ``terms`` of each document.
+    """
     settled, above, low, size = [], None, 0, FIRST
     while above is None or not above.isEmpty():
-        found = bags.select("lang", "terms").mapInArrow(_count_prefixes(low, size), "lang string, prefix binary, docs long")
+        found = bags.select("lang", "terms").mapInArrow(_count_prefixes(low, size), "lang int, prefix binary, docs long")
         if above is not None:
             found = (found.withColumn("above", F.substring("prefix", 1, low))
-                     .join(above.withColumnRenamed("prefix", "above"), ["lang", "above"], "left_semi"))
+                     .join(small_side(above.withColumnRenamed("prefix", "above"), max_rows=BROADCAST_PREFIXES), ["lang", "above"],
+                           "left_semi"))
         level = written(found.groupBy("lang", "prefix").agg(F.sum("docs").alias("docs")).where(F.col("docs") >= least)
                         .select("lang", "prefix"), "term-prefixes")
         settled.append(level.where(F.octet_length("prefix") < size))
@@ -90,26 +110,43 @@ def frequent_terms(bags: DataFrame, least: int = LEAST) -> DataFrame:
     return reduce(DataFrame.unionByName, settled).withColumnRenamed("prefix", "term")
 
 
-def _sum_distances(groups: dict[str, tuple[list[str], np.ndarray]]):
-    """Sum up the distance of each two sources of a language over all terms that arrive.
-
-    ``groups`` has the sources of each language and the share that a term has in each if it doesn't occur there.
-    """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = {lang: np.zeros((len(names), len(names)), dtype=np.int64) for lang, (names, _) in groups.items()}
-        for batch in slices(batches, 2_000):
-            for lang in batch.column("lang").unique().to_pylist():
-                uses = batch.filter(pc.equal(batch.column("lang"), lang)).column("uses")
-                term, use = pc.list_parent_indices(uses).to_numpy(), uses.flatten()
-                shares = np.tile(groups[lang][1], (len(uses), 1))
-                shares[term, use.field("number").to_numpy()] = use.field("share").to_numpy()
-                for i in range(shares.shape[1]):
-                    other = shares[:, i:i + 1]
-                    sums[lang][:, i] += ((shares - other) ** 2 // other).sum(axis=0)
-        rows = [(lang, names[g], names[i], int(sums[lang][g, i])) for lang, (names, _) in groups.items()
-                for g in range(len(names)) for i in range(len(names)) if g != i]
-        yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate(
-            (pa.string(), pa.string(), pa.string(), pa.int64()))], names=["lang", "source", "item", "value"])
+def shares(counts: np.ndarray, total: np.ndarray) -> np.ndarray:
+    """One plus each smoothed count's share of ``total`` in billionths, rounded down; exact for totals up to 9e15."""
+    rest, out = counts + 1, np.ones_like(counts)
+    for digits in (1_000_000, 1_000, 1):
+        rest = rest * 1_000
+        out += rest // total * digits
+        rest = rest % total
+    return out
+
+
+def _measure(languages: dict[int, Sources], top: int):
+    """Distances between sources, summed over the terms that arrive, and the ``top`` terms of each source."""
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        widest = max(len(own.numbers) for own in languages.values())
+        sums = {lang: np.zeros((len(own.numbers),) * 2, dtype=np.int64) for lang, own in languages.items()}
+        for frame in whole_keys(frames, "term", max(1, CELLS // widest)):
+            typical = []
+            for lang, rows in frame.groupby("lang"):
+                numbers, total, kinds = languages[lang]
+                place, terms = pd.factorize(rows["term"])
+                counts = np.zeros((len(terms), len(numbers)), dtype=np.int64)
+                counts[place, np.searchsorted(numbers, rows["source"])] = rows["n"]
+                share, usual = shares(counts, total + kinds), shares(counts.sum(axis=1), total.sum() + kinds)
+                for i, number in enumerate(numbers):
+                    other = share[:, i:i + 1]
+                    sums[lang][:, i] += ((share - other) ** 2 // other).sum(axis=0)
+                    own = np.flatnonzero((counts[:, i] > 0) & (share[:, i] > usual))
+                    value = (share[own, i] - usual[own]) ** 2 // usual[own]
+                    if len(own) > top:
+                        # Terms as far as the last one that can rank stay, as their order decides.
+                        far = value >= np.partition(value, -top)[-top]
+                        own, value = own[far], value[far]
+                    typical.append(pd.DataFrame({"lang": lang, "source": number, "part": "term", "item": terms[own], "value": value}))
+            yield pd.concat(typical).assign(item=lambda f: f["item"].map(bytes.decode))
+        for lang, (numbers, *_) in languages.items():
+            a, b = np.nonzero(sums[lang])
+            yield pd.DataFrame({"lang": lang, "source": numbers[a], "part": "pair", "item": numbers[b].astype(str), "value": sums[lang][a, b]})
     return run
 
 
@@ -127,44 +164,35 @@ def source_divergence(docs: DataFrame, least: int = LEAST, top: int = TOP) -> Da
     between them fit one machine, as they are part of the result.
     """
     text, lang, source = (F.coalesce(c, F.lit("")).alias(c) for c in ("text", "lang", "source"))
-    bags = written(docs.select(lang, source, text.cast("binary").alias("text")).mapInArrow(_count_terms, BAGS), "term-bags")
-    terms = written(frequent_terms(bags, least), "frequent-terms")
-    uses = written(bags.mapInArrow(_count_uses, "lang string, source string, term binary, n long")
-                   .join(terms, ["lang", "term"], "left_semi")
-                   .groupBy("lang", "source", "term").agg(F.sum("n").alias("n")), "term-uses")
-
-    number = F.row_number().over(Window.partitionBy("lang").orderBy("source")) - 1
-    groups = written(
-        bags.select("lang", "source").distinct().withColumn("number", number)
-        .join(uses.groupBy("lang", "source").agg(F.sum("n").alias("total")), ["lang", "source"], "left")
-        .join(terms.groupBy("lang").agg(F.count(F.lit(1)).alias("kinds")), "lang", "left")
-        .fillna(0, ["total", "kinds"]), "term-groups")
-    absent = F.when(F.col("kinds") > 0, 1 + F.expr(f"{SCALE} div (total + kinds)")).otherwise(1)
-    share = 1 + F.expr(f"cast({SCALE} as decimal(10,0)) * cast(n + 1 as decimal(20,0)) div cast(total + kinds as decimal(20,0))")
-    shares = uses.join(groups, ["lang", "source"]).select("lang", "source", "number", "term", share.alias("share"))
-
-    known: dict[str, tuple[list[str], list[int]]] = {}
-    for row in groups.select("lang", "source", absent.alias("absent")).orderBy("lang", "source").collect():
-        names, values = known.setdefault(row["lang"], ([], []))
-        names.append(row["source"])
-        values.append(row["absent"])
-    held = {lang: (names, np.array(values)) for lang, (names, values) in known.items()}
-    sums = (shares.groupBy("lang", "term").agg(F.collect_list(F.struct("number", "share")).alias("uses"))
-            .select("lang", "uses").mapInArrow(_sum_distances(held), "lang string, source string, item string, value long"))
-    other = groups.select("lang", F.col("source").alias("item"))
-    pairs = (groups.select("lang", "source").join(other, "lang").where("source != item")
-             .join(sums.groupBy("lang", "source", "item").agg(F.sum("value").alias("value")), ["lang", "source", "item"], "left")
+    groups = docs.select(lang, source).distinct().toPandas().sort_values(["lang", "source"], ignore_index=True)
+    groups["code"] = pd.factorize(groups["lang"])[0]
+    numbers = {(g.lang, g.source): (g.code, g.Index) for g in groups.itertuples()}
+    bags = written(docs.select(lang, source, text.cast("binary").alias("text")).mapInArrow(_count_terms(numbers), BAGS), "term-bags")
+    kept = written(frequent_terms(bags, least), "frequent-terms")
+    uses = written(bags.mapInArrow(_count_uses, "lang int, source int, term binary, n long")
+                   .groupBy("lang", "source", "term").agg(F.sum("n").alias("n"))
+                   .join(kept, ["lang", "term"], "left_semi"), "term-uses")
+
+    total = uses.groupBy("source").agg(F.sum("n").alias("n")).toPandas().set_index("source")["n"].reindex(groups.index, fill_value=0)
+    kinds = kept.groupBy("lang").count().toPandas().set_index("lang")["count"]
+    languages = {code: Sources(own.index.to_numpy(), total[own.index].to_numpy(), int(kinds.get(code, 0)))
+                 for code, own in groups.groupby("code")}
+    measured = (uses.repartition("term").sortWithinPartitions("term").mapInPandas(_measure(languages, top), PARTS)
+                if languages else docs.sparkSession.createDataFrame([], PARTS))
+    measured = written(measured, "distances")
+
+    named = F.broadcast(docs.sparkSession.createDataFrame(
+        [(g.Index, g.lang, g.source) for g in groups.itertuples()], "number int, lang string, source string"))
+    one, other = named.withColumnRenamed("number", "a"), named.select("lang", F.col("number").alias("b"), F.col("source").alias("item"))
+    sums = (measured.where("part = 'pair'").groupBy(F.col("source").alias("a"), F.col("item").cast("int").alias("b"))
+            .agg(F.sum("value").alias("value")))
+    # Every pair has a row, even if its language keeps no term.
+    pairs = (one.join(other, "lang").where("a != b").join(sums, ["a", "b"], "left")
              .select("lang", "source", F.lit("pair").alias("part"), "item", F.coalesce("value", F.lit(0)).alias("value")))
-
-    whole = (uses.groupBy("lang", "term").agg(F.sum("n").alias("n"))
-             .join(groups.groupBy("lang").agg(F.sum("total").alias("total"), F.max("kinds").alias("kinds")), "lang")
-             .select("lang", "term", share.alias("usual")))
-    typical = (shares.join(whole, ["lang", "term"]).where("share > usual")
-               .select("lang", "source", F.lit("term").alias("part"), F.col("term").cast("string").alias("item"),
-                       F.expr("(share - usual) * (share - usual) div usual").alias("value")))
-    order = Window.partitionBy("lang", "source").orderBy(F.col("value").desc(), "item")
-    ranked = typical.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
-    return pairs.withColumn("rank", F.row_number().over(order)).unionByName(ranked)
+    terms = (measured.where("part = 'term'").select(F.col("source").alias("number"), "part", "item", "value")
+             .join(named, "number").select("lang", "source", "part", "item", "value"))
+    rank = F.row_number().over(Window.partitionBy("lang", "source").orderBy(F.col("value").desc(), "item"))
+    return pairs.withColumn("rank", rank).unionByName(terms.withColumn("rank", rank).where(F.col("rank") <= top))
 
 
 def source_divergence_report(spark: SparkSession, root: str) -> DataFrame:
