@@ -23,6 +23,7 @@ from tickerpulse.operators.requests import VALIDATION_COLUMNS, run_id_times
 from tickerpulse.operators.search import sort_key, top_n, top_n_per_group
 from tickerpulse.operators.sentiment import lexicon_build, score_texts
 from tickerpulse.operators.tokens import filter_tokens, lemmatize, normalize_columns, tokenize
+from tickerpulse.plans import catch_up as CU
 from tickerpulse.plans import jobs as J
 from tickerpulse.plans import monitor as M
 from tickerpulse.plans import ondemand as OD
@@ -390,6 +391,17 @@ def q_request_batch_sentiment(spark, root):
     return J.run_request_batch(wh, t.posts, t.run_requests, t.lexicon, t.lemmas, t.word_lists)
 
 
+def q_warehouse_catch_up(spark, root, warehouse: str | None = None):
+    """The daily sentiment of a lasting warehouse after working through all that has landed since its last run.
+
+    Runs with the same ``warehouse`` folder continue each other; without one, the first run of a new one is done.
+    """
+    t = Tables(spark, root)
+    wh = CU.LastingWarehouse(spark, warehouse or workspace(spark, "warehouse"))
+    CU.catch_up(wh, t.posts, t.watchlist, t.run_requests, t.price_bars, t.lexicon, t.lemmas, t.word_lists)
+    return R.ordered(wh.daily_sentiment())
+
+
 def q_run_id_times(spark, root):
     """Times embedded in manual run ids against the trigger times."""
     return run_id_times(Tables(spark, root).run_requests)

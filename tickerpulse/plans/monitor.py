@@ -147,10 +147,11 @@ def _versions(rows: DataFrame) -> DataFrame:
 
 
 def backfill_selection(posts: DataFrame, watchlist: DataFrame, limit: int = 100,
-                       window_target: float = 1.0) -> DataFrame:
+                       window_target: float = 1.0, since: int | None = None) -> DataFrame:
     """Winners of every replayed run: ``(day, stock, id, r_us, rank)``.
 
-    ``day`` is a landing day number; the run's clock is the end of that day.
+    ``day`` is a landing day number; the run's clock is the end of that day. With ``since``, only runs
+    from that day on are replayed.
 
     Expanding every candidate into every later run would grow with history length
     times posts. Instead each candidate is expanded only until a lower bound on the
@@ -173,6 +174,10 @@ def backfill_selection(posts: DataFrame, watchlist: DataFrame, limit: int = 100,
     versions = _versions(rows)
     runs = (rows.select(times.day_number(times.instant_micros(F.col("retrieved_utc"))).alias("day"))
             .distinct())
+    span = runs.agg((F.max("day") - F.min("day") + 1).alias("span")).scalar()
+    first_start = F.col("start")
+    if since is not None:
+        runs, first_start = runs.where(F.col("day") >= since), F.greatest("start", F.lit(since))
     runs_b = F.broadcast(runs)  # one row per landing day: bounded by the calendar span
 
     mentions = mentioned_tickers(rows, watchlist, keys=["id", "retrieved_utc"])
@@ -190,7 +195,6 @@ def backfill_selection(posts: DataFrame, watchlist: DataFrame, limit: int = 100,
               .select("stock", "id", "created_utc", "arrival"))
 
     # 2. per-ticker trailing window length and the per-run lower bound
-    span = runs.agg((F.max("day") - F.min("day") + 1).alias("span")).scalar()
     per_ticker = (stable.groupBy("stock").agg(F.count(F.lit(1)).alias("n"))
                   .withColumn("L", F.least(span, F.greatest(F.lit(1).cast("bigint"), F.ceil(
                       F.lit(float(window_target * limit)) * span / F.col("n")).cast("bigint")))))
@@ -229,7 +233,7 @@ def backfill_selection(posts: DataFrame, watchlist: DataFrame, limit: int = 100,
         F.when(F.col("end").isNull(), kill - 1).otherwise(F.least(F.col("end"), kill - 1)))
     max_day = runs.agg(F.max("day")).scalar()
     last_day = F.coalesce(last_day, max_day)
-    exp = (with_step.select("stock", "id", "created_utc", "r_us", "start", last_day.alias("last"))
+    exp = (with_step.select("stock", "id", "created_utc", "r_us", first_start.alias("start"), last_day.alias("last"))
            .where(F.col("last") >= F.col("start"))
            .select("stock", "id", "created_utc", "r_us", F.explode(F.sequence("start", "last")).alias("day"))
            .join(runs_b, "day"))
@@ -267,15 +271,16 @@ def attach_runs(winners: DataFrame, scored: DataFrame, saved_micros: Column,
 
 
 def monitor_backfill(posts: DataFrame, watchlist: DataFrame, lexicon: DataFrame, lemmas: DataFrame,
-                     word_lists: DataFrame, limit: int = 100, normalize: bool = True) -> DataFrame:
-    """The scored history as if the monitor had run at the end of every landing day.
+                     word_lists: DataFrame, limit: int = 100, normalize: bool = True,
+                     since: int | None = None) -> DataFrame:
+    """The scored history as if the monitor had run at the end of every landing day (from day ``since`` on).
 
     One row per (run, ticker, post), with that run's pull of the post; ``saved_dt_utc``
     is the run clock (the next midnight UTC). Text work runs once per distinct post
     version and ticker, however many runs select it. ``normalize=False`` skips text
     normalisation for consumers that only roll up counts and scores.
     """
-    winners = materialize(backfill_selection(posts, watchlist, limit))
+    winners = materialize(backfill_selection(posts, watchlist, limit, since=since))
     rows = posts.withColumn("r_us", times.instant_micros(F.col("retrieved_utc")))
     used = winners.select("stock", "id", "r_us").distinct()
     scored = score_versions(rows, used, lexicon, lemmas, word_lists, normalize)

@@ -99,6 +99,13 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(folder)
 
 
+def folders(spark: SparkSession, pattern: str) -> list[str]:
+    """The folders that match a path pattern, sorted; none if there are none."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).globStatus(path)
+    return sorted(f.getPath().toString() for f in found or () if f.isDirectory())
+
+
 def empty_like(df: DataFrame) -> DataFrame:
     """An empty DataFrame with ``df``'s schema."""
     return df.sparkSession.createDataFrame([], df.schema)
