@@ -7,11 +7,13 @@ only matches are shuffled for counting. Bodies never cross a shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerpulse.functions import text as tx
+from tickerpulse.functions import times
 from tickerpulse.operators.dims import row_bound, small_side, watchlist_tickers
+from tickerpulse.operators.posts import latest_post_versions
 
 MENTION_COLUMNS = ["stock", "title_mentions", "body_mentions"]
 
@@ -79,3 +81,49 @@ def mentions_of(df: DataFrame, ticker: str, keys: list[str] | None = None, title
     return (df.withColumn("title_mentions", count(title))
             .withColumn("body_mentions", count(body))
             .where((F.col("title_mentions") + F.col("body_mentions")) > 0))
+
+
+#: A dollar sign and up to five letters A-Z, perhaps with a share class (``$TRX.B``), that no letter or digit follows.
+CASHTAG = r"\$([A-Za-z]{1,5}(?:\.[A-Za-z])?)(?![\p{L}\p{Nd}])"
+
+
+def unlisted_cashtags(posts: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """Cashtags in the current version of each post that are on no watchlist, with how many posts and authors use them.
+
+    Tags are compared in upper case and read where the posts are; text isn't shuffled.
+    """
+    found = F.concat(*[F.coalesce(F.regexp_extract_all(c, F.lit(CASHTAG), F.lit(1)), F.array().cast("array<string>"))
+                       for c in ("title", "selftext")])
+    tags = F.array_distinct(F.transform(found, F.upper))
+    latest = latest_post_versions(posts.select("id", "retrieved_utc", "created_utc", F.col("author.name").alias("author_name"),
+                                               tags.alias("tags")))
+    listed = watchlist_tickers(watchlist).select(F.upper("stock").alias("ticker")).distinct()
+    day = F.to_date(times.epoch_to_timestamp(F.col("created_utc")))
+    return (latest.select(F.explode("tags").alias("ticker"), "author_name", day.alias("day"))
+            .join(small_side(listed, row_bound(watchlist)), "ticker", "left_anti")
+            .groupBy("ticker").agg(F.count(F.lit(1)).alias("posts"), F.count_distinct("author_name").alias("authors"),
+                                   F.min("day").alias("first_date"), F.max("day").alias("last_date")))
+
+
+def mention_spikes(daily: DataFrame, window: int = 28, factor: int = 3, least: int = 5) -> DataFrame:
+    """Days on which a ticker has far more posts than in the ``window`` days before.
+
+    ``daily`` has ``ticker``, ``post_date`` and ``posts``; a day without a row counts 0. A spike has ``least`` posts or
+    more, and more than the mean plus ``factor`` standard deviations of the days before it. Both sides are compared
+    as whole numbers, so equality is never a spike. The first ``window`` days of the table have no full baseline.
+    """
+    before = Window.partitionBy("ticker").orderBy("day").rangeBetween(-window, -1)
+    rows = (daily.where("post_date is not null").withColumn("day", F.datediff("post_date", F.lit("1970-01-01").cast("date")))
+            .withColumns({"total": F.coalesce(F.sum("posts").over(before), F.lit(0)),
+                          "squares": F.coalesce(F.sum(F.col("posts") * F.col("posts")).over(before), F.lit(0))}))
+    first = daily.agg(F.min("post_date")).scalar()
+
+    def exact(x: Column) -> Column:
+        return x.cast("decimal(18,0)")
+
+    above = exact(window * F.col("posts") - F.col("total"))
+    spread = exact(window * F.col("squares") - F.col("total") * F.col("total"))
+    spikes = rows.where((F.col("posts") >= least) & (F.datediff("post_date", first) >= window) & (above > 0)
+                        & (above * above > spread * exact(F.lit(factor * factor))))
+    return spikes.select("ticker", "post_date", "posts", (F.col("total") / window).alias("base_mean"),
+                         (F.sqrt(spread.cast("double")) / window).alias("base_sd"))

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerpulse.functions import times
-from tickerpulse.schemas import POSTS, names
 
 TIME_RANGES = {
     "hour": 3_600,
@@ -119,16 +118,25 @@ def conform(df: DataFrame) -> DataFrame:
     return df.select(*[(typed[c]() if c in typed else F.col(c)).alias(c) for c in df.columns])
 
 
-def union_batches(*dfs: DataFrame) -> DataFrame:
-    """Concatenate result batches by column name, keeping duplicates."""
-    if not dfs:
-        raise ValueError("union_batches needs at least one DataFrame")
-    out = dfs[0]
-    for df in dfs[1:]:
-        out = out.unionByName(df)
-    return out
+def post_versions(posts: DataFrame) -> DataFrame:
+    """One row for each stretch of successive pulls in which a post's content stayed the same.
 
-
-def post_columns() -> list[str]:
-    """The landed posts columns, in order."""
-    return names(POSTS)
+    Content is title, body, author name and whether the post is pinned. ``valid_from`` is the stretch's first pull and
+    ``valid_to`` the next stretch's, null for the last; ``ups`` and ``num_comments`` are those of its last pull. All
+    steps share one partitioning and order of the pulls.
+    """
+    order = Window.partitionBy("id").orderBy("retrieved_utc")
+    whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    counts, state = F.struct("ups", "num_comments"), F.struct("title", "selftext", "author_name", "stickied")
+    pulls = (posts.select("id", "retrieved_utc", "title", "selftext", F.col("author.name").alias("author_name"), "stickied",
+                          "ups", "num_comments")
+             .withColumn("before", F.lag("retrieved_utc").over(order)).where("before is null or before < retrieved_utc")
+             .withColumns({"place": F.row_number().over(order), "pulls": F.count(F.lit(1)).over(whole),
+                           "was": F.lag(state).over(order), "last_counts": F.last(counts).over(whole),
+                           "counts_before": F.lag(counts).over(order)}))
+    changes = pulls.where((F.col("place") == 1) | ~state.eqNullSafe(F.col("was")))
+    rows = changes.withColumns({"valid_to": F.lead("retrieved_utc").over(order), "next_place": F.lead("place").over(order),
+                                "counts": F.coalesce(F.lead("counts_before").over(order), "last_counts")})
+    return rows.select("id", F.col("retrieved_utc").alias("valid_from"), "valid_to", "title", "selftext", "author_name", "stickied",
+                       (F.coalesce("next_place", F.col("pulls") + 1) - F.col("place")).cast("long").alias("n_pulls"),
+                       "counts.ups", "counts.num_comments")

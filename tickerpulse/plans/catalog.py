@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 
 from tickerpulse.functions import text as tx
 from tickerpulse.functions import times
+from tickerpulse.operators import forecast as FC
 from tickerpulse.operators import posts as P
 from tickerpulse.operators import prices as PR
 from tickerpulse.operators import quality as Q
 from tickerpulse.operators import rollup as R
+from tickerpulse.operators import sessions as S
 from tickerpulse.operators import sketches as SK
-from tickerpulse.operators.mentions import mentioned_tickers, ticker_mentions
+from tickerpulse.operators.mentions import mention_spikes, mentioned_tickers, ticker_mentions, unlisted_cashtags
 from tickerpulse.operators.requests import VALIDATION_COLUMNS, run_id_times
 from tickerpulse.operators.search import sort_key, top_n, top_n_per_group
 from tickerpulse.operators.sentiment import lexicon_build, score_texts
@@ -28,6 +30,7 @@ from tickerpulse.plans import jobs as J
 from tickerpulse.plans import monitor as M
 from tickerpulse.plans import ondemand as OD
 from tickerpulse.schemas import POSTS, PRICE_BARS, RUN_REQUESTS
+from tickerpulse.sources import store
 from tickerpulse.sources.store import workspace
 from tickerpulse.sources.tables import read_table
 
@@ -572,3 +575,65 @@ def q_request_stream(spark, root):
                         t.lexicon, t.lemmas, t.word_lists)
     run_to_end(job.start(_table_stream(spark, root, "run_requests", RUN_REQUESTS)))
     return job.read_history()
+
+
+# ---- trading sessions -----------------------------------------------------------------
+
+def _session_inputs(spark, root) -> tuple[Tables, DataFrame, DataFrame]:
+    """The landed tables, the refreshed prices, and the sentiment of each session with its next return."""
+    t = Tables(spark, root)
+    prices = PR.refresh_prices(t.price_bars, t.watchlist)
+    counted = S.session_posts(t.posts, t.watchlist, t.lexicon, t.word_lists, t.trading_days)
+    return t, prices, S.session_sentiment(counted, S.next_returns(prices, t.trading_days))
+
+
+def q_session_sentiment(spark, root):
+    """What was known about each ticker at a session's close, beside the return up to the next close."""
+    return _session_inputs(spark, root)[2]
+
+
+def q_sentiment_lead_lag(spark, root, most: int = 5):
+    """Whether mood leads the price or follows it: correlations at lags of up to ``most`` sessions."""
+    t, prices, sessions = _session_inputs(spark, root)
+    return S.lead_lag(sessions, prices, t.trading_days, most)
+
+
+def q_sentiment_backtest(spark, root, held: int = 5):
+    """What holding the best-liked tickers from close to close would have earned."""
+    t, prices, sessions = _session_inputs(spark, root)
+    return S.backtest(store.materialize(sessions), S.next_returns(prices, t.trading_days), t.trading_days, held)
+
+
+def q_return_direction_forecast(spark, root, split: str = "2022-01-01", model: str | None = None):
+    """The chance that each ticker rises by the next close, for sessions from ``split`` on.
+
+    The model learns from what was known before ``split`` and is saved; a folder given as ``model`` is used as it is.
+    """
+    t, prices, found = _session_inputs(spark, root)
+    rows = store.materialize(FC.session_features(found, S.next_returns(prices, t.trading_days), t.trading_days))
+    model = model or FC.learn_direction(rows, split, workspace(spark, "direction-model"))
+    return FC.forecast_direction(rows.where(F.col("trade_date") >= F.lit(split).cast("date")), model)
+
+
+def q_price_gaps(spark, root, end=None):
+    """Trading days for which watchlist tickers have no bar."""
+    t = Tables(spark, root)
+    return S.price_gaps(PR.refresh_prices(t.price_bars, t.watchlist), t.trading_days, end)
+
+
+# ---- posts over time --------------------------------------------------------------------
+
+def q_post_versions(spark, root):
+    """The daily pulls of each post, compacted into stretches of equal content."""
+    return P.post_versions(Tables(spark, root).posts)
+
+
+def q_mention_spikes(spark, root, window: int = 28, factor: int = 3, least: int = 5):
+    """Days on which a ticker is mentioned far more often than in the four weeks before."""
+    return mention_spikes(store.materialize(q_mention_counts_daily(spark, root)), window, factor, least)
+
+
+def q_watchlist_candidates(spark, root):
+    """Tickers that people write about with a dollar sign and that the watchlist lacks."""
+    t = Tables(spark, root)
+    return unlisted_cashtags(t.posts, t.watchlist)
