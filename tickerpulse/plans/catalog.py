@@ -24,6 +24,7 @@ from tickerpulse.operators.mentions import mention_spikes, mentioned_tickers, ti
 from tickerpulse.operators.requests import VALIDATION_COLUMNS, run_id_times
 from tickerpulse.operators.search import sort_key, top_n, top_n_per_group
 from tickerpulse.operators.sentiment import lexicon_build, score_texts
+from tickerpulse.operators.tagger import contextual_terms, learn_tags
 from tickerpulse.operators.tokens import filter_tokens, lemmatize, normalize_columns, tokenize
 from tickerpulse.plans import catch_up as CU
 from tickerpulse.plans import jobs as J
@@ -628,6 +629,13 @@ def q_post_versions(spark, root):
     return P.post_versions(Tables(spark, root).posts)
 
 
+def q_contextual_lemmatize(spark, root):
+    """The words of each current title with their part of speech in it, and the lemma that goes with that."""
+    t = Tables(spark, root)
+    titles = P.latest_post_versions(t.posts.select("id", "retrieved_utc", "title")).select("id", "title")
+    return contextual_terms(titles, learn_tags(t.tagged_tokens), t.lemmas, t.word_lists)
+
+
 def q_mention_spikes(spark, root, window: int = 28, factor: int = 3, least: int = 5):
     """Days on which a ticker is mentioned far more often than in the four weeks before."""
     return mention_spikes(store.materialize(q_mention_counts_daily(spark, root)), window, factor, least)
