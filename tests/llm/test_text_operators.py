@@ -133,6 +133,13 @@ def test_test_items_are_found_with_edits(spark):
     assert {r["text"] for r in decontamination.remove_contaminated(shared, items).collect()} == {"clean", "clean too"}
 
 
+def test_short_items_are_whole_words(spark):
+    items = spark.createDataFrame([(1, "art"), (2, "(b)")], "item_id long, text string")
+    rows = [(1, "a part of"), (2, "Art"), (3, "state of the art."), (4, "arts"), (5, "part art"), (6, "a(b)c")]
+    assert {(r["doc_id"], r["item_id"]) for r in decontamination.find_items(texts(spark, rows), items).collect()} == {
+        (2, 1), (3, 1), (5, 1), (6, 2)}
+
+
 def test_toxicity_on_texts_it_has_not_seen(spark):
     rng = random.Random(10)
     rows = [(f"{prose(rng, 40)} {'vilebrute' if i % 4 == 0 else 'mildsoul'} {prose(rng, 40)}", int(i % 4 == 0)) for i in range(600)]

@@ -35,6 +35,11 @@ def pieces(item: str, per_edit: int = PER_EDIT) -> list[tuple[int, str]]:
     return [(a, item[a:b]) for a, b in zip(cuts[:-1], cuts[1:])]
 
 
+def splits_word(text: str, at: int) -> bool:
+    """Whether a cut at ``at`` has a letter or digit on both sides."""
+    return 0 < at < len(text) and text[at - 1:at + 1].isalnum()
+
+
 def least_distance(pattern: str, text: str) -> int:
     """The fewest edits that turn ``pattern`` into some substring of ``text`` (Myers, 1999)."""
     n = len(pattern)
@@ -78,6 +83,8 @@ def _search(items: list[tuple[int, str]], per_edit: int):
                         if found.get(number) == 0 or (number, start) in tried:
                             continue
                         tried.add((number, start))
+                        if not edits and (splits_word(text, start) or splits_word(text, start + len(item))):
+                            continue
                         near = text[max(0, start - edits):start + len(item) + edits]
                         distance = 0 if item in near else least_distance(item, near) if edits else 1
                         if distance <= edits:
@@ -93,7 +100,8 @@ def find_items(docs: DataFrame, items: DataFrame, per_edit: int = PER_EDIT) -> D
     """Which documents (``doc_id``, ``text``) contain which test items (``item_id``, ``text``).
 
     Returns ``doc_id``, ``item_id`` and ``edits``, the fewest found, for each pair with fewer than one edit for
-    every ``per_edit`` characters; texts are compared in lower case with white space run together. Items that
+    every ``per_edit`` characters; texts are compared in lower case with white space run together. Items too short for
+    an edit don't count inside a longer word. Items that
     are null or blank are in no document, and neither are items in null texts. Other columns are ignored.
     Items are taken in blocks of ``BLOCK`` characters, each with its own pass over the documents.
     """
