@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from tickerpulse.operators.tokens import normalize_columns
 from tickerpulse.plans import catalog, ondemand
 from tickerpulse.sources.tables import read_table
 
@@ -56,3 +57,21 @@ def test_monitor_shuffles_text_of_winners_only(spark, sf_small):
     # Dropping copies of the winners, which carry their ticker, moves text as first values.
     assert len(shuffled) > 2 and not any(re.search(r"\b(title|selftext)#", row) for row in shuffled)
     assert all("stock#" in row for row in shuffled if "first#" in row)
+
+
+@pytest.mark.parametrize("name", ["ticker_mentions", "mention_counts_daily", "post_hot_scores", "top_posts", "top_posts_per_ticker",
+                                  "watchlist_candidates"])
+def test_counts_and_ranks_shuffle_no_text(spark, sf_small, name):
+    plan = getattr(catalog, f"q_{name}")(spark, sf_small)._jdf.queryExecution().explainString(
+        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+    assert shuffled and not any(re.search(r"\b(title|selftext)#", row) for row in shuffled)
+    if name in ("post_hot_scores", "top_posts"):
+        assert "selftext" not in plan and "title" not in plan
+
+
+def test_empty_texts_are_not_looked_up(spark, sf_small):
+    words = [read_table(spark, sf_small, t) for t in ("word_lists", "lemmas")]
+    texts = spark.createDataFrame([("",)] * 500 + [(None,)] * 500 + [("Fell",)], "a string")
+    out = normalize_columns(texts, {"b": "a"}, *words)
+    assert {(r["a"], r["b"]): r["count"] for r in out.groupBy("a", "b").count().collect()} == {("", ""): 500, (None, None): 500, ("Fell", "fall"): 1}

@@ -19,6 +19,7 @@ CONFS = {
     "null": None,
     "trunc": '{"ticker": "VOLT", "limit": 100, "sor',
     "array": '[1, 2]',
+    "more_keys": '{"ticker": "Z", "limit": 1}, "x": 2',
     "blank": '{"ticker": "  ", "limit": 3}',
     "num_ticker": '{"ticker": 5, "limit": 3}',
     "str_limit": '{"ticker": "Z", "limit": "100"}',
@@ -32,6 +33,7 @@ CONFS = {
     "range": '{"ticker": "Z", "limit": 1, "time_range": "ALL"}',
 }
 EXPECTED = {"ok": None, "ok_opts": None, "null": "no_conf", "trunc": "bad_json", "array": "bad_json",
+            "more_keys": "bad_json",
             "blank": "no_ticker", "num_ticker": "no_ticker", "str_limit": "bad_limit", "frac": "bad_limit",
             "zero": "bad_limit", "nolimit": "bad_limit", "nulllimit": "bad_limit", "big": None,
             "sort": "bad_sort_method", "sortnull": "bad_sort_method", "range": "bad_time_range"}

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tickerpulse.functions import text as tx
 from tickerpulse.functions import times
 from tickerpulse.operators.dims import row_bound, small_side, watchlist_tickers
-from tickerpulse.operators.posts import latest_post_versions
+from tickerpulse.operators.posts import latest_post_versions, latest_pulls
 
 MENTION_COLUMNS = ["stock", "title_mentions", "body_mentions"]
 
@@ -48,6 +48,20 @@ def ticker_mentions(df: DataFrame, watchlist: DataFrame, keys: list[str] | None
                  F.sum(F.lit(1) - F.col("in_title")).cast("bigint").alias("body_mentions")))
 
 
+def latest_mentions(posts: DataFrame, watchlist: DataFrame, keys: list[str] | None = None,
+                    case_sensitive: bool = False) -> DataFrame:
+    """:func:`ticker_mentions` of each post's current version, by ``id`` and ``keys``.
+
+    Tickers are counted where the posts are read, for every pull, and only the counts are joined to the last pulls.
+    """
+    keys = ["id", *(keys or [])]
+    # The row number keeps copies of a pull apart, until one of them is dropped.
+    rows = posts.withColumn("row", F.monotonically_increasing_id())
+    counts = ticker_mentions(rows, watchlist, ["row", "retrieved_utc", *keys], case_sensitive=case_sensitive)
+    return (counts.join(latest_pulls(posts), ["id", "retrieved_utc"]).dropDuplicates(["id", "stock"])
+            .select(*keys, *MENTION_COLUMNS))
+
+
 def mentioned_tickers(df: DataFrame, watchlist: DataFrame, keys: list[str] | None = None,
                       title: str = "title", body: str = "selftext", case_sensitive: bool = False) -> DataFrame:
     """``keys + [stock]`` for every distinct watchlist ticker a row's title or body names.

@@ -41,6 +41,11 @@ def latest_post_versions(posts: DataFrame, as_of=None) -> DataFrame:
     return latest.select(*[F.col("r")[c].alias(c) for c in cols])
 
 
+def latest_pulls(posts: DataFrame) -> DataFrame:
+    """``id`` and ``retrieved_utc`` of each post's last pull."""
+    return posts.groupBy("id").agg(F.max("retrieved_utc").alias("retrieved_utc"))
+
+
 def self_posts(posts: DataFrame) -> DataFrame:
     """Text posts only (``is_self`` true), every other column unchanged."""
     return posts.where(F.col("is_self"))

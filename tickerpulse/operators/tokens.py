@@ -83,23 +83,25 @@ def normalize_columns(df: DataFrame, columns: dict[str, str], word_lists: DataFr
     """Replace or add columns with the normalised text of source columns.
 
     ``columns`` maps an output column to its source column. All distinct texts of all
-    sources are normalised together, once each, then joined back by text key.
+    sources are normalised together, once each, then joined back by text key. Null and empty texts
+    are their own result; each such row has a key of its own, so that they don't meet in one task.
     """
     keyed = df
     key_cols = {}
     for out, src in columns.items():
         k = f"_k_{out}"
-        keyed = keyed.withColumn(k, tx.text_key(F.col(src)))
+        keyed = keyed.withColumn(k, F.when(F.col(src) != "", tx.text_key(F.col(src)))
+                                 .otherwise(F.monotonically_increasing_id().cast("string")))
         key_cols[out] = (k, src)
     texts = None
     for out, (k, src) in key_cols.items():
-        part = keyed.select(F.col(k).alias("key"), F.col(src).alias("text")).where(F.col("text").isNotNull())
+        part = keyed.select(F.col(k).alias("key"), F.col(src).alias("text")).where(F.col("text") != "")
         texts = part if texts is None else texts.unionByName(part)
     cleaned = normalize_texts(texts, word_lists, lemmas)
     out_df = keyed
     for out, (k, src) in key_cols.items():
         c = cleaned.select(F.col("key").alias(k), F.col("cleaned").alias(f"_c_{out}"))
-        out_df = out_df.join(c, k, "left")
+        out_df = out_df.join(c, k, "left").withColumn(f"_c_{out}", F.when(F.col(src) == "", "").otherwise(F.col(f"_c_{out}")))
     result_cols = []
     for c in df.columns:
         if c in columns:

@@ -20,7 +20,7 @@ from tickerpulse.operators import quality as Q
 from tickerpulse.operators import rollup as R
 from tickerpulse.operators import sessions as S
 from tickerpulse.operators import sketches as SK
-from tickerpulse.operators.mentions import mention_spikes, mentioned_tickers, ticker_mentions, unlisted_cashtags
+from tickerpulse.operators.mentions import latest_mentions, mention_spikes, mentioned_tickers, unlisted_cashtags
 from tickerpulse.operators.requests import VALIDATION_COLUMNS, run_id_times
 from tickerpulse.operators.search import sort_key, top_n, top_n_per_group
 from tickerpulse.operators.sentiment import lexicon_build, score_texts
@@ -100,20 +100,17 @@ def q_collapse_newlines(spark, root):
     return latest.select(F.col("id").alias("post_id"), tx.collapse_newlines(F.col("selftext")).alias("text_cleaned"))
 
 
-def _latest_mentions(t: Tables, case_sensitive: bool = False) -> DataFrame:
-    latest = P.latest_post_versions(t.posts)
-    return ticker_mentions(latest, t.watchlist, keys=["id"], case_sensitive=case_sensitive)
-
-
 def q_ticker_mentions(spark, root):
     """Watchlist tickers each current post names, with title and body counts."""
-    m = _latest_mentions(Tables(spark, root))
+    t = Tables(spark, root)
+    m = latest_mentions(t.posts, t.watchlist)
     return m.select(F.col("id").alias("post_id"), "stock", "title_mentions", "body_mentions")
 
 
 def q_ticker_mentions_case_sensitive(spark, root):
     """Exact-case ticker mentions."""
-    m = _latest_mentions(Tables(spark, root), case_sensitive=True)
+    t = Tables(spark, root)
+    m = latest_mentions(t.posts, t.watchlist, case_sensitive=True)
     return m.select(F.col("id").alias("post_id"), "stock", "title_mentions", "body_mentions")
 
 
@@ -137,7 +134,7 @@ def q_strip_ticker_whole_word(spark, root):
 
 def q_post_hot_scores(spark, root):
     """Hot rank of every current post."""
-    latest = P.latest_post_versions(Tables(spark, root).posts)
+    latest = P.latest_post_versions(Tables(spark, root).posts.select("id", "retrieved_utc", "created_utc", "ups", "downs"))
     return latest.select("id", (F.col("ups") - F.col("downs")).alias("score"), sort_key("hot").alias("hot"))
 
 
@@ -145,15 +142,17 @@ def q_top_posts(spark, root, sort_method: str = "new", limit: int = DEFAULT_LIMI
     """The first posts of the whole table by a sort order."""
     if sort_method == "relevance":
         raise ValueError("relevance needs a ticker")
-    latest = P.latest_post_versions(Tables(spark, root).posts)
+    latest = P.latest_post_versions(Tables(spark, root).posts.select(
+        "id", "retrieved_utc", "created_utc", "ups", "downs", "num_comments"))
     return top_n(latest, sort_key(sort_method), limit).select("id", "sort_key", "rank")
 
 
 def q_top_posts_per_ticker(spark, root, limit: int = DEFAULT_LIMIT, as_of=None):
     """Newest self posts per watchlist ticker, pinned included."""
     t = Tables(spark, root)
-    cands = P.self_posts(P.latest_post_versions(t.posts, as_of))
-    pairs = mentioned_tickers(cands, t.watchlist, keys=["id", "created_utc"])
+    posts = t.posts if as_of is None else P.visible_at(t.posts, as_of)
+    pairs = (mentioned_tickers(P.self_posts(posts), t.watchlist, keys=["id", "retrieved_utc", "created_utc"])
+             .join(P.latest_pulls(posts), ["id", "retrieved_utc"]).dropDuplicates(["id", "stock"]))
     ranked = top_n_per_group(pairs, ["stock"], F.col("created_utc"), limit)
     return ranked.select("stock", F.col("id").alias("post_id"),
                          times.epoch_to_timestamp(F.col("created_utc")).alias("created_utc"), "rank")
@@ -340,9 +339,8 @@ def q_approx_compound_quantiles(spark, root):
 
 
 def _daily_mentions(t: Tables) -> DataFrame:
-    latest = P.latest_post_versions(t.posts).withColumn(
-        "post_date", F.to_date(times.epoch_to_timestamp(F.col("created_utc"))))
-    m = ticker_mentions(latest, t.watchlist, keys=["id", "post_date"])
+    posts = t.posts.withColumn("post_date", F.to_date(times.epoch_to_timestamp(F.col("created_utc"))))
+    m = latest_mentions(posts, t.watchlist, ["post_date"])
     return m.select(F.col("stock").alias("ticker"), "post_date", "id", "title_mentions")
 
 
