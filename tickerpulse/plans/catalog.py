@@ -282,6 +282,14 @@ def q_monitor_backfill(spark, root):
     return J.run_backfill(wh, t.posts, t.watchlist, t.lexicon, t.lemmas, t.word_lists)
 
 
+def q_history_purge_deleted(spark, root):
+    """The replayed history without the text and author names of posts since deleted at the source."""
+    t = Tables(spark, root)
+    wh = J.Warehouse(spark, workspace(spark, "history_purge_deleted"))
+    J.run_backfill(wh, t.posts, t.watchlist, t.lexicon, t.lemmas, t.word_lists)
+    return J.purge_deleted(wh, t.posts)
+
+
 def rollup_history(spark, root) -> DataFrame:
     """The replayed history with the columns rollups read (text left unnormalised)."""
     t = Tables(spark, root)

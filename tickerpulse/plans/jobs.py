@@ -120,6 +120,27 @@ def run_backfill(wh: Warehouse, posts: DataFrame, watchlist: DataFrame, lexicon:
     return wh.read_history()
 
 
+def purge_deleted(wh: Warehouse, posts: DataFrame) -> DataFrame:
+    """Remove what was deleted at the source from the stored history, and return the history.
+
+    Where a post's newest landed row has the body ``[deleted]`` or ``[removed]``, its text goes from all its loads; where
+    that row has no author name, the name goes. Titles, counts and scores stay, so rollups don't change. Only load dates
+    that still hold such text or names are written again, in place of their old files. Doing it twice changes nothing.
+    """
+    gone = P.latest_post_versions(posts.select(
+        "id", "retrieved_utc", F.coalesce(F.col("selftext").isin("[deleted]", "[removed]"), F.lit(False)).alias("no_text"),
+        F.col("author.name").isNull().alias("no_author"))).where("no_text or no_author")
+    marked = wh.read_history().join(gone.select(F.col("id").alias("post_id"), "no_text", "no_author"), "post_id", "left")
+    held = ((F.col("no_text") & F.coalesce("text", "text_cleaned").isNotNull()) | (F.col("no_author") & F.col("author_name").isNotNull()))
+    dated = marked.withColumn(LOAD_DATE, F.to_date("saved_dt_utc"))
+    days = F.broadcast(dated.where(held).select(LOAD_DATE).distinct())  # one row for each day of the calendar at most
+    emptied = {"text": "no_text", "text_cleaned": "no_text", "author_name": "no_author"}
+    purged = dated.join(days, LOAD_DATE, "left_semi").select(*[
+        F.when(~F.coalesce(emptied[c], F.lit(False)), F.col(c)).alias(c) if c in emptied else F.col(c) for c in names(SCORED)])
+    append_history(wh, store.materialize(purged), replace_days=True)
+    return wh.read_history()
+
+
 def refresh_daily_sentiment(wh: Warehouse, history: DataFrame, dedupe: bool = False) -> DataFrame:
     """Rebuild the daily sentiment table from the history and swap it in whole.
 
