@@ -1,9 +1,8 @@
-"""Remove passages that an earlier document already has, by factoring documents against the corpus.
+"""Remove passages that an earlier document already has.
 
-Each document is parsed into phrases that stand in an index of the whole corpus, spread over
-the cluster by phrase. A phrase that an earlier document holds continues a copied factor; where
-a factor starts or ends, its boundary is checked window by window. Factors of ``length`` words or
-more become duplicate spans.
+Passages are found as repeated windows of words, see :mod:`tickerpulse.llm.repeats`: documents fall into phrases at
+places that their content picks, equal phrases are matched by hash over the whole corpus, and phrases that differ around
+the same place are compared window by window.
 """
 
 from __future__ import annotations
