@@ -85,6 +85,23 @@ def test_texts_that_share_less_than_a_passage_stay(spark):
     assert sorted((r["doc_id"], r["text"]) for r in got) == rows
 
 
+def test_common_anchor_is_split_without_a_row_for_each_window(spark):
+    # Made-up strings around one anchor: 90 bytes that all share, between bytes of their own.
+    rng = random.Random(5)
+    what = repeats.Windows(words=False, length=80, anchor=8, earlier=False)
+    shared = bytes(rng.randrange(256) for _ in range(90))
+    rows = []
+    for i in range(40):
+        text = bytes(rng.randrange(256) for _ in range(59)) + bytes([i]) + shared + bytes([i] * 60)
+        rows.append((1, i, i, 1, 40, 60 + 40, text))
+    contexts = spark.createDataFrame(rows, repeats.CONTEXT)
+    pieces = contexts.mapInArrow(repeats._cut_pieces(what, 10), repeats.PIECE)
+    windows = len(rows) * (210 - 80 + 1)
+    assert pieces.count() <= windows / 8
+    assert pieces.agg({"size": "sum"}).first()[0] == windows
+    assert [r["count"] for r in pieces.groupBy("part").count().where("count > 1").collect()] == [40, 40]
+
+
 def test_no_rows(spark):
     assert remove_copied_passages(frame(spark, [])).count() == 0
     assert remove_long_matches(frame(spark, [])).count() == 0

@@ -8,8 +8,11 @@ anchor, about ``(length - k) / 2`` windows long. Only one row per phrase is shuf
 * A phrase whose anchor occurs once holds no repeat.
 * A phrase that occurs several times is repeated as a whole.
 * Where an anchor stands in different phrases, one copy of each different phrase is compared
-  window by window: for common anchors in one task that gets many anchors, for anchors with
-  more than ``GROUP`` different phrases by a distributed count of their windows.
+  window by window, in one task that gets many anchors.
+* An anchor with more than ``GROUP`` different phrases is split first. Each phrase is cut into
+  pieces of neighbouring windows, placed by their distance from the anchor. Pieces can only share
+  a window if they agree in the symbols that all their windows have, so only those stay together.
+  Equal pieces become one. Groups that are still too large are split again, into smaller pieces.
 
 No text is compared with all others, no group of copies is gathered, and nothing goes through
 Spark's driver. Windows are equal when two 64-bit hashes are.
@@ -27,17 +30,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerpulse.llm import sequences
-from tickerpulse.llm.tables import whole_keys, written
+from tickerpulse.llm.tables import slices, whole_keys, written
 
-#: Different phrases around one anchor that a single task compares.
-GROUP = 100
+#: Different phrases around one anchor that a single task compares. The work grows in line with their number.
+GROUP = 5_000
+#: Pieces into which a window's length is cut at each split.
+PIECES = 8
 #: A phrase that makes up more than one in ``SHARES`` of all phrases is joined by broadcast. There are fewer than
 #: ``SHARES`` of those, however large the corpus.
 SHARES = 1_000
 
-PHRASE = "key long, doc_id long, start int, size int, anchor long, content long"
-CONTEXT = "anchor long, content long, doc_id long, n long, kinds long, symbols binary"
-WINDOW = "anchor long, content long, doc_id long, n long, window long, at int"
+#: The low bits of a k-gram's hash make room for its place.
+PLACES = np.uint64((1 << 32) - 1)
+
+PHRASE = "key long, doc_id long, start int, size int, lead int, anchor long, content long"
+CONTEXT = "anchor long, content long, doc_id long, n long, kinds long, lead int, symbols binary"
+PIECE = "anchor long, content long, doc_id long, n long, part long, same long, at int, size int, lead int, symbols binary"
 RUNS = "anchor long, content long, runs array<struct<a:int,b:int>>"
 
 
@@ -64,16 +72,15 @@ class Windows:
         return sequences.BYTE_VALUES[data], starts[:-1], starts[1:] - 1
 
     def phrases(self, values: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Text number, start, size, anchor and content hash of every phrase."""
+        """Text number, start, size, symbols before the anchor, anchor and content hash of every phrase."""
         n = self.length
         has = np.flatnonzero(last - first >= n)
         if not len(has):
-            return tuple(np.zeros(0, dtype=np.int64) for _ in range(5))
+            return tuple(np.zeros(0, dtype=np.int64) for _ in range(6))
         prefix = sequences.prefix_hashes(values)
         grams = sequences.window_hashes(prefix, self.anchor)
         # The low bits hold the place, so that the leftmost of equal k-grams is the anchor.
-        places = np.uint64((1 << int(len(grams)).bit_length()) - 1)
-        anchors = sequences.sliding_min(grams & ~places | np.arange(len(grams), dtype=np.uint64), n - self.anchor + 1)
+        anchors = sequences.sliding_min(grams & ~PLACES | np.arange(len(grams), dtype=np.uint64), n - self.anchor + 1)
         begin, end = first[has], last[has] - n + 1
         changes = np.flatnonzero(anchors[1:] != anchors[:-1]) + 1
         cuts = np.unique(np.concatenate((changes, begin, end)))
@@ -81,16 +88,21 @@ class Windows:
         inside = (owner >= 0) & (cuts < end[owner])
         starts, ends, owner = cuts[inside], np.append(cuts[1:], len(anchors))[inside], owner[inside]
         content = sequences.stretch_hashes(prefix, starts, ends - 1 + n)
-        return has[owner], starts - begin[owner], ends - starts, grams[anchors[starts] & places].view(np.int64), content.view(np.int64)
+        at = (anchors[starts] & PLACES).astype(np.int64)
+        return has[owner], starts - begin[owner], ends - starts, at - starts, grams[at].view(np.int64), content.view(np.int64)
 
-    def expand(self, contexts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The hash, owner and offset of every window of some phrases' symbols."""
+    def joined(self, contexts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Some phrases' symbols end to end, their prefix hashes, and where each phrase starts and how long it is."""
         kind = np.uint64 if self.words else np.uint8
         data = np.frombuffer(b"".join(contexts), dtype=kind)
         sizes = np.array([len(c) for c in contexts], dtype=np.int64) // np.dtype(kind).itemsize
-        starts = np.cumsum(sizes) - sizes
-        hashes = sequences.window_hashes(
-            sequences.prefix_hashes(data if self.words else sequences.BYTE_VALUES[data]), self.length)
+        prefix = sequences.prefix_hashes(data if self.words else sequences.BYTE_VALUES[data])
+        return data, prefix, np.cumsum(sizes) - sizes, sizes
+
+    def expand(self, contexts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The hash, owner and offset of every window of some phrases' symbols."""
+        _, prefix, starts, sizes = self.joined(contexts)
+        hashes = sequences.window_hashes(prefix, self.length)
         count = sizes - self.length + 1
         owner = np.repeat(np.arange(len(contexts)), count)
         offset = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)
@@ -103,11 +115,11 @@ def _find_phrases(what: Windows):
             texts = batch.column("text").to_pylist()
             keys, ids = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("key", "doc_id"))
             for a, b in sequences.chunks(texts):
-                owner, start, size, anchor, content = what.phrases(*what.symbols(texts[a:b]))
+                owner, start, size, lead, anchor, content = what.phrases(*what.symbols(texts[a:b]))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(keys[a:b][owner]), pa.array(ids[a:b][owner]), pa.array(start.astype(np.int32)),
-                     pa.array(size.astype(np.int32)), pa.array(anchor), pa.array(content)],
-                    names=["key", "doc_id", "start", "size", "anchor", "content"])
+                     pa.array(size.astype(np.int32)), pa.array(lead.astype(np.int32)), pa.array(anchor), pa.array(content)],
+                    names=["key", "doc_id", "start", "size", "lead", "anchor", "content"])
     return run
 
 
@@ -120,13 +132,13 @@ def _cut_contexts(what: Windows):
                     data, bounds, *_ = sequences.words(texts[a:b])
                 else:
                     data, bounds = sequences.join_texts(texts[a:b])
-                rows = [(w["anchor"], w["content"], w["doc_id"], w["n"], w["kinds"],
+                rows = [(w["anchor"], w["content"], w["doc_id"], w["n"], w["kinds"], w["lead"],
                          data[(at := first + w["start"]):at + w["size"] - 1 + what.length].tobytes())
                         for first, ws in zip(bounds, wanted[a:b]) for w in ws]
                 yield pa.RecordBatch.from_arrays(
                     [*(pa.array([r[i] for r in rows], pa.int64()) for i in range(5)),
-                     pa.array([r[5] for r in rows], pa.binary())],
-                    names=["anchor", "content", "doc_id", "n", "kinds", "symbols"])
+                     pa.array([r[5] for r in rows], pa.int32()), pa.array([r[6] for r in rows], pa.binary())],
+                    names=["anchor", "content", "doc_id", "n", "kinds", "lead", "symbols"])
     return run
 
 
@@ -141,7 +153,7 @@ def _as_runs(owner: np.ndarray, offset: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 def _compare(what: Windows):
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in whole_keys(frames, "anchor", 10_000):
+        for frame in whole_keys(frames, "anchor", GROUP):
             found = solve(frame)
             if found is not None:
                 yield found
@@ -166,19 +178,61 @@ def _compare(what: Windows):
     return run
 
 
-def _list_windows(what: Windows):
+def _cut_pieces(what: Windows, step: int):
+    """Cut phrases where the distance of a window's start from the anchor is a multiple of ``step``.
+
+    ``part`` is equal for pieces of one anchor and distance that agree in the symbols all their windows have,
+    ``same`` for pieces that agree in all symbols.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(0, batch.num_rows, 2_000):
-                part = batch.slice(i, 2_000)
-                hashes, owner, offset = what.expand(part.column("symbols").to_pylist())
-                rows = part.select(["anchor", "content", "doc_id", "n"]).take(pa.array(owner))
-                yield pa.RecordBatch.from_arrays(
-                    [*rows.columns, pa.array(hashes), pa.array(offset.astype(np.int32))],
-                    names=[*rows.schema.names, "window", "at"])
+        for batch in slices(batches, 2_000):
+            data, prefix, starts, sizes = what.joined(batch.column("symbols").to_pylist())
+            first = -batch.column("lead").to_numpy().astype(np.int64)
+            end = first + sizes - what.length + 1
+            count = (end - 1) // step - first // step + 1
+            owner = np.repeat(np.arange(len(first)), count)
+            block = (first // step)[owner] + np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)
+            a, b = np.maximum(block * step, first[owner]), np.minimum(block * step + step, end[owner])
+            anchor = (starts - first)[owner]
+            core = sequences.stretch_hashes(prefix, anchor + block * step + step - 1, anchor + block * step + what.length)
+            same = sequences.stretch_hashes(prefix, anchor + a, anchor + b - 1 + what.length)
+            group = batch.column("anchor").to_numpy().view(np.uint64)[owner]
+            part = sequences.mix(core + sequences.mix(group + sequences.mix(block.view(np.uint64))))
+            symbols = [data[x:y].tobytes() for x, y in zip(anchor + a, anchor + b - 1 + what.length)]
+            yield pa.RecordBatch.from_arrays(
+                [*batch.select(["anchor", "content", "doc_id", "n"]).take(pa.array(owner)).columns,
+                 pa.array(part.view(np.int64)), pa.array(same.view(np.int64)),
+                 *(pa.array(x.astype(np.int32)) for x in (a - first[owner], b - a, -a)), pa.array(symbols, pa.binary())],
+                names=["anchor", "content", "doc_id", "n", "part", "same", "at", "size", "lead", "symbols"])
     return run
 
 
+def _repeats_inside(what: Windows, contexts: DataFrame, step: int) -> DataFrame:
+    """Which windows of each different phrase are repeated in another phrase of its anchor."""
+    few = (contexts.where(F.col("kinds") <= GROUP).repartition("anchor").sortWithinPartitions("anchor")
+           .mapInPandas(_compare(what), RUNS))
+    large = contexts.where(F.col("kinds") > GROUP)
+    if large.isEmpty():
+        return few
+    pieces = written(large.mapInArrow(_cut_pieces(what, step), PIECE), "pieces")
+    different = written(pieces.groupBy("part", "same").agg(
+        F.sum("n").alias("n"), F.min("doc_id").alias("doc_id"), F.any_value("lead").alias("lead"),
+        F.any_value("symbols").alias("symbols")), "different-pieces")
+    parts = different.groupBy("part").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
+    inside = _repeats_inside(what, written(different.join(parts, "part").select(
+        F.col("part").alias("anchor"), F.col("same").alias("content"), "doc_id", "n", "kinds", "lead", "symbols"),
+        "contexts"), max(1, step // PIECES))
+    known = different.select("part", "same", F.col("n").alias("places"), F.col("doc_id").alias("least")).join(
+        inside.select(F.col("anchor").alias("part"), F.col("content").alias("same"), "runs"), ["part", "same"], "left")
+    whole = F.col("least") < F.col("doc_id") if what.earlier else F.col("places") > 1
+    at = F.col("at")
+    runs = F.when(whole, F.array(F.struct(at.alias("a"), (at + F.col("size")).alias("b")))).otherwise(
+        F.transform("runs", lambda r: F.struct((at + r["a"]).alias("a"), (at + r["b"]).alias("b"))))
+    many = (pieces.drop("symbols").join(known, ["part", "same"]).select("anchor", "content", runs.alias("runs"))
+            .where("runs is not null").groupBy("anchor", "content").agg(F.flatten(F.collect_list("runs")).alias("runs")))
+    return few.unionByName(many)
+
+
 def repeated_spans(docs: DataFrame, what: Windows) -> DataFrame:
     """Where repeated windows cover the texts of ``docs`` (``key``, ``doc_id``, ``text``).
 
@@ -189,27 +243,18 @@ def repeated_spans(docs: DataFrame, what: Windows) -> DataFrame:
     docs = docs.select("key", F.coalesce("doc_id", F.lit(2**63 - 1)).alias("doc_id"), "text")
     found = written(docs.mapInArrow(_find_phrases(what), PHRASE), "phrases")
     phrases = found.groupBy("anchor", "content").agg(
-        F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "key", "start", "size")).alias("first"))
+        F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "key", "start", "size", "lead")).alias("first"))
     anchors = (phrases.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds"), F.sum("n").alias("places"))
                .where("places > 1"))
     shared = written(phrases.join(anchors, "anchor").select("anchor", "content", "n", "first.*", "kinds"), "shared")
 
     wanted = shared.where("kinds > 1").groupBy("key").agg(
-        F.collect_list(F.struct("anchor", "content", "doc_id", "n", "start", "size", "kinds")).alias("wanted"))
+        F.collect_list(F.struct("anchor", "content", "doc_id", "n", "start", "size", "lead", "kinds")).alias("wanted"))
     contexts = written(docs.select("key", "text").join(wanted, "key").mapInArrow(_cut_contexts(what), CONTEXT),
                        "contexts")
-    few = (contexts.where(F.col("kinds") <= GROUP).repartition("anchor").sortWithinPartitions("anchor")
-           .mapInPandas(_compare(what), RUNS))
-    windows = contexts.where(F.col("kinds") > GROUP).mapInArrow(_list_windows(what), WINDOW)
-    counts = windows.groupBy("anchor", "window").agg(F.sum("n").alias("places"), F.min("doc_id").alias("least"))
-    # Phrases that occur several times are repeats as a whole, unless only earlier documents count.
-    repeated, open_ = (F.expr("least < doc_id"), F.lit(True)) if what.earlier else (F.lit(True), F.col("n") == 1)
-    many = (windows.where(open_).join(counts.where("places > 1"), ["anchor", "window"]).where(repeated)
-            .groupBy("anchor", "content")
-            .agg(F.collect_list(F.struct(F.col("at").alias("a"), (F.col("at") + 1).alias("b"))).alias("runs")))
-
+    inside = _repeats_inside(what, contexts, max(1, what.length // PIECES))
     parts = written(shared.select("anchor", "content", "n", F.col("doc_id").alias("least"))
-                    .join(few.unionByName(many), ["anchor", "content"], "left").where("n > 1 or runs is not null"),
+                    .join(inside, ["anchor", "content"], "left").where("n > 1 or runs is not null"),
                     "repeated-phrases")
     common = F.col("n") > found.count() / SHARES
     often, phrase = F.broadcast(parts.where(common)), ["anchor", "content"]
