@@ -3,7 +3,8 @@
 A text is the sequence of its shingles of five words, each labelled with how often it has occurred before. Each
 of ``SKETCHES`` hash functions picks the ``PICKED`` smallest labelled shingles and keeps them in text order, so
 texts share a sketch the likelier, the closer they are in edits. Texts that share one are candidates. Two texts
-are linked if an alignment matches enough of their shingles in order.
+are linked if they share enough shingles and an alignment matches enough of their words in order. An edit changes
+one word but five shingles, so copies with some edits share far fewer shingles than words.
 
 Equal texts count as one throughout. Texts that share several sketches are compared in one place only. A
 sketch that more than ``GROUP`` different texts share is dealt out, anew for each hash function, with the text
@@ -23,12 +24,14 @@ from pyspark.sql import functions as F
 
 from tickerpulse.llm import sequences
 from tickerpulse.llm.components import components
-from tickerpulse.llm.tables import row_key, whole_keys, written
+from tickerpulse.llm.tables import free_name, row_key, whole_keys, written
 from tickerpulse.sources.tables import read_table
 
 SHINGLE = 5
-SKETCHES = 16
+SKETCHES = 24
 PICKED = 3
+#: The share of two texts' shingles that must be common to both before their words are aligned.
+SHARED = 0.4
 #: Different texts that are compared in one place.
 GROUP = 1_000
 
@@ -67,10 +70,10 @@ def sketches(hashes: np.ndarray) -> np.ndarray:
 
 
 def matched_in_order(a: np.ndarray, b: np.ndarray, least: float) -> int:
-    """The most shingles of ``a`` and ``b`` that match in order, inside the band that can reach ``least``.
+    """The most words of ``a`` and ``b`` that match in order, inside the band that can reach ``least``.
 
     Bit-parallel longest common subsequence. Texts with a similarity of ``least`` or more leave at most a
-    share ``(1 - least) / (1 + least)`` of their shingles unmatched, which bounds how far matches shift.
+    share ``(1 - least) / (1 + least)`` of their words unmatched, which bounds how far matches shift.
     """
     band = int((len(a) + len(b)) * (1 - least) / (1 + least)) + 1
     short = min(len(a), len(b))
@@ -104,7 +107,8 @@ def link_group(texts: list[str], least: float) -> list[tuple[int, int]]:
     connected yet are aligned.
     """
     words, bounds, *_ = sequences.words(texts)
-    rows = [shingles(words[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
+    said = [words[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
+    rows = [shingles(w) for w in said]
     sizes = np.array([len(r) for r in rows])
     _, ids = np.unique(np.concatenate([labelled(r) for r in rows]), return_inverse=True)
     owner = np.repeat(np.arange(len(rows)), sizes)
@@ -116,12 +120,12 @@ def link_group(texts: list[str], least: float) -> list[tuple[int, int]]:
         count = ends[own] - starts[own]
         at = np.repeat(starts[own] - np.cumsum(count) + count, count) + np.arange(count.sum())
         shared = np.bincount(owners[at], minlength=len(rows))
-        close = (shared >= least * (sizes[i] + sizes - shared)) & (shared > 0)
+        close = (shared >= SHARED * (sizes[i] + sizes - shared)) & (shared > 0)
         close[:i + 1] = False
         for j in np.flatnonzero(close):
             if group[i] != group[j]:
-                both = matched_in_order(rows[i], rows[j], least)
-                if both >= least * (sizes[i] + sizes[j] - both):
+                both = matched_in_order(said[i], said[j], least)
+                if both >= least * (len(said[i]) + len(said[j]) - both):
                     links.append((i, int(j)))
                     group[group == group[j]] = group[i]
     return links
@@ -143,11 +147,22 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def near_duplicate_classes(docs: DataFrame, least: float = 0.8) -> DataFrame:
     """The class of near duplicates each document is in, from ``doc_id`` and ``text``.
 
-    Similarity is the shingles matched in order, over all shingles of both texts less those. Classes join
-    documents that a chain of similar texts connects. Returns for each row ``doc_id``, ``class_id`` (the smallest
-    id in the class) and ``kept`` (whether that is the row's own). Equal texts are in one class; null texts and
-    texts without words are alone. Other columns are ignored; rows that repeat an id are kept or not together.
+    Similarity is the words matched in order, over all words of both texts less those; texts that share less than
+    ``SHARED`` of their shingles aren't compared. Classes join documents that a chain of similar texts connects.
+    Returns for each row ``doc_id``, ``class_id`` (the smallest id in the class) and ``kept``: true for one text of
+    the class, which has that id. Equal texts are in one class; null texts and texts without words are alone and
+    kept. A null id counts as the largest. Other columns are ignored; rows that repeat both id and text are kept or
+    not together.
     """
+    return _classed(docs, least).select("doc_id", "class_id", "kept")
+
+
+def _text_key(docs: DataFrame) -> DataFrame:
+    return docs.select("doc_id", "text").withColumn("key", F.xxhash64("text"))
+
+
+def _classed(docs: DataFrame, least: float) -> DataFrame:
+    """The classes, with the ``key`` of each row's text."""
     def link(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in whole_keys(frames, "place"):
             for _, group in frame.groupby("place"):
@@ -156,7 +171,7 @@ def near_duplicate_classes(docs: DataFrame, least: float = 0.8) -> DataFrame:
                 links = link_group(group["text"].tolist(), least)
                 yield pd.DataFrame([(keys[i], keys[j]) for i, j in links], columns=["a", "b"], dtype="int64")
 
-    docs = docs.select("doc_id", "text").withColumn("key", F.xxhash64("text"))
+    docs = _text_key(docs)
     worded = docs.where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     first = worded.groupBy("key").agg(F.min("doc_id").alias("doc_id"))
     shared = written(docs.mapInArrow(_sketch, "key long, bucket long").distinct(), "sketches")
@@ -196,18 +211,22 @@ def near_duplicate_classes(docs: DataFrame, least: float = 0.8) -> DataFrame:
         groups = written(components(known.unionByName(compared(pairs))), "text-groups")
     named = first.join(groups.withColumnRenamed("node", "key"), "key", "left").withColumn(
         "component", F.coalesce("component", "key"))
-    classes = (named.join(named.groupBy("component").agg(F.min("doc_id").alias("class_id")), "component")
-               .select("key", "class_id"))
+    best = F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "key"))
+    classes = (named.join(named.groupBy("component").agg(best.alias("best")), "component")
+               .select("key", F.col("best.doc_id").alias("class_id"), F.col("best.key").alias("kept_key")))
     alone = docs.where("text is null or not text rlike '[^\\\\x20\\\\x09-\\\\x0D]'").select(
-        "doc_id", F.col("doc_id").alias("class_id"))
-    return (worded.join(classes, "key").select("doc_id", "class_id").unionByName(alone)
-            .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("class_id"))))
+        "doc_id", "key", F.col("doc_id").alias("class_id"), F.lit(True).alias("kept"))
+    kept = F.col("doc_id").eqNullSafe(F.col("class_id")) & (F.col("key") == F.col("kept_key"))
+    return worded.join(classes, "key").select("doc_id", "key", "class_id", kept.alias("kept")).unionByName(alone)
 
 
 def drop_near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
-    """One document of each class of near duplicates, the one with the smallest ``doc_id``; null ids stay."""
-    dropped = near_duplicate_classes(docs, least).where("not kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti")
+    """All columns of one document of each class of near duplicates, as ``near_duplicate_classes`` keeps them."""
+    row = free_name(docs, "row")
+    dropped = _classed(docs, least).where("not kept").select(row_key("doc_id", "key").alias(row)).distinct()
+    key = F.xxhash64("text")
+    return (docs.withColumn(row, F.xxhash64(F.col("doc_id"), key, F.col("doc_id").isNull(), key.isNull()))
+            .join(dropped, row, "left_anti").drop(row))
 
 
 def near_duplicate_report(spark: SparkSession, root: str) -> DataFrame:
