@@ -34,6 +34,8 @@ PICKED = 3
 SHARED = 0.4
 #: Different texts that are compared in one place.
 GROUP = 1_000
+#: Counters of a text's words, which bound how many words two texts can have in common.
+COUNTERS = 1_024
 
 
 def shingles(words: np.ndarray) -> np.ndarray:
@@ -103,13 +105,15 @@ def matched_in_order(a: np.ndarray, b: np.ndarray, least: float) -> int:
 def link_group(texts: list[str], least: float) -> list[tuple[int, int]]:
     """Links that join all texts of one group that a chain of similar texts connects.
 
-    Shared shingles are counted for all texts through an index; only pairs that share enough and aren't
-    connected yet are aligned.
+    Shared shingles are counted for all texts through an index. Only pairs are aligned that share enough, have
+    enough words in common in any order, and aren't connected yet.
     """
     words, bounds, *_ = sequences.words(texts)
     said = [words[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
     rows = [shingles(w) for w in said]
-    sizes = np.array([len(r) for r in rows])
+    sizes, lengths = np.array([len(r) for r in rows]), np.diff(bounds)
+    counters = np.repeat(np.arange(len(rows)), lengths) * COUNTERS + (words % np.uint64(COUNTERS)).astype(np.int64)
+    counts = np.bincount(counters, minlength=len(rows) * COUNTERS).reshape(-1, COUNTERS).astype(np.int32)
     _, ids = np.unique(np.concatenate([labelled(r) for r in rows]), return_inverse=True)
     owner = np.repeat(np.arange(len(rows)), sizes)
     order = np.argsort(ids, kind="stable")
@@ -122,10 +126,12 @@ def link_group(texts: list[str], least: float) -> list[tuple[int, int]]:
         shared = np.bincount(owners[at], minlength=len(rows))
         close = (shared >= SHARED * (sizes[i] + sizes - shared)) & (shared > 0)
         close[:i + 1] = False
-        for j in np.flatnonzero(close):
+        near = np.flatnonzero(close & (group != group[i]))
+        most = np.minimum(counts[near], counts[i]).sum(axis=1)
+        for j in near[most >= least * (lengths[i] + lengths[near] - most)]:
             if group[i] != group[j]:
                 both = matched_in_order(said[i], said[j], least)
-                if both >= least * (len(said[i]) + len(said[j]) - both):
+                if both >= least * (lengths[i] + lengths[j] - both):
                     links.append((i, int(j)))
                     group[group == group[j]] = group[i]
     return links
