@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 from pyspark.sql import functions as F
 
 from tests.helpers import lemmas_df, lexicon_df, post, posts_df, ts, word_lists_df
@@ -39,6 +41,33 @@ def test_batch_equals_requests_one_by_one(spark, sf_small):
     assert checked == len(rows) > 10
 
 
+def test_day_blocks_cover_each_day_once(spark):
+    rng = random.Random(5)
+    spans = [(a, a + rng.choice((-1, 0, 1, 2, 9, 300))) for a in (rng.randint(-400, 20_000) for _ in range(300))]
+    rows = spark.createDataFrame(spans, "first long, end long").select(
+        "first", "end", OD.day_blocks(F.col("first"), F.col("end")).alias("blocks")).collect()
+    for first, end, blocks in rows:
+        days = [d for b in blocks for d in range(b["block"] << b["level"], b["block"] + 1 << b["level"])]
+        assert sorted(days) == list(range(first, end)), (first, end)
+        assert len(blocks) <= 2 * max(1, end - first).bit_length()
+
+
+def test_search_for_all_time_finds_the_state_current_at_its_clock(spark):
+    # The post's text names the ticker, then doesn't, then does again; all of it is made up for the test.
+    states = [(ts(2020, 9, 1, 12), "ZAPP", 1), (ts(2020, 9, 5), "gone", 2), (ts(2020, 9, 5, 6), "ZAPP", 3), (ts(2020, 12, 1), "ZAPP", 9)]
+    posts = posts_df(spark, [post("a", 1_500_000_000, title, retrieved=at, ups=ups) for at, title, ups in states]
+                     + [post("b", 1_500_000_000, "ZAPP", retrieved=ts(2020, 9, 2), ups=5)])
+    clocks = [ts(2020, 9, 1, 11), ts(2020, 9, 1, 12), ts(2020, 9, 3), ts(2020, 9, 5, 1), ts(2020, 9, 5, 7), ts(2020, 10, 9), ts(2030, 1, 1)]
+    requests = spark.createDataFrame([(str(i), "ZAPP", 2, "top", "all", at) for i, at in enumerate(clocks)],
+                                     "req string, ticker string, limit long, sort_method string, time_range string, at timestamp")
+    got = OD.search_winners(posts, requests.withColumn("as_of_us", F.unix_micros("at")).drop("at"))
+    found = {}
+    for r in got.orderBy("req", "rank").collect():
+        found.setdefault(r["req"], []).append((r["id"], r["sort_key"]))
+    assert found == {"1": [("a", 1)], "2": [("b", 5), ("a", 1)], "3": [("b", 5)], "4": [("b", 5), ("a", 3)],
+                     "5": [("b", 5), ("a", 3)], "6": [("a", 9), ("b", 5)]}
+
+
 def test_batch_results_join_the_history_that_rollups_read(spark, tmp_path):
     posts = posts_df(spark, [post("a", 1_600_000_000, "ZAPP good", retrieved=ts(2020, 9, 14, 0, 5))])
     # Triggers made up for the test; the last one is invalid.
