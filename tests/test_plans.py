@@ -43,8 +43,8 @@ def test_scan_prunes_columns_and_pushes_time_filter(spark, sf_small):
 
 def test_search_ranks_without_shuffling_text(spark, sf_small):
     posts = read_table(spark, sf_small, "posts")
-    request = ondemand.request_frame(spark, "ZAPP", 50, posts=posts)
-    plan = ondemand.search_winners(posts, request, ["ZAPP"])._jdf.queryExecution().explainString(
+    tokens = spark.createDataFrame([("ZAPP",)], "tok string")
+    plan = ondemand.match_counts(posts, tokens, ["ZAPP"])._jdf.queryExecution().explainString(
         spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
     shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
     assert shuffled and not any(re.search(r"\b(title|selftext)#", row) for row in shuffled)
