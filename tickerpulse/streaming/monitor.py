@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tickerpulse.functions import times
 from tickerpulse.operators import posts as P
+from tickerpulse.operators.dims import small_side
 from tickerpulse.operators.mentions import mentioned_tickers
 from tickerpulse.operators.search import check_limit, top_n_per_group
 from tickerpulse.plans import monitor as M
@@ -36,19 +37,18 @@ def monitor_days(rows: DataFrame, watchlist: DataFrame, lexicon: DataFrame, lemm
 
     Per day: exact copies once, each post's latest row that day, self posts, the newest
     ``limit`` per ticker by creation time then id, pinned dropped after the limit,
-    ``saved_dt_utc`` the day's midnight.
+    ``saved_dt_utc`` the day's midnight. Tickers are matched where the posts are read, and
+    only the rows that are kept fetch their text.
     """
     check_limit(limit)
-    day_rows = P.distinct_pulls(rows.select(*names(POSTS))).withColumn(LANDING_DATE, landing_date())
-    cols = names(POSTS)
-    latest = (day_rows.groupBy(LANDING_DATE, "id")
-              .agg(F.max_by(F.struct(*cols), F.col("retrieved_utc")).alias("r"))
-              .select(LANDING_DATE, *[F.col("r")[c].alias(c) for c in cols]))
-    cands = P.self_posts(latest)
-    m = mentioned_tickers(cands, watchlist, keys=[LANDING_DATE, "id"])
-    narrow = cands.select(LANDING_DATE, "id", "created_utc").join(m, [LANDING_DATE, "id"])
-    winners = top_n_per_group(narrow, [LANDING_DATE, "stock"], F.col("created_utc"), limit)
-    selected = P.drop_stickied(cands.join(winners.select(LANDING_DATE, "id", "stock"), [LANDING_DATE, "id"]))
+    day_rows = rows.select(*names(POSTS)).withColumn(LANDING_DATE, landing_date())
+    pull = [LANDING_DATE, "id", "retrieved_utc"]
+    latest = day_rows.groupBy(LANDING_DATE, "id").agg(F.max("retrieved_utc").alias("retrieved_utc"))
+    narrow = (mentioned_tickers(P.self_posts(day_rows), watchlist, keys=[*pull, "created_utc"])
+              .join(latest, pull).dropDuplicates([LANDING_DATE, "id", "stock"]))
+    ranked = top_n_per_group(narrow, [LANDING_DATE, "stock"], F.col("created_utc"), limit)
+    winners = small_side(store.materialize(ranked.select(*pull, "stock")))
+    selected = P.drop_stickied(day_rows.join(winners, pull).dropDuplicates([*pull, "stock"]))
     saved = times.date_to_day_number(F.col(LANDING_DATE)) * F.lit(times.MICROS_PER_DAY)
     staged = M.staged_rows(selected, saved)
     return M.score_staged(staged, lexicon, lemmas, word_lists)
