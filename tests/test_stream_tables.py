@@ -27,3 +27,7 @@ def root(spark, tmp_path_factory) -> str:
 
 def test_monitor(spark, root):
     assert sorted(r["post_id"] for r in catalog.q_monitor_stream(spark, root).collect()) == ["a", "b"]
+
+
+def test_mention_counts(spark, root):
+    assert [(r["ticker"], r["posts"]) for r in catalog.q_mention_counts_stream(spark, root).collect()] == [("ZAPP", 1)] * 2
