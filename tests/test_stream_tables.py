@@ -31,3 +31,7 @@ def test_monitor(spark, root):
 
 def test_mention_counts(spark, root):
     assert [(r["ticker"], r["posts"]) for r in catalog.q_mention_counts_stream(spark, root).collect()] == [("ZAPP", 1)] * 2
+
+
+def test_price_bars(spark, root):
+    assert [(r["ticker"], r["adj_close"]) for r in catalog.q_price_bars_stream(spark, root).collect()] == [("ZAPP", 2.0)]
