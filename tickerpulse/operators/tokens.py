@@ -1,18 +1,17 @@
 """Word tokens and text normalisation: tokenize, drop stop words, lemmatise, rejoin.
 
-Each distinct text is processed once, keyed by its SHA-256, and the cleaned text is
-joined back; repeated pulls of a post therefore cost one normalisation. Tokens are
-exploded as ``(key, pos, token)`` only, matched against broadcast word tables inside
-the same stage, and regrouped by key.
+A text is normalised inside its own row, with its tokens as an array that is looked up
+in the word tables, so texts aren't shuffled. Where tokens are wanted as rows, they are
+exploded and matched against broadcast word tables inside the same stage.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerpulse.functions import text as tx
-from tickerpulse.operators.dims import lemma_table, row_bound, small_side, word_list
+from tickerpulse.operators.dims import lemma_table, look_up_words, row_bound, small_side, word_list
 
 
 def tokenize(df: DataFrame, keys: list[str], fields: dict[str, str]) -> DataFrame:
@@ -53,62 +52,38 @@ def terms(df: DataFrame, keys: list[str], fields: dict[str, str], word_lists: Da
     return lemmatize(filter_tokens(tokenize(df, keys, fields), word_lists), lemmas)
 
 
-def normalize_texts(texts: DataFrame, word_lists: DataFrame, lemmas: DataFrame,
-                    key: str = "key", text: str = "text") -> DataFrame:
-    """``(key, cleaned)`` per distinct non-null text: its terms in order, space-joined.
+def add_terms(df: DataFrame, columns: dict[str, str], word_lists: DataFrame, lemmas: DataFrame) -> DataFrame:
+    """``df`` with the terms of text columns as arrays, in order; null text gives null.
 
-    A text with no term left gives ''. Texts are shuffled once by key; tokens are
-    exploded (keeping a placeholder row for texts without tokens), filtered and
-    lemmatised against broadcast tables, and regrouped in the same partitioning.
+    ``columns`` maps each new column to its source column. Terms are those of :func:`terms`.
     """
-    distinct = texts.where(F.col(text).isNotNull()).dropDuplicates([key])
-    toks = distinct.select(key, F.posexplode_outer(tx.extract_all(F.col(text), tx.WORD_TOKEN)).alias("pos0", "token"))
-    stop = small_side(word_list(word_lists, "stop").select(F.col("word").alias("_lw"), F.lit(True).alias("_stop")),
-                      row_bound(word_lists))
-    lt = small_side(lemma_table(lemmas).withColumnRenamed("token", "_lw"), row_bound(lemmas))
-    kept = (toks.withColumn("_lw", F.lower("token"))
-            .join(stop, "_lw", "left")
-            .join(lt, "_lw", "left"))
-    keep = F.col("token").isNotNull() & F.col("token").rlike(tx.ALPHA_ONLY) & F.col("_stop").isNull()
-    use_lemma = F.col("lemma").isNotNull() & (F.col("lemma") != F.col("token")) & (F.col("lemma") != F.lit("-PRON-"))
-    term = F.when(use_lemma, F.col("lemma")).otherwise(F.col("_lw"))
-    # removed tokens become null items, so every text keeps its row and an empty result is ''
-    item = F.when(keep, F.struct(F.col("pos0").alias("pos"), term.alias("term")))
-    grouped = kept.groupBy(key).agg(F.array_sort(F.collect_list(item)).alias("_items"))
-    return grouped.select(key, F.array_join(F.transform("_items", lambda x: x["term"]), " ").alias("cleaned"))
+    stop = word_list(word_lists, "stop").withColumn("stop", F.lit(True))
+    table = stop.join(lemma_table(lemmas).withColumnRenamed("token", "word"), "word", "full")
+
+    def term(token: Column, found: Column) -> Column:
+        lemma, lower = found["lemma"], F.lower(token)
+        use_lemma = lemma.isNotNull() & (lemma != token) & (lemma != F.lit("-PRON-"))
+        return F.when(found["stop"].isNull(), F.when(use_lemma, lemma).otherwise(lower))
+
+    def words(source: str) -> Column:
+        return F.filter(tx.extract_all(F.coalesce(source, F.lit("")), tx.WORD_TOKEN), lambda t: t.rlike(tx.ALPHA_ONLY))
+
+    # Each step has its own projection, so that no array is made twice.
+    split = df.withColumns({f"_words_{out}": words(source) for out, source in columns.items()})
+    split = split.withColumns({f"_lower_{out}": F.transform(f"_words_{out}", F.lower) for out in columns})
+    found = look_up_words(split, {f"_found_{out}": f"_lower_{out}" for out in columns}, table)
+    return found.select(*df.columns, *[
+        F.when(F.col(source).isNotNull(), F.array_compact(F.zip_with(f"_words_{out}", f"_found_{out}", term))).alias(out)
+        for out, source in columns.items()])
 
 
 def normalize_columns(df: DataFrame, columns: dict[str, str], word_lists: DataFrame,
                       lemmas: DataFrame) -> DataFrame:
-    """Replace or add columns with the normalised text of source columns.
+    """Replace or add columns with the normalised text of source columns: its terms, joined by spaces.
 
-    ``columns`` maps an output column to its source column. All distinct texts of all
-    sources are normalised together, once each, then joined back by text key. Null and empty texts
-    are their own result; each such row has a key of its own, so that they don't meet in one task.
+    ``columns`` maps an output column to its source column. A text with no term left gives ''; null stays null.
     """
-    keyed = df
-    key_cols = {}
-    for out, src in columns.items():
-        k = f"_k_{out}"
-        keyed = keyed.withColumn(k, F.when(F.col(src) != "", tx.text_key(F.col(src)))
-                                 .otherwise(F.monotonically_increasing_id().cast("string")))
-        key_cols[out] = (k, src)
-    texts = None
-    for out, (k, src) in key_cols.items():
-        part = keyed.select(F.col(k).alias("key"), F.col(src).alias("text")).where(F.col("text") != "")
-        texts = part if texts is None else texts.unionByName(part)
-    cleaned = normalize_texts(texts, word_lists, lemmas)
-    out_df = keyed
-    for out, (k, src) in key_cols.items():
-        c = cleaned.select(F.col("key").alias(k), F.col("cleaned").alias(f"_c_{out}"))
-        out_df = out_df.join(c, k, "left").withColumn(f"_c_{out}", F.when(F.col(src) == "", "").otherwise(F.col(f"_c_{out}")))
-    result_cols = []
-    for c in df.columns:
-        if c in columns:
-            result_cols.append(F.col(f"_c_{c}").alias(c))
-        else:
-            result_cols.append(F.col(c))
-    for out in columns:
-        if out not in df.columns:
-            result_cols.append(F.col(f"_c_{out}").alias(out))
-    return out_df.select(*result_cols)
+    found = add_terms(df, {f"_terms_{out}": source for out, source in columns.items()}, word_lists, lemmas)
+    cleaned = {out: F.array_join(f"_terms_{out}", " ").alias(out) for out in columns}
+    return found.select(*[cleaned.get(c, F.col(c)) for c in df.columns],
+                        *[text for out, text in cleaned.items() if out not in df.columns])
