@@ -26,3 +26,8 @@ def test_texts_are_normalised_without_a_shuffle(spark):
     out = normalize_columns(texts, {"cleaned": "text"}, word_lists_df(spark), lemmas_df(spark))
     assert _shuffled(out) == []
     assert {r["cleaned"] for r in out.collect()} == {"share fall"}
+
+
+def test_staged_rows_are_scored_without_a_shuffle(spark):
+    staged = spark.createDataFrame([], STAGED)
+    assert _shuffled(monitor.score_staged(staged, lexicon_df(spark), lemmas_df(spark), word_lists_df(spark))) == []

@@ -1,9 +1,8 @@
 """Rule-based title sentiment from a valence lexicon (after Hutto and Gilbert, 2014).
 
-Each distinct title is scored once. Its tokens are exploded, looked up in one
-broadcast table of word attributes (valence, booster weight, negator flag), and
-regrouped into an ordered array; the context rules then run as higher-order array
-functions inside the row, so no Python runs on the executors.
+A title is scored inside its own row. Its tokens are an array, looked up in one small
+table of word attributes (valence, booster weight, negator flag); the context rules run
+as higher-order array functions.
 
 Rules, per token with valence v != 0:
 
@@ -32,7 +31,7 @@ from pyspark.sql import functions as F
 
 from tickerpulse.functions import text as tx
 from tickerpulse.functions.numeric import round_half_away
-from tickerpulse.operators.dims import booster_weights, row_bound, small_side, word_list
+from tickerpulse.operators.dims import booster_weights, look_up_words, word_list
 
 # Scoring constants of the method (Hutto and Gilbert, 2014).
 CAPS_BOOST = 0.733
@@ -102,69 +101,60 @@ def _valence(arr: Column, cap_diff: Column, but_pos: Column) -> Column:
     return F.transform(arr, one)
 
 
-ATTR_TYPE = "struct<pos:int,valence:double,boost:double,negator:boolean,caps:boolean,is_but:boolean>"
+ATTR_TYPE = "struct<valence:double,boost:double,negator:boolean,caps:boolean,is_but:boolean>"
 
 
-def _score_frame(grouped: DataFrame, col: str) -> DataFrame:
-    """Scores from ``(col, arr)`` rows; each intermediate is its own projection so no
-    array expression is evaluated twice."""
-    arr = F.col("arr")
-    step1 = grouped.select(
-        col, "arr", F.size(arr).alias("n"),
-        (F.exists(arr, lambda x: x["caps"]) & F.exists(arr, lambda x: ~x["caps"])).alias("cap_diff"),
-        F.array_position(F.transform(arr, lambda x: x["is_but"]), True).alias("but_pos"),
-        tx.count_char(F.col(col), "!").alias("n_excl"),
-        tx.count_char(F.col(col), "?").alias("n_q"))
-    n_q = F.col("n_q")
-    e = (F.lit(EXCLAMATION_STEP) * F.least(F.col("n_excl"), F.lit(EXCLAMATION_MAX)).cast("double")
+def _score_frame(rows: DataFrame, col: str) -> DataFrame:
+    """``rows`` with the scores of ``col``, whose token attributes are the array ``_arr``; each intermediate is
+    its own projection so no array expression is evaluated twice."""
+    keep = [c for c in rows.columns if c != "_arr"]
+    arr = F.col("_arr")
+    step1 = rows.select(
+        *keep, "_arr", F.size(arr).alias("_n"),
+        (F.exists(arr, lambda x: x["caps"]) & F.exists(arr, lambda x: ~x["caps"])).alias("_cap_diff"),
+        F.array_position(F.transform(arr, lambda x: x["is_but"]), True).alias("_but_pos"),
+        tx.count_char(F.col(col), "!").alias("_n_excl"),
+        tx.count_char(F.col(col), "?").alias("_n_q"))
+    n_q = F.col("_n_q")
+    e = (F.lit(EXCLAMATION_STEP) * F.least(F.col("_n_excl"), F.lit(EXCLAMATION_MAX)).cast("double")
          + F.when((n_q >= 2) & (n_q <= 3), F.lit(QUESTION_STEP) * n_q.cast("double"))
          .when(n_q > 3, F.lit(QUESTION_MAX)).otherwise(F.lit(0.0)))
-    step2 = step1.select(col, "n", _valence(arr, F.col("cap_diff"), F.col("but_pos")).alias("vals"), e.alias("e"))
-    vals = F.col("vals")
+    step2 = step1.select(*keep, "_n", _valence(arr, F.col("_cap_diff"), F.col("_but_pos")).alias("_vals"), e.alias("_e"))
+    vals = F.col("_vals")
     step3 = step2.select(
-        col, "n", "e",
-        F.aggregate(vals, F.lit(0.0), lambda a, x: a + x).alias("total_v"),
-        F.aggregate(vals, F.lit(0.0), lambda a, x: a + F.when(x > 0, x + F.lit(1.0)).otherwise(F.lit(0.0))).alias("p"),
-        F.aggregate(vals, F.lit(0.0), lambda a, x: a + F.when(x < 0, F.lit(1.0) - x).otherwise(F.lit(0.0))).alias("q"),
-        F.size(F.filter(vals, lambda x: x == 0)).cast("double").alias("z"))
-    tv, e_c, p, q = F.col("total_v"), F.col("e"), F.col("p"), F.col("q")
+        *keep, "_n", "_e",
+        F.aggregate(vals, F.lit(0.0), lambda a, x: a + x).alias("_total_v"),
+        F.aggregate(vals, F.lit(0.0), lambda a, x: a + F.when(x > 0, x + F.lit(1.0)).otherwise(F.lit(0.0))).alias("_p"),
+        F.aggregate(vals, F.lit(0.0), lambda a, x: a + F.when(x < 0, F.lit(1.0) - x).otherwise(F.lit(0.0))).alias("_q"),
+        F.size(F.filter(vals, lambda x: x == 0)).cast("double").alias("_z"))
+    tv, e_c, p, q = F.col("_total_v"), F.col("_e"), F.col("_p"), F.col("_q")
     step4 = step3.select(
-        col, "n", "z",
-        F.when(tv > 0, tv + e_c).when(tv < 0, tv - e_c).otherwise(tv).alias("s"),
-        (p + F.when(p > q, e_c).otherwise(F.lit(0.0))).alias("p2"),
-        (q + F.when(q > p, e_c).otherwise(F.lit(0.0))).alias("q2"))
-    s_c = F.col("s")
-    step5 = step4.select(col, "n", "z", "p2", "q2", (s_c / F.sqrt(s_c * s_c + F.lit(ALPHA))).alias("c"),
-                         (F.col("p2") + F.col("q2") + F.col("z")).alias("total"))
-    empty = F.col("n") == 0
+        *keep, "_n", "_z",
+        F.when(tv > 0, tv + e_c).when(tv < 0, tv - e_c).otherwise(tv).alias("_s"),
+        (p + F.when(p > q, e_c).otherwise(F.lit(0.0))).alias("_p2"),
+        (q + F.when(q > p, e_c).otherwise(F.lit(0.0))).alias("_q2"))
+    s_c = F.col("_s")
+    step5 = step4.select(*keep, "_n", "_z", "_p2", "_q2", (s_c / F.sqrt(s_c * s_c + F.lit(ALPHA))).alias("_c"),
+                         (F.col("_p2") + F.col("_q2") + F.col("_z")).alias("_total"))
+    missing, empty = F.col(col).isNull(), F.col("_n") == 0
 
     def share(x: Column, places: int) -> Column:
-        return F.when(empty, F.lit(0.0)).otherwise(round_half_away(x, places))
+        return F.when(missing, F.lit(None)).when(empty, F.lit(0.0)).otherwise(round_half_away(x, places))
 
-    return step5.select(col, share(F.col("q2") / F.col("total"), 3).alias("neg"),
-                        share(F.col("z") / F.col("total"), 3).alias("neut"),
-                        share(F.col("p2") / F.col("total"), 3).alias("pos"),
-                        share(F.col("c"), 4).alias("compound"))
+    return step5.select(*keep, share(F.col("_q2") / F.col("_total"), 3).alias("neg"),
+                        share(F.col("_z") / F.col("_total"), 3).alias("neut"),
+                        share(F.col("_p2") / F.col("_total"), 3).alias("pos"),
+                        share(F.col("_c"), 4).alias("compound"))
 
 
 def score_texts(texts: DataFrame, lexicon_table: DataFrame, word_lists: DataFrame,
                 col: str = "title") -> DataFrame:
     """Scores of each distinct non-null value of ``col``: ``col, neg, neut, pos, compound``.
 
-    ``lexicon_table`` is the output of :func:`lexicon_build`. The distinct values are
-    shuffled once; tokens are exploded, looked up in the broadcast word attributes and
-    regrouped within the same partitioning, so there is no second exchange.
+    ``lexicon_table`` is the output of :func:`lexicon_build`.
     """
     distinct = texts.select(col).where(F.col(col).isNotNull()).distinct()
-    attrs = small_side(word_attributes(lexicon_table, word_lists), row_bound(lexicon_table, word_lists))
-    toks = distinct.select(col, F.posexplode_outer(title_tokens(F.col(col))).alias("pos", "token"))
-    looked = toks.withColumn("word", F.lower("token")).join(attrs, "word", "left")
-    attr = F.struct(F.col("pos").cast("int"), F.col("valence"), F.col("boost"),
-                    F.coalesce(F.col("negator"), F.lit(False)) | F.col("word").contains("n't"),
-                    tx.is_all_caps(F.col("token")), F.col("word") == F.lit("but")).cast(ATTR_TYPE)
-    looked = looked.select(col, F.when(F.col("pos").isNotNull(), attr).alias("a"))
-    grouped = looked.groupBy(col).agg(F.array_sort(F.collect_list("a")).alias("arr"))
-    return _score_frame(grouped, col)
+    return add_scores(distinct, lexicon_table, word_lists, col)
 
 
 def score_titles(posts: DataFrame, lexicon: DataFrame, word_lists: DataFrame) -> DataFrame:
@@ -175,5 +165,11 @@ def score_titles(posts: DataFrame, lexicon: DataFrame, word_lists: DataFrame) ->
 def add_scores(df: DataFrame, lexicon_table: DataFrame, word_lists: DataFrame,
                col: str = "title") -> DataFrame:
     """``df`` plus ``neg, neut, pos, compound`` of its raw ``col``; row count unchanged."""
-    scores = score_texts(df, lexicon_table, word_lists, col)
-    return df.join(scores, col, "left").select(*df.columns, *SCORE_COLUMNS)
+    def attributes(token: Column, found: Column) -> Column:
+        word = F.lower(token)
+        return F.struct(found["valence"], found["boost"], F.coalesce(found["negator"], F.lit(False)) | word.contains("n't"),
+                        tx.is_all_caps(token), word == F.lit("but")).cast(ATTR_TYPE)
+
+    split = df.withColumn("_tokens", title_tokens(F.coalesce(col, F.lit("")))).withColumn("_lower", F.transform("_tokens", F.lower))
+    found = look_up_words(split, {"_found": "_lower"}, word_attributes(lexicon_table, word_lists))
+    return _score_frame(found.select(*df.columns, F.zip_with("_tokens", "_found", attributes).alias("_arr")), col)

@@ -170,7 +170,9 @@ def backfill_selection(posts: DataFrame, watchlist: DataFrame, limit: int = 100,
     The final per-run ranking over the pruned expansion is exact.
     """
     check_limit(limit)
-    rows = P.distinct_pulls(posts)
+    # Tickers are matched where the posts are read, so that copies of a pull are dropped without shuffling text.
+    pull = ["id", "retrieved_utc"]
+    rows = P.distinct_pulls(posts.select(*pull, "created_utc", "is_self"))
     versions = _versions(rows)
     runs = (rows.select(times.day_number(times.instant_micros(F.col("retrieved_utc"))).alias("day"))
             .distinct())
@@ -180,8 +182,8 @@ def backfill_selection(posts: DataFrame, watchlist: DataFrame, limit: int = 100,
         runs, first_start = runs.where(F.col("day") >= since), F.greatest("start", F.lit(since))
     runs_b = F.broadcast(runs)  # one row per landing day: bounded by the calendar span
 
-    mentions = mentioned_tickers(rows, watchlist, keys=["id", "retrieved_utc"])
-    cand = materialize(versions.where(F.col("is_self")).join(mentions, ["id", "retrieved_utc"])
+    mentions = mentioned_tickers(posts, watchlist, keys=pull).distinct()
+    cand = materialize(versions.where(F.col("is_self")).join(mentions, pull)
                        .select("stock", "id", "created_utc", "r_us", "start", "end"))
     versions = materialize(versions.select("id", "start"))
     runs = materialize(runs)
