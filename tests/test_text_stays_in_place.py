@@ -31,3 +31,17 @@ def test_texts_are_normalised_without_a_shuffle(spark):
 def test_staged_rows_are_scored_without_a_shuffle(spark):
     staged = spark.createDataFrame([], STAGED)
     assert _shuffled(monitor.score_staged(staged, lexicon_df(spark), lemmas_df(spark), word_lists_df(spark))) == []
+
+
+def test_a_load_date_keeps_a_row_for_each_request(spark):
+    posts = posts_df(spark, [post("a", 1_600_000_000, "ZAPP good")])
+    # Triggers made up for the test: two on one day, one on the next.
+    triggers = [(f"run{n}", when, '{"ticker": "ZAPP", "limit": 5}') for n, when in
+                enumerate([ts(2020, 9, 20, 1), ts(2020, 9, 20, 2), ts(2020, 9, 21)])]
+    requests = spark.createDataFrame(triggers, "run_id string, requested_utc timestamp, conf string")
+    wh = jobs.Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
+    out = jobs.run_request_batch(wh, posts, requests, lexicon_df(spark), lemmas_df(spark), word_lists_df(spark))
+    assert sorted(map(tuple, out.drop("run_id").collect())) == sorted(map(tuple, wh.read_history().collect()))
+    assert sorted(r["run_id"] for r in out.collect()) == ["run0", "run1", "run2"]
+    # The answers aren't stored a second time, beside the history.
+    assert "Join" in out._jdf.queryExecution().optimizedPlan().toString()
