@@ -45,3 +45,9 @@ def test_a_load_date_keeps_a_row_for_each_request(spark):
     assert sorted(r["run_id"] for r in out.collect()) == ["run0", "run1", "run2"]
     # The answers aren't stored a second time, beside the history.
     assert "Join" in out._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_days_to_purge_are_found_without_shuffling_text(spark):
+    history = spark.createDataFrame([], SCORED).withColumn("load_date", F.to_date("saved_dt_utc"))
+    gone = spark.createDataFrame([], "post_id string, no_text boolean, no_author boolean")
+    assert not any(re.search(r"\b(text|text_cleaned|author_name)#", row) for row in _shuffled(jobs.days_holding(history, gone)))

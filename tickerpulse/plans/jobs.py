@@ -23,6 +23,7 @@ from tickerpulse.operators import posts as P
 from tickerpulse.operators import prices as PR
 from tickerpulse.operators import quality as Q
 from tickerpulse.operators import rollup as R
+from tickerpulse.operators.dims import small_side
 from tickerpulse.operators.requests import validate_requests, VALIDATION_COLUMNS
 from tickerpulse.plans import monitor as M
 from tickerpulse.plans import ondemand as OD
@@ -135,6 +136,13 @@ def run_backfill(wh: Warehouse, posts: DataFrame, watchlist: DataFrame, lexicon:
     return wh.read_history()
 
 
+def days_holding(history: DataFrame, gone: DataFrame) -> DataFrame:
+    """Load dates of ``history`` with text or author names that ``gone`` marks (``no_text``, ``no_author``) by post."""
+    held = history.select("post_id", LOAD_DATE, F.coalesce("text", "text_cleaned").isNotNull().alias("text_held"),
+                          F.col("author_name").isNotNull().alias("author_held")).join(gone, "post_id")
+    return held.where("no_text and text_held or no_author and author_held").select(LOAD_DATE).distinct()
+
+
 def purge_deleted(wh: Warehouse, posts: DataFrame) -> DataFrame:
     """Remove what was deleted at the source from the stored history, and return the history.
 
@@ -145,12 +153,11 @@ def purge_deleted(wh: Warehouse, posts: DataFrame) -> DataFrame:
     gone = P.latest_post_versions(posts.select(
         "id", "retrieved_utc", F.coalesce(F.col("selftext").isin("[deleted]", "[removed]"), F.lit(False)).alias("no_text"),
         F.col("author.name").isNull().alias("no_author"))).where("no_text or no_author")
-    marked = wh.read_history().join(gone.select(F.col("id").alias("post_id"), "no_text", "no_author"), "post_id", "left")
-    held = ((F.col("no_text") & F.coalesce("text", "text_cleaned").isNotNull()) | (F.col("no_author") & F.col("author_name").isNotNull()))
-    dated = marked.withColumn(LOAD_DATE, F.to_date("saved_dt_utc"))
-    days = F.broadcast(dated.where(held).select(LOAD_DATE).distinct())  # one row for each day of the calendar at most
+    gone = small_side(store.materialize(gone.select(F.col("id").alias("post_id"), "no_text", "no_author")))
+    history = wh.read_history().withColumn(LOAD_DATE, F.to_date("saved_dt_utc"))
+    days = F.broadcast(days_holding(history, gone))  # one row for each day of the calendar at most
     emptied = {"text": "no_text", "text_cleaned": "no_text", "author_name": "no_author"}
-    purged = dated.join(days, LOAD_DATE, "left_semi").select(*[
+    purged = history.join(days, LOAD_DATE, "left_semi").join(gone, "post_id", "left").select(*[
         F.when(~F.coalesce(emptied[c], F.lit(False)), F.col(c)).alias(c) if c in emptied else F.col(c) for c in names(SCORED)])
     append_history(wh, store.materialize(purged), replace_days=True)
     return wh.read_history()
