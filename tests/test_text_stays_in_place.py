@@ -51,3 +51,9 @@ def test_days_to_purge_are_found_without_shuffling_text(spark):
     history = spark.createDataFrame([], SCORED).withColumn("load_date", F.to_date("saved_dt_utc"))
     gone = spark.createDataFrame([], "post_id string, no_text boolean, no_author boolean")
     assert not any(re.search(r"\b(text|text_cleaned|author_name)#", row) for row in _shuffled(jobs.days_holding(history, gone)))
+
+
+def test_terms_are_counted_by_ticker_not_by_post(spark, sf_small):
+    shuffled = _shuffled(catalog.q_token_frequencies(spark, sf_small))
+    assert any("term#" in row for row in shuffled)
+    assert not any("term#" in row and re.search(r"\bid#", row) for row in shuffled)
