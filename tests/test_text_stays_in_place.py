@@ -57,3 +57,14 @@ def test_terms_are_counted_by_ticker_not_by_post(spark, sf_small):
     shuffled = _shuffled(catalog.q_token_frequencies(spark, sf_small))
     assert any("term#" in row for row in shuffled)
     assert not any("term#" in row and re.search(r"\bid#", row) for row in shuffled)
+
+
+def test_top_terms_count_each_post_once(spark, tmp_path):
+    posts = [post("a", 1_600_000_000, "ZAPP rally rally"), post("b", 1_600_000_000, "ZAPP rally")]
+    tables = {"posts": posts_df(spark, posts + posts), "watchlist": watchlist_df(spark, ["ZAPP"]),
+              "lemmas": lemmas_df(spark), "word_lists": word_lists_df(spark)}
+    for name, df in tables.items():
+        df.write.parquet(f"{tmp_path}/{name}.parquet")
+    top = catalog.q_top_terms_per_ticker(spark, str(tmp_path), 1)
+    assert [(r["term"], r["n"], r["n_posts"]) for r in top.collect()] == [("rally", 3, 2)]
+    assert not any("term#" in row and "n_posts#" not in row and "sum#" not in row for row in _shuffled(top))
