@@ -35,3 +35,7 @@ def test_mention_counts(spark, root):
 
 def test_price_bars(spark, root):
     assert [(r["ticker"], r["adj_close"]) for r in catalog.q_price_bars_stream(spark, root).collect()] == [("ZAPP", 2.0)]
+
+
+def test_daily_sentiment(spark, root):
+    assert [(r["ticker"], r["posts"]) for r in catalog.q_daily_sentiment_stream(spark, root).collect()] == [("ZAPP", 1)] * 2
