@@ -39,3 +39,8 @@ def test_price_bars(spark, root):
 
 def test_daily_sentiment(spark, root):
     assert [(r["ticker"], r["posts"]) for r in catalog.q_daily_sentiment_stream(spark, root).collect()] == [("ZAPP", 1)] * 2
+
+
+def test_requests(spark, root):
+    found = catalog.q_request_stream(spark, root).collect()
+    assert sorted((r["run_id"], r["post_id"]) for r in found) == [("run1", "b"), ("run2", "a"), ("run2", "b")]
