@@ -120,6 +120,13 @@ def test_divergence_equals_the_plain_version(spark):
     assert source_divergence.source_divergence(frame.limit(0)).count() == 0
 
 
+def test_terms_are_counted_by_document_from_plain_rows(spark):
+    long = "thermometers"
+    bags = [(0, [(long + end, 9) for end in "abcd"]), (0, [(long + "a", 1), ("a", 1)]), (0, [(long + "a", 1)]), (1, [("a", 5)])]
+    frame = spark.createDataFrame(bags, "lang int, terms array<struct<term: string, n: long>>")
+    assert [tuple(r) for r in source_divergence.frequent_terms(frame, 3).collect()] == [(0, long + "a")]
+
+
 @pytest.mark.parametrize("part", [2, 4_096])
 def test_spellings_equal_the_plain_version(spark, monkeypatch, part):
     monkeypatch.setattr(spellings, "PART", part)

@@ -1,9 +1,9 @@
 """Compare how the sources of each language use its terms.
 
-Terms that too few documents hold are sorted out by refining prefixes: documents are counted for each prefix of
-``FIRST`` bytes, then for prefixes twice as long, and so on. A prefix below the threshold is discarded with all that
-begins with it, so longer prefixes are counted only where a frequent term can still be. A term is settled once a
-prefix is as long as the whole term.
+Terms that too few documents hold are sorted out by refining prefixes: the different terms of all documents are counted
+by their first ``FIRST`` characters, then by twice as many, and so on. A prefix below the threshold is discarded with all
+that begins with it, so longer prefixes are counted only where a frequent term can still be. A term is settled once a
+prefix is as long as the whole term; as a document adds one to it, its count is then that of its documents.
 """
 
 from __future__ import annotations
@@ -16,7 +16,6 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,18 +25,18 @@ from tickerpulse.sources.tables import read_table
 
 LEAST = 3
 TOP = 200
-#: Bytes of the first prefixes.
+#: Characters of the first prefixes.
 FIRST = 12
 #: Prefixes up to which the surviving ones are broadcast; more are joined by shuffling.
 BROADCAST_PREFIXES = 500_000
 
 #: Counts that one task holds for its terms at a time, sources without a term included.
-CELLS = 2_000_000
+CELLS = 500_000
 
 #: Letters and all bytes of non-ASCII characters make up terms; A-Z is lower-cased, and other bytes separate terms.
 LETTERS = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256)).lower()
 
-BAGS = "lang int, source int, terms array<binary>, counts array<long>"
+BAGS = "lang int, source int, terms array<struct<term: string, n: long>>"
 PARTS = "lang int, source int, part string, item string, value long"
 
 
@@ -62,51 +61,29 @@ def _count_terms(numbers: dict[tuple[str, str], tuple[int, int]]):
             ends = pa.array(ends, pa.int32())
             place = np.array([numbers[x] for x in zip(batch.column("lang").to_pylist(), batch.column("source").to_pylist())],
                              dtype=np.int32).reshape(-1, 2)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(place[:, 0]), pa.array(place[:, 1]), pa.ListArray.from_arrays(ends, pa.array(terms, pa.binary())),
-                 pa.ListArray.from_arrays(ends, pa.array(counts, pa.int64()))], names=["lang", "source", "terms", "counts"])
-    return run
-
-
-def _count_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often the documents of a batch have each term, by source."""
-    for batch in slices(batches, 2_000):
-        doc = pc.list_parent_indices(batch.column("terms"))
-        flat = pa.table({"lang": batch.column("lang").take(doc), "source": batch.column("source").take(doc),
-                         "term": batch.column("terms").flatten(), "n": batch.column("counts").flatten()})
-        found = flat.group_by(["lang", "source", "term"], use_threads=False).aggregate([("n", "sum")])
-        yield from found.rename_columns(["lang", "source", "term", "n"]).to_batches()
-
-
-def _count_prefixes(least: int, size: int):
-    """How many documents of a batch have each prefix of ``size`` bytes, among terms of ``least`` bytes or more."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 1_000):
-            doc, term = pc.list_parent_indices(batch.column("terms")), batch.column("terms").flatten()
-            flat = pa.table({"doc": doc, "lang": batch.column("lang").take(doc), "prefix": pc.binary_slice(term, 0, size)})
-            each = flat.filter(pc.greater_equal(pc.binary_length(term), least)).group_by(
-                ["doc", "lang", "prefix"], use_threads=False).aggregate([])
-            found = each.group_by(["lang", "prefix"], use_threads=False).aggregate([([], "count_all")])
-            yield from found.rename_columns(["lang", "prefix", "docs"]).to_batches()
+            uses = pa.StructArray.from_arrays([pa.array(terms, pa.binary()).cast(pa.string()), pa.array(counts, pa.int64())], ["term", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(place[:, 0]), pa.array(place[:, 1]), pa.ListArray.from_arrays(ends, uses)],
+                                             names=["lang", "source", "terms"])
     return run
 
 
 def frequent_terms(bags: DataFrame, least: int = LEAST) -> DataFrame:
     """``lang`` and ``term`` of the terms that ``least`` documents of a language or more have.
 
-    ``bags`` has the language and the different ``terms`` of each document.
+    ``bags`` has the language and the different ``terms`` of each document, as structs with a ``term``.
     """
     settled, above, low, size = [], None, 0, FIRST
     while above is None or not above.isEmpty():
-        found = bags.select("lang", "terms").mapInArrow(_count_prefixes(low, size), "lang int, prefix binary, docs long")
+        found = (bags.select("lang", F.inline("terms")).where(F.char_length("term") >= low)
+                 .select("lang", F.substring("term", 1, size).alias("prefix")))
         if above is not None:
             found = (found.withColumn("above", F.substring("prefix", 1, low))
                      .join(small_side(above.withColumnRenamed("prefix", "above"), max_rows=BROADCAST_PREFIXES), ["lang", "above"],
                            "left_semi"))
-        level = written(found.groupBy("lang", "prefix").agg(F.sum("docs").alias("docs")).where(F.col("docs") >= least)
-                        .select("lang", "prefix"), "term-prefixes")
-        settled.append(level.where(F.octet_length("prefix") < size))
-        above, low, size = level.where(F.octet_length("prefix") == size), size, 2 * size
+        found = found.groupBy("lang", "prefix").agg(F.count(F.lit(1)).alias("docs"))
+        level = written(found.where(F.col("docs") >= least).select("lang", "prefix"), "term-prefixes")
+        settled.append(level.where(F.char_length("prefix") < size))
+        above, low, size = level.where(F.char_length("prefix") == size), size, 2 * size
     return reduce(DataFrame.unionByName, settled).withColumnRenamed("prefix", "term")
 
 
@@ -143,7 +120,7 @@ def _measure(languages: dict[int, Sources], top: int):
                         far = value >= np.partition(value, -top)[-top]
                         own, value = own[far], value[far]
                     typical.append(pd.DataFrame({"lang": lang, "source": number, "part": "term", "item": terms[own], "value": value}))
-            yield pd.concat(typical).assign(item=lambda f: f["item"].map(bytes.decode))
+            yield pd.concat(typical)
         for lang, (numbers, *_) in languages.items():
             a, b = np.nonzero(sums[lang])
             yield pd.DataFrame({"lang": lang, "source": numbers[a], "part": "pair", "item": numbers[b].astype(str), "value": sums[lang][a, b]})
@@ -169,7 +146,7 @@ def source_divergence(docs: DataFrame, least: int = LEAST, top: int = TOP) -> Da
     numbers = {(g.lang, g.source): (g.code, g.Index) for g in groups.itertuples()}
     bags = written(docs.select(lang, source, text.cast("binary").alias("text")).mapInArrow(_count_terms(numbers), BAGS), "term-bags")
     kept = written(frequent_terms(bags, least), "frequent-terms")
-    uses = written(bags.mapInArrow(_count_uses, "lang int, source int, term binary, n long")
+    uses = written(bags.select("lang", "source", F.inline("terms"))
                    .groupBy("lang", "source", "term").agg(F.sum("n").alias("n"))
                    .join(kept, ["lang", "term"], "left_semi"), "term-uses")
 
